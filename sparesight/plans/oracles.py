@@ -1,0 +1,22 @@
+"""SQL statements that state what a job returns, for checking jobs with DuckDB.
+
+Each ``sql/<job>.sql`` file is written independently of the Spark plan, in
+the shape of the original ERP query (repeated left joins, explicit branches),
+over the ERP tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def oracle_names() -> list[str]:
+    """Jobs that have a checking statement."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def oracle_sql(name: str) -> str:
+    """The checking statement of job ``name``."""
+    return (SQL_DIR / f"{name}.sql").read_text()
