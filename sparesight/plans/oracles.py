@@ -7,6 +7,7 @@ over the ERP tables registered as views under their own names.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -18,5 +19,12 @@ def oracle_names() -> list[str]:
 
 
 def oracle_sql(name: str) -> str:
-    """The checking statement of job ``name``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The checking statement of job ``name``.
+
+    ``{{other}}`` inside a statement stands for the statement of job
+    ``other`` as a subquery, so reports built on a job reuse its statement.
+    """
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    for other in re.findall(r"\{\{(\w+)\}\}", text):
+        text = text.replace("{{" + other + "}}", "(\n" + oracle_sql(other) + "\n)")
+    return text
