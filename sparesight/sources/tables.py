@@ -32,3 +32,18 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+                 ) -> DataFrame:
+    """Read one ERP table as a stream of files landing in ``root``.
+
+    Files named like the table (``<name>.parquet`` or ``<name>*.parquet``) are
+    picked up once each, in modification order; the stream's checkpoint
+    records which files were read, so a restart neither repeats nor skips one.
+    """
+    reader = (spark.readStream.schema(TABLES[name])
+              .option("pathGlobFilter", f"{name}*.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(root)
