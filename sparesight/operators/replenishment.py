@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparesight.functions.fields import trim_code
+from sparesight.functions.identifiers import normalize_part_number
 
 # Route policy: supplier, destination, valid air suppliers, air limit in kg with
 # back orders, air limit without back orders (None: never by air), surface mode.
@@ -201,17 +202,17 @@ def air_freight_load(decided: DataFrame) -> DataFrame:
                  F.sum("line_weight").cast("double").alias("total_weight")))
 
 
-def worklist_lines(events: DataFrame) -> DataFrame:
-    """Suggestion-list lines copied from the replenishment screen, one per event.
+def worklist_lines_pn():
+    """Part number of a copied suggestion-list line: the last 12 characters of the
+    capture with blanks and hyphens removed, NULL unless only ASCII digits remain."""
+    return normalize_part_number("text", tail=12)
 
-    ``pn`` is read from the last 12 characters of the capture with blanks and
-    hyphens removed; NULL unless what remains is one or more ASCII digits.
-    """
-    digits = F.regexp_replace(F.right(F.col("text"), F.lit(12)), "[ -]", "")
-    pn = F.when(digits.rlike("^[0-9]+$"), digits.try_cast("long"))
+
+def worklist_lines(events: DataFrame) -> DataFrame:
+    """Suggestion-list lines copied from the replenishment screen, one per event."""
     return (events.where(F.col("screen") == "replenishment")
             .dropDuplicates(["event_id"])
-            .select("event_id", F.trim("supplier").alias("supplier"), pn.alias("pn")))
+            .select("event_id", F.trim("supplier").alias("supplier"), worklist_lines_pn().alias("pn")))
 
 
 def first_decision_per_part(decided: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from sparesight.plans.oracles import oracle_names, oracle_sql
 from tests.compare import assert_same, data_dir, duck
 
 JOB_MODULES = ("sparesight.plans.availability", "sparesight.plans.replenishment",
-               "sparesight.plans.purchasing", "sparesight.plans.identifiers")
+               "sparesight.plans.purchasing", "sparesight.plans.identifiers", "sparesight.streaming.jobs")
 
 
 def job(name):
