@@ -81,13 +81,13 @@ def active_parts(parts: DataFrame, stock: DataFrame,
 def primary_sourcing(sourcing: DataFrame) -> DataFrame:
     """The primary supplier per part: scope ``****``, priority ``1``, trimmed id.
 
-    Other scopes and priorities never count. The sourcing key is unique, so a
-    part has at most one such row; ``min`` keeps the result deterministic.
+    Other scopes and priorities never count. Sourcing rows are unique per
+    part, scope and priority, so this is at most one row per part and needs
+    no aggregation: it is a filter that runs inside the scan's stage.
     """
     return (sourcing
             .where((trim_blanks("scope") == PRIMARY_SCOPE) & (trim_blanks("priority") == PRIMARY_PRIORITY))
-            .groupBy("part_no")
-            .agg(F.min(trim_blanks("supplier_id")).alias("primary_supplier_id")))
+            .select("part_no", trim_blanks("supplier_id").alias("primary_supplier_id")))
 
 
 def supplier_names(suppliers: DataFrame) -> DataFrame:
@@ -104,31 +104,43 @@ def enrich_parts(parts: DataFrame, sourcing: DataFrame, suppliers: DataFrame) ->
             .select("part_no", "description", "primary_supplier_id", "supplier_name", "repl_code"))
 
 
-def open_order_totals(lines: DataFrame, groups: DataFrame,
-                      warehouses: Sequence[str] = REPORT_WAREHOUSES,
-                      statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
-    """Open order quantity per customer group, part and trimmed warehouse.
+def grouped_open_lines(lines: DataFrame, groups: DataFrame,
+                       warehouses: Sequence[str] = REPORT_WAREHOUSES,
+                       statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
+    """Distinct open lines of grouped customers, one row per group and line.
 
-    Lines of customers in no group are dropped by a semi join before the line
-    de-duplication shuffle; a customer in two groups counts in both. Output:
-    ``group_name, part_no, warehouse, lines, ordered_qty`` (NULL when every
-    quantity is NULL).
+    Lines of customers in no group are dropped by a semi join against the
+    (small, size-checked by the planner) membership before the line
+    de-duplication shuffle; a customer in two groups counts in both.
     """
     members = group_members(groups)
     open_lines = (open_order_lines(lines, warehouses, statuses)
                   .withColumn("cust", trim_blanks("customer_id"))
                   .join(members.select("cust"), "cust", "left_semi")
                   .select("order_no", "line_no", "part_no", "wh", "cust", "qty"))
-    return (distinct_order_lines(open_lines)
-            .join(members, "cust")
+    return distinct_order_lines(open_lines).join(members, "cust")
+
+
+def open_order_totals(lines: DataFrame, groups: DataFrame,
+                      warehouses: Sequence[str] = REPORT_WAREHOUSES,
+                      statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
+    """Open order quantity per customer group, part and trimmed warehouse.
+
+    Output: ``group_name, part_no, warehouse, lines, ordered_qty`` (NULL when
+    every quantity is NULL).
+    """
+    return (grouped_open_lines(lines, groups, warehouses, statuses)
             .groupBy("group_name", "part_no", F.col("wh").alias("warehouse"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("ordered_qty")))
 
 
-def group_order_columns(totals: DataFrame, warehouses: Sequence[str] = REPORT_WAREHOUSES) -> DataFrame:
-    """Open order totals with warehouses side by side: ``ordered_X`` per warehouse."""
-    return (totals.groupBy("group_name", "part_no")
-            .agg(*[F.sum(F.when(F.col("warehouse") == w, F.col("ordered_qty"))).alias(f"ordered_{_suffix(w)}")
+def group_order_columns(lines: DataFrame, groups: DataFrame, warehouses: Sequence[str] = REPORT_WAREHOUSES,
+                        statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
+    """Open ordered quantity per group and part with warehouses side by side (``ordered_X``),
+    in one aggregation."""
+    return (grouped_open_lines(lines, groups, warehouses, statuses)
+            .groupBy("group_name", "part_no")
+            .agg(*[F.sum(F.when(F.col("wh") == w, F.col("qty"))).alias(f"ordered_{_suffix(w)}")
                    for w in warehouses]))
 
 
@@ -161,7 +173,7 @@ def availability_report(parts: DataFrame, stock: DataFrame, sourcing: DataFrame,
     """
     base = report_parts(parts, stock, sourcing, suppliers, warehouses, report_suppliers)
     names = groups.select("group_name").distinct()
-    ordered = group_order_columns(open_order_totals(lines, groups, warehouses, statuses), warehouses)
+    ordered = group_order_columns(lines, groups, warehouses, statuses)
     return (base.crossJoin(names)
             .join(ordered, ["group_name", "part_no"], "left")
             .select("group_name", F.col("part_no").try_cast("long").alias("part_no"), "description",

@@ -10,10 +10,14 @@ from sparesight.functions.identifiers import (canonical_part_number, classify_id
 
 
 def snippet_identifiers(events: DataFrame) -> DataFrame:
-    """Kind (``po``, ``part``, ``none``) and canonical number of every capture, one per event."""
-    return (events.dropDuplicates(["event_id"])
-            .select("event_id", classify_identifier("text").alias("c"))
-            .select("event_id", F.col("c.kind").alias("kind"), F.col("c.value").alias("value")))
+    """Kind (``po``, ``part``, ``none``) and canonical number of every capture, one per event.
+
+    Repeated deliveries of an event are identical, so the distinct classified
+    rows are one per event.
+    """
+    return (events.select("event_id", classify_identifier("text").alias("c"))
+            .select("event_id", F.col("c.kind").alias("kind"), F.col("c.value").alias("value"))
+            .distinct())
 
 
 def recognised_identifiers(events: DataFrame) -> DataFrame:

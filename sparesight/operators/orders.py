@@ -19,12 +19,16 @@ ORDER_LINE_KEY = ("order_no", "line_no")
 
 
 def distinct_order_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(order_no, line_no)``; copies are identical, so any one is kept.
-
-    Shuffles once on the line key, which has no hot values even when one part
-    dominates the lines. Select only needed columns before calling it.
+    """One row per ``(order_no, line_no)``.
+
+    Repeated rows of an order line are identical in every column, so the
+    distinct rows of any projection that keeps the line key are exactly one
+    per line. ``distinct`` runs as a hash aggregation with map-side
+    de-duplication (``dropDuplicates`` on the key would keep ``first`` of
+    the other columns and fall back to a sort-based aggregation). Select
+    only the needed columns before calling it.
     """
-    return lines.dropDuplicates(list(ORDER_LINE_KEY))
+    return lines.distinct()
 
 
 def open_order_lines(lines: DataFrame, warehouses: Sequence[str] | None = REPORT_WAREHOUSES,

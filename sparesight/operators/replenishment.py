@@ -209,10 +209,14 @@ def worklist_lines_pn():
 
 
 def worklist_lines(events: DataFrame) -> DataFrame:
-    """Suggestion-list lines copied from the replenishment screen, one per event."""
+    """Suggestion-list lines copied from the replenishment screen, one per event.
+
+    Repeated deliveries of an event are identical, so distinct rows are one
+    per event (a hash aggregation, no sort).
+    """
     return (events.where(F.col("screen") == "replenishment")
-            .dropDuplicates(["event_id"])
-            .select("event_id", F.trim("supplier").alias("supplier"), worklist_lines_pn().alias("pn")))
+            .select("event_id", F.trim("supplier").alias("supplier"), worklist_lines_pn().alias("pn"))
+            .distinct())
 
 
 def first_decision_per_part(decided: DataFrame) -> DataFrame:
