@@ -25,14 +25,16 @@ def _segment(order_col: str, width: int) -> Column:
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order_col: str, name: str = "position",
-                width: int = SEGMENT_WIDTH) -> DataFrame:
+                width: int = SEGMENT_WIDTH, segment: Column | None = None) -> DataFrame:
     """Zero-based position of each row within its batch, by ``order_col``.
 
     Position = rows of earlier segments of the batch + row number within
-    the segment. Order values must be distinct within a batch.
+    the segment. Order values must be distinct within a batch. ``segment``
+    overrides the fixed-width ranges with any column that increases with
+    the order (for example the byte offset of a file split).
     """
     by = list(by)
-    seg = df.withColumn("_seg", _segment(order_col, width))
+    seg = df.withColumn("_seg", _segment(order_col, width) if segment is None else segment)
     local = F.row_number().over(Window.partitionBy(*by, "_seg").orderBy(order_col)) - 1
     counts = seg.groupBy(*by, "_seg").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
