@@ -84,8 +84,11 @@ def line_metrics(lines: DataFrame) -> DataFrame:
 
 def _draw_at_least(threshold: Decimal):
     """draw >= threshold without rounding: compare sug_qty * 100 with threshold * (100 * available + 1)."""
-    den = F.col("available").cast("decimal(38,0)") * 100 + 1
-    lhs = F.col("sug_qty").cast("decimal(38,0)") * 100
+    # avail + rns and sug_qty are longs (at most 20 digits with the sign), so
+    # 24 digits hold them times 100 and the product with a 3-decimal threshold
+    # stays within Spark's 38-digit decimals without losing its scale.
+    den = F.col("available").cast("decimal(24,0)") * F.lit(100).cast("decimal(3,0)") + F.lit(1).cast("decimal(1,0)")
+    lhs = F.col("sug_qty").cast("decimal(24,0)") * F.lit(100).cast("decimal(3,0)")
     rhs = F.lit(threshold) * den
     return F.when(den > 0, lhs >= rhs).when(den < 0, lhs <= rhs)
 
