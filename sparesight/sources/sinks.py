@@ -1,8 +1,8 @@
 """Report and table writers.
 
-Reports are written as Parquet or CSV folders partitioned by run date and a
-grouping column, with dynamic partition overwrite, so a rerun for a date
-replaces exactly that date's partitions and leaves other dates alone.
+Reports are written as Parquet or CSV folders under ``run_date=<date>``,
+partitioned by a grouping column; a rerun for a date replaces that date's
+folder and leaves other dates alone.
 Snapshots are written as new versions that become visible only once complete.
 """
 
@@ -26,20 +26,23 @@ def partition_path(root: str, as_of: dt.date, **parts: str) -> str:
 
 def write_report(df: DataFrame, path: str, as_of: dt.date, by: Sequence[str] = (),
                  fmt: str = "parquet") -> str:
-    """Write a dated report partitioned by ``run_date`` and ``by``.
-
-    Dynamic partition overwrite replaces only the partitions this run writes;
-    a task retried after an executor loss rewrites its own files through the
-    output committer, so reruns give the same report.
+    """Write a dated report under ``path/run_date=<as_of>``, partitioned by ``by``.
+
+    The date's folder is overwritten as a whole, so a rerun for the date
+    replaces every report of that date (a group that no longer has rows
+    loses its old file) and leaves other dates alone. Rows are clustered by
+    ``by`` first, so each partition folder gets few files; a task retried
+    after an executor loss rewrites its own files through the output
+    committer. Returns the date's folder.
     """
-    out = df.withColumn("run_date", F.lit(as_of.isoformat()))
-    writer = (out.repartition("run_date", *by).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("run_date", *by))
+    target = partition_path(path, as_of)
+    out = df.repartition(*by) if by else df
+    writer = out.write.mode("overwrite").partitionBy(*by) if by else out.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.option("header", True).csv(target)
     else:
-        writer.format(fmt).save(path)
-    return path
+        writer.format(fmt).save(target)
+    return target
 
 
 def _fs(spark: SparkSession, path: str):
