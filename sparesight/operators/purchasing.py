@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sparesight.functions.fields import (audit_comment, clamp_weekday, fill_zero,
                                          truncate_to_long, week_code_of, zero_fill)
+from sparesight.session import materialize
 from sparesight.operators.batches import copies_of, first_stop, number_rows, number_runs, previous_values
 
 DEFAULT_COMMENT = "Promise updated."
@@ -82,6 +83,10 @@ def open_po_lines(po_lines: DataFrame) -> DataFrame:
 def classify_promise_updates(updates: DataFrame, po_lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Every promise update row with ``stage``: the step that drops it, or ``applied``/``skipped``.
 
+    The classified rows are materialized once in the shared checkpoint folder,
+    because the plan, the skipped list and the summary all read them and the
+    repeated-row and stop checks join aggregates back to the rows.
+
     Stages: ``duplicates``, ``past``, ``stopped``, ``current_week``,
     ``applied``, ``skipped``; ``skip_reason`` is ``closed`` or ``unknown``.
     """
@@ -103,8 +108,8 @@ def classify_promise_updates(updates: DataFrame, po_lines: DataFrame, as_of: dt.
              .when(current, F.lit("current_week"))
              .when(F.coalesce(F.col("is_open"), F.lit(False)), F.lit("applied")).otherwise(F.lit("skipped")))
     skip_reason = F.when(F.col("is_open").isNull(), F.lit("unknown")).otherwise(F.lit("closed"))
-    return rows.withColumn("stage", stage).withColumn(
-        "skip_reason", F.when(F.col("stage") == "skipped", skip_reason))
+    return materialize(rows.withColumn("stage", stage).withColumn(
+        "skip_reason", F.when(F.col("stage") == "skipped", skip_reason)))
 
 
 PLAN_COLUMNS = ("batch_id", "seq", "po", "po_line", "new_week", "new_day", "comment", "run")
@@ -169,7 +174,7 @@ def promise_change_log(plan: DataFrame, po_lines: DataFrame) -> DataFrame:
     The previous values come from the line's previous update in
     ``(batch_id, seq)`` order, or from the PO line for its first update.
     """
-    with_prev = previous_values(plan, ["po", "po_line"], ["batch_id", "seq"], ["new_week", "new_day"])
+    with_prev = previous_values(materialize(plan), ["po", "po_line"], ["batch_id", "seq"], ["new_week", "new_day"])
     stored = open_po_lines_values(po_lines)
     return (with_prev.join(stored, ["po", "po_line"], "left")
             .select("batch_id", "seq", "po", "po_line",

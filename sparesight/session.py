@@ -74,3 +74,14 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     digest = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p
                                    for p in inputs).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/{job}-{digest}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same intermediate result several times
+    (aggregate-and-join-back steps): the result is computed once, lineage is
+    cut, and a lost executor recomputes nothing before this point.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
