@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparesight.functions.fields import trim_blanks, utc_date, week_code
+from sparesight.session import materialize
 from sparesight.operators.orders import (OPEN_STATUSES, REPORT_WAREHOUSES, distinct_order_lines,
                                          group_members, open_order_lines)
 
@@ -86,12 +87,12 @@ def quantity_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
 def hot_parts(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Parts that each take at least ``min_share`` of all distinct order lines.
 
-    Counts per part are exact (partial aggregation handles the hot parts);
-    the total is a scalar subquery over the same counts, so nothing crosses
-    the driver but one number.
+    Counts per part are exact (partial aggregation handles the hot parts) and
+    are materialized once; the total is a scalar subquery over them, so
+    nothing crosses the driver but one number.
     """
-    counts = (distinct_order_lines(lines.select("order_no", "line_no", "part_no"))
-              .groupBy("part_no").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(distinct_order_lines(lines.select("order_no", "line_no", "part_no"))
+                         .groupBy("part_no").agg(F.count(F.lit(1)).alias("n")))
     return counts.sparkSession.sql(
         "SELECT part_no, n / (SELECT sum(n) FROM {counts}) AS share FROM {counts} "
         "WHERE n >= :min_share * (SELECT sum(n) FROM {counts})",
