@@ -39,8 +39,8 @@ def test_scan_reads_only_needed_columns(spark):
     scans = [ln for ln in physical(df).split("\n") if "order_lines.parquet" in ln]
     assert scans
     for line in scans:
-        read_schema = line.split("ReadSchema:")[-1]
-        assert "entered_at" not in read_schema and "qty" in read_schema
+        columns = line.split("FileScan parquet [")[1].split("]")[0]
+        assert "entered_at" not in columns and "qty" in columns
 
 
 def test_part_filter_is_pushed_to_scan(spark):
