@@ -10,6 +10,8 @@ Outputs, under ``output_root`` (default: ``reports`` in the shared folder):
 - ``order_entry`` (partitioned by batch) and ``order_rejects``: key-in lines and quarantine.
 - ``promise_plan``, ``promise_skipped`` and the PO snapshot in ``po_snapshot``
   (a new complete version per run; readers take the newest).
+- ``order_lines_clean``: the customer order lines without repeated extract rows,
+  a new complete version per run.
 - ``document_parts``: the dated match list of the document scan.
 
 The returned DataFrame lists each output with its location and row count.
@@ -27,6 +29,7 @@ from sparesight.operators import availability as av
 from sparesight.operators import identifiers as ids
 from sparesight.operators import purchasing as pu
 from sparesight.operators import replenishment as rp
+from sparesight.operators.orders import distinct_order_lines
 from sparesight.plans.availability import DEFAULT_AS_OF, availability_outbox, availability_report
 from sparesight.plans.replenishment import replenishment_outbox
 from sparesight.session import shared_dir
@@ -72,6 +75,10 @@ def nightly_planning_run(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     snapshot_path = write_snapshot(snapshot, f"{out}/po_snapshot", version=as_of.strftime("%Y%m%d"))
     record("po_snapshot", snapshot_path)
 
+    clean_path = write_snapshot(distinct_order_lines(t.order_lines), f"{out}/order_lines_clean",
+                                version=as_of.strftime("%Y%m%d"))
+    record("order_lines_clean", clean_path)
+
     write_report(ids.document_part_numbers(t.part_docs), f"{out}/document_parts", as_of)
     record("document_parts", partition_path(f"{out}/document_parts", as_of))
 
