@@ -5,4 +5,4 @@ updates, document mining and clipboard identifier streams, written as
 DataFrame and Structured Streaming jobs that scale with the ERP tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -69,10 +69,13 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the shared folder.
 
     Streams keep their checkpoint and output here, so calling the same job on
-    the same inputs again resumes instead of starting over.
+    the same inputs again resumes instead of starting over. The library
+    version is part of the key: a new version starts its streams afresh
+    rather than resuming state written by older code.
     """
-    digest = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p
-                                   for p in inputs).encode()).hexdigest()[:12]
+    from sparesight import __version__
+    key = "|".join([__version__, *(os.path.abspath(p) if "://" not in p else p for p in inputs)])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/{job}-{digest}"
 
 
