@@ -172,15 +172,32 @@ def availability_report(parts: DataFrame, stock: DataFrame, sourcing: DataFrame,
     qualifying part; only the ordered columns differ between groups.
     """
     base = report_parts(parts, stock, sourcing, suppliers, warehouses, report_suppliers)
-    names = groups.select("group_name").distinct()
     ordered = group_order_columns(lines, groups, warehouses, statuses)
-    return (base.crossJoin(names)
+    return (for_each_group(base, groups)
             .join(ordered, ["group_name", "part_no"], "left")
             .select("group_name", F.col("part_no").try_cast("long").alias("part_no"), "description",
                     "supplier_name", "avail_05", "avail_adc", "in_transit_05", "in_transit_adc",
                     "repl_code", "ordered_05", "ordered_adc"))
 
 
+# Most customer groups whose names are broadcast to every task of the report.
+MAX_BROADCAST_GROUPS = 10_000
+
+
+def for_each_group(rows: DataFrame, groups: DataFrame, max_broadcast: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+    """Repeat every row once per distinct customer group name.
+
+    The report's size is rows times groups by definition. The group names
+    are counted first (one small aggregation); up to ``max_broadcast`` names
+    are broadcast, so each task streams its rows past the names with no
+    shuffle of the rows. Beyond that the planner chooses the product.
+    """
+    names = groups.select("group_name").distinct()
+    if names.count() <= max_broadcast:
+        names = F.broadcast(names)
+    return rows.crossJoin(names)
+
+
 def label_not_set_up(report: DataFrame, cols: Sequence[str] = ("avail_05", "avail_adc"),
                      label: str = NOT_SET_UP) -> DataFrame:
     """Show NULL availability as a label, as written reports do; other NULLs stay."""

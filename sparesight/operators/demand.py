@@ -130,3 +130,28 @@ def weekly_demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 4,
             .select("part_no", week_code("week_start", iso_year=True).alias("week"), "week_start",
                     "weeks_ahead", F.round("level", 3).alias("forecast_qty"),
                     F.round("mean_weekly_qty", 3).alias("mean_weekly_qty"), "weeks_with_demand"))
+
+
+# Age buckets of open order lines in days since entry: (label, first day, last day).
+AGE_BUCKETS = (("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None))
+
+
+def open_order_aging(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open order lines per part, trimmed warehouse and age bucket on ``as_of``.
+
+    Age is whole days from the UTC entry date to ``as_of``; lines entered
+    after ``as_of`` are not yet open on that date and are left out. Output:
+    ``part_no, warehouse, age_bucket, lines, qty, oldest_entered_at``.
+    """
+    age = F.datediff(F.lit(as_of), utc_date("entered_at"))
+    bucket = None
+    for label, low, high in AGE_BUCKETS:
+        cond = age >= low if high is None else age.between(low, high)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    open_lines = (open_order_lines(lines, warehouses=None)
+                  .select("order_no", "line_no", "part_no", "wh", "qty", "entered_at"))
+    return (distinct_order_lines(open_lines)
+            .where(age >= 0)
+            .groupBy("part_no", F.col("wh").alias("warehouse"), bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("qty"),
+                 F.min("entered_at").alias("oldest_entered_at")))

@@ -307,3 +307,22 @@ def impute_unit_weights(suggestions: DataFrame, parts: DataFrame, accuracy: int
     return decided.select("seq", "supplier", "pn", F.col("original_weight").cast("double").alias("unit_weight"),
                           F.col("unit_weight").cast("double").alias("imputed_weight"), "method",
                           "reason", "action", "mode")
+
+
+def air_share(decided: DataFrame) -> DataFrame:
+    """Per supplier: shipped lines and the weight shipped by air and by surface.
+
+    ``air_share`` = air weight / (air + surface weight), NULL when nothing
+    with a weight is shipped. Weights are exact decimals reported as floating point.
+    """
+    shipped = decided.where(F.col("action") == "ship")
+    air = F.sum(F.when(F.col("mode") == "air", F.col("line_weight")))
+    surface = F.sum(F.when(F.col("mode").isin("boat", "truck"), F.col("line_weight")))
+    out = (shipped.groupBy("supplier")
+           .agg(F.first("destination").alias("destination"), F.count(F.lit(1)).alias("shipped_lines"),
+                F.coalesce(air, F.lit(0)).alias("air"), F.coalesce(surface, F.lit(0)).alias("surface")))
+    total = F.col("air") + F.col("surface")
+    return out.select("supplier", "destination", "shipped_lines",
+                      F.col("air").cast("double").alias("air_weight"),
+                      F.col("surface").cast("double").alias("surface_weight"),
+                      F.when(total != 0, (F.col("air") / total).cast("double")).alias("air_share"))

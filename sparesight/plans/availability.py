@@ -164,3 +164,8 @@ def weekly_demand_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFA
                            horizon: int = 4) -> DataFrame:
     """Smoothed weekly demand forecast per part for the weeks after ``as_of``."""
     return demand.weekly_demand_forecast(Tables(spark, root).order_lines, as_of, horizon)
+
+
+def open_order_aging(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open order lines per part, warehouse and age bucket on the run date."""
+    return demand.open_order_aging(Tables(spark, root).order_lines, as_of)

@@ -101,3 +101,8 @@ def unit_weight_imputation(spark: SparkSession, root: str) -> DataFrame:
     """Estimated weights for lines with missing or negative weight, and the decision they allow."""
     t = Tables(spark, root)
     return rp.impute_unit_weights(t.replen_suggestions, t.part_master)
+
+
+def supplier_air_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier, the shipped weight going by air and by surface."""
+    return rp.air_share(rp.decide(Tables(spark, root).replen_suggestions))
