@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,9 +17,10 @@ def read_batches(spark: SparkSession, path: str, columns: Mapping[str, str], sch
 
     ``columns`` maps each CSV header (such as ``Qty.``) to its column name in
     ``schema``; headers are checked against it. Each file is one batch:
-    ``batch_id`` numbers files by modification time (then path), so later
-    uploads have larger ids, and ``seq`` is the zero-based row position in
-    the file. Row order is recovered from the file split (its byte offset)
+    ``batch_id`` is the file's modification time in microseconds times 1024
+    plus ten bits of a hash of its path, so later uploads have larger ids
+    and ids are computed per row without ranking the files; ``seq`` is the
+    zero-based row position in the file. Row order is recovered from the file split (its byte offset)
     and the increasing row id within the split, so large files are read in
     parallel splits and numbered without one task per file.
     """
@@ -33,12 +34,9 @@ def read_batches(spark: SparkSession, path: str, columns: Mapping[str, str], sch
                    F.col("_metadata.file_modification_time").alias("_mtime"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row")))
-    files = raw.select("source_path", "_mtime").distinct()
-    # One row per file, so ordering files needs no partitioning.
-    files = files.select("source_path", F.row_number().over(Window.orderBy("_mtime", "source_path"))
-                         .cast("long").alias("batch_id"))
-    rows = raw.join(F.broadcast(files), "source_path")
-    rows = number_rows(rows, ["batch_id"], "_row", name="seq", segment=F.col("_block"))
+    batch_id = (F.unix_micros("_mtime") * 1024 + F.pmod(F.xxhash64("source_path"), F.lit(1024))).cast("long")
+    rows = number_rows(raw.withColumn("batch_id", batch_id), ["batch_id"], "_row", name="seq",
+                       segment=F.col("_block"))
     return rows.select("batch_id", "seq", "source_file", *columns.values())
 
 

@@ -37,10 +37,14 @@ def test_read_batches_keeps_file_order(spark, scratch):
         rows = sorted(df.collect(), key=lambda r: (r.batch_id, r.seq))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # b.csv was modified first, so its batch id is smaller.
     assert [r.source_file for r in rows[:1] + rows[-1:]] == ["b.csv", "a.csv"]
-    assert [(r.batch_id, r.seq, r.pn) for r in rows[:250]] == [(1, i, 100000000 + i) for i in range(250)]
-    assert [(r.batch_id, r.seq, r.pn, r.qty) for r in rows[250:]] == [(2, 0, None, None), (2, 1, 123456789, 2.0)]
-    lines = pu.order_entry_lines(df, AS_OF).where("batch_id = 2").collect()
+    first_id, second_id = rows[0].batch_id, rows[-1].batch_id
+    assert first_id < second_id
+    assert [(r.batch_id, r.seq, r.pn) for r in rows[:250]] == [(first_id, i, 100000000 + i) for i in range(250)]
+    assert [(r.batch_id, r.seq, r.pn, r.qty) for r in rows[250:]] == [
+        (second_id, 0, None, None), (second_id, 1, 123456789, 2.0)]
+    lines = pu.order_entry_lines(df, AS_OF).where(f"batch_id = {second_id}").collect()
     assert [(r.seq, r.position) for r in lines] == [(1, 0)]
 
 
