@@ -46,29 +46,41 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     and the number of links it covers; a round replaces the pointer by the
     pointed part's own pointer (pointer jumping), so after k rounds a row
     covers min(2**k, chain length) links. A row is done once its pointer
-    names an unlinked part. After ceil(log2(links)) + 1 rounds every chain
-    that ends is done; the rows left are on or lead into a cycle.
+    names an unlinked part.
+
+    Stopping: if a round finishes no row, every row left is on or leads into
+    a cycle. (Take the open row whose pointer is nearest an end; the part it
+    points to must already be done, so the row that pointed there in the
+    round before jumped onto the end and finishes in this round.) At most
+    ceil(log2(links)) + 2 rounds run in any case.
     """
     state = _cut(links.select("pn", F.col("new_pn").alias("nxt"), F.lit(1).alias("steps")))
     sources = links.select(F.col("pn").alias("src"))
-    total = state.count()
-    rounds = max(1, math.ceil(math.log2(max(total, 1)))) + 2
-    done = None
+    rounds = max(1, math.ceil(math.log2(max(state.count(), 1)))) + 2
+    finished_parts = []
     pending = state
     for _ in range(rounds):
         flagged = (pending.join(sources, pending.nxt == sources.src, "left")
                    .withColumn("finished", F.col("src").isNull()).drop("src"))
-        finished = flagged.where("finished").select("pn", "nxt", "steps")
-        done = _cut(finished if done is None else done.unionByName(finished))
+        finished = _cut(flagged.where("finished").select("pn", "nxt", "steps"))
+        finished_parts.append(finished)
         open_rows = flagged.where(~F.col("finished")).select("pn", "nxt", "steps")
+        if finished.isEmpty():
+            pending = open_rows
+            break
         jump = state.select(F.col("pn").alias("j_pn"), F.col("nxt").alias("j_nxt"),
                             F.col("steps").alias("j_steps"))
         pending = _cut(open_rows.join(jump, open_rows.nxt == jump.j_pn, "inner")
                        .select("pn", F.col("j_nxt").alias("nxt"),
                                (F.col("steps") + F.col("j_steps")).alias("steps")))
-        state = _cut(pending.unionByName(done))
+        state = pending
+        for part in finished_parts:
+            state = state.unionByName(part)
         if pending.isEmpty():
             break
+    done = finished_parts[0]
+    for part in finished_parts[1:]:
+        done = done.unionByName(part)
     resolved = done.select("pn", F.col("nxt").alias("final_pn"), F.col("steps").cast("int").alias("steps"),
                            F.lit(False).alias("cyclic"))
     cyclic = pending.select("pn", F.lit(None).cast("long").alias("final_pn"),
