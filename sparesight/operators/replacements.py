@@ -91,6 +91,9 @@ def resolve_chains(links: DataFrame) -> DataFrame:
 def families(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Connected components of the undirected link graph, named by their smallest part.
 
+    Each round is a few joins over the edge list and the label table, and
+    ends with one sum over the checkpointed labels to test for change.
+
     Each part starts labelled with itself. A round lowers every part's label
     to the smallest label among its neighbours, then jumps each label to the
     label of the part it names. Labels only fall and stay inside the
@@ -102,6 +105,7 @@ def families(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
                  .where(F.col("a") != F.col("b")).distinct())
     nodes = links.select(F.col("pn").alias("v")).unionByName(links.select(F.col("new_pn").alias("v"))).distinct()
     labels = _cut(nodes.select("v", F.col("v").alias("label")))
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         neighbour = (edges.join(labels.withColumnRenamed("v", "b").withColumnRenamed("label", "nl"), "b")
                      .groupBy("a").agg(F.min("nl").alias("nl")))
@@ -110,14 +114,17 @@ def families(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
         jumped = (lowered.alias("x").join(lowered.alias("y"), F.col("x.label") == F.col("y.v"), "left")
                   .select(F.col("x.v").alias("v"),
                           F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")))
-        jumped = _cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = _cut(jumped)
+        # Labels never rise, so an unchanged sum means no label changed.
+        before, total = total, _label_sum(labels)
+        if total == before:
             break
     else:
         raise RuntimeError(f"replacement families did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
     return (labels.join(sizes, "label")
             .select(F.col("v").alias("pn"), F.col("label").alias("family"), "family_size"))
+
+
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
