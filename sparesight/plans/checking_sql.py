@@ -13,12 +13,12 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def oracle_names() -> list[str]:
+def checked_jobs() -> list[str]:
     """Jobs that have a checking statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def oracle_sql(name: str) -> str:
+def checking_sql(name: str) -> str:
     """The checking statement of job ``name``.
 
     ``{{other}}`` inside a statement stands for the statement of job
@@ -26,5 +26,5 @@ def oracle_sql(name: str) -> str:
     """
     text = (SQL_DIR / f"{name}.sql").read_text()
     for other in re.findall(r"\{\{(\w+)\}\}", text):
-        text = text.replace("{{" + other + "}}", "(\n" + oracle_sql(other) + "\n)")
+        text = text.replace("{{" + other + "}}", "(\n" + checking_sql(other) + "\n)")
     return text

@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from sparesight.plans.oracles import oracle_names, oracle_sql
+from sparesight.plans.checking_sql import checked_jobs, checking_sql
 from tests.compare import assert_same, data_dir, duck
 
 JOB_MODULES = ("sparesight.plans.availability", "sparesight.plans.replenishment",
@@ -23,7 +23,7 @@ def job(name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", oracle_names())
+@pytest.mark.parametrize("name", checked_jobs())
 def test_job_matches_statement(spark, name, scale):
     root = data_dir(scale)
-    assert_same(job(name)(spark, root), duck(root), oracle_sql(name))
+    assert_same(job(name)(spark, root), duck(root), checking_sql(name))
