@@ -8,8 +8,8 @@ Plan shape: stock is pivoted once into side-by-side warehouse columns with a
 conditional aggregate keyed by part (one shuffle, partial aggregation), the
 primary sourcing row is joined by part, open order lines are filtered,
 de-duplicated on the line key and summed per group and part, and the small
-group-name dimension is attached with a broadcast nested-loop join whose size
-Spark checks against the broadcast threshold.
+group names are attached by exploding a size-checked literal list of names
+(no join), or by a bucketed equi-join when there are too many names to list.
 """
 
 from __future__ import annotations
@@ -180,22 +180,30 @@ def availability_report(parts: DataFrame, stock: DataFrame, sourcing: DataFrame,
                     "repl_code", "ordered_05", "ordered_adc"))
 
 
-# Most customer groups whose names are broadcast to every task of the report.
-MAX_BROADCAST_GROUPS = 10_000
+# Most customer group names written into the plan as a literal list.
+MAX_INLINE_GROUPS = 10_000
 
 
-def for_each_group(rows: DataFrame, groups: DataFrame, max_broadcast: int = MAX_BROADCAST_GROUPS) -> DataFrame:
-    """Repeat every row once per distinct customer group name.
+def for_each_group(rows: DataFrame, groups: DataFrame, max_inline: int = MAX_INLINE_GROUPS) -> DataFrame:
+    """Repeat every row once per distinct customer group name (column ``group_name``).
 
-    The report's size is rows times groups by definition. The group names
-    are counted first (one small aggregation); up to ``max_broadcast`` names
-    are broadcast, so each task streams its rows past the names with no
-    shuffle of the rows. Beyond that the planner chooses the product.
+    The report's size is rows times groups by definition. Group names are
+    read with a bounded fetch of at most ``max_inline + 1`` names; when they
+    fit, every row is exploded over the literal name list inside its own
+    scan stage, with no join and no shuffle of the rows. More names than that
+    are spread over hash buckets: each row is repeated once per bucket and
+    meets the names of that bucket in an equi-join, so no task holds more
+    than one bucket's names.
     """
-    names = groups.select("group_name").distinct()
-    if names.count() <= max_broadcast:
-        names = F.broadcast(names)
-    return rows.crossJoin(names)
+    names = groups.select(F.col("group_name").cast("string").alias("group_name")).distinct()
+    listed = [r.group_name for r in names.limit(max_inline + 1).collect()]
+    if len(listed) <= max_inline:
+        name_list = F.array(*[F.lit(n).cast("string") for n in listed]).cast("array<string>")
+        return rows.withColumn("group_name", F.explode(name_list))
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed_names = names.withColumn("_bucket", F.pmod(F.xxhash64("group_name"), F.lit(buckets)))
+    keyed_rows = rows.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return keyed_rows.join(keyed_names, "_bucket").drop("_bucket")
 
 
 def label_not_set_up(report: DataFrame, cols: Sequence[str] = ("avail_05", "avail_adc"),

@@ -28,10 +28,11 @@ def test_no_python_evaluation(spark, module, name):
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_keyless_joins_only_for_group_fanout(spark, module, name):
+def test_no_keyless_joins(spark, module, name):
     plan = physical(getattr(module, name)(spark, data_dir("sf0.001")))
-    expected = 1 if name == "availability_report" else 0
-    assert plan.count("BroadcastNestedLoopJoin") == expected
+    assert "BroadcastNestedLoopJoin" not in plan
+    if name == "availability_report":
+        assert "Generate explode" in plan
 
 
 def test_scan_reads_only_needed_columns(spark):

@@ -43,3 +43,21 @@ def test_group_report_is_a_slice_of_the_full_report(spark):
     one = availability.group_availability_report(spark, root, group="Southern Africa")
     assert sorted(full.collect()) == sorted(one.collect())
     assert availability.group_availability_report(spark, root, group="No Such Group").count() == 0
+
+
+def test_group_fan_out_is_the_same_inline_and_bucketed(spark):
+    from sparesight.operators.availability import for_each_group
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "part INT, note STRING")
+    # A repeated name and a null name, as loose group tables can hold.
+    groups = spark.createDataFrame([("North",), ("South",), ("South",), (None,), ("East West",)],
+                                   "group_name STRING")
+    inline = for_each_group(rows, groups)
+    bucketed = for_each_group(rows, groups, max_inline=1)
+    assert inline.columns == bucketed.columns == ["part", "note", "group_name"]
+    expected = [(p, n, g) for p, n in [(1, "a"), (2, None), (3, "c")]
+                for g in ["North", "South", None, "East West"]]
+    key = lambda r: (r[0], r[1] or "", r[2] or "")
+    assert sorted(map(tuple, inline.collect()), key=key) == sorted(expected, key=key)
+    assert sorted(map(tuple, bucketed.collect()), key=key) == sorted(expected, key=key)
+    empty = spark.createDataFrame([], "group_name STRING")
+    assert for_each_group(rows, empty).count() == 0
