@@ -52,20 +52,24 @@ def group_availability_report(spark: SparkSession, root: str, group: str = DEFAU
 
 def availability_outbox(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                         output_root: str | None = None) -> DataFrame:
-    """One message record per customer group for its dated report; nothing is sent.
+    """One message record per customer group for its dated report; nothing is sent."""
+    t = Tables(spark, root)
+    location = partition_path(reports_root(spark, "availability", output_root), as_of)
+    return availability_outbox_of(availability_report(spark, root), t.customer_groups, as_of, location)
+
+
+def availability_outbox_of(report: DataFrame, groups: DataFrame, as_of: dt.date, location: str) -> DataFrame:
+    """Message records for an already computed availability report written to ``location``.
 
     Counts come from one aggregation of the report by group; groups with an
     empty report get zero counts through the left join from the group list.
     """
-    t = Tables(spark, root)
-    report = availability_report(spark, root)
     counts = report.groupBy("group_name").agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count_if(F.col("avail_05").isNull() | F.col("avail_adc").isNull()).alias("not_set_up_rows"),
         F.count_if(F.col("ordered_05").isNull() & F.col("ordered_adc").isNull()).alias("no_open_orders_rows"))
-    location = partition_path(reports_root(spark, "availability", output_root), as_of)
     day = as_of.strftime("%d-%m-%y")
-    return (t.customer_groups.select("group_name").distinct()
+    return (groups.select("group_name").distinct()
             .join(counts, "group_name", "left")
             .select("group_name",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)

@@ -30,8 +30,8 @@ from sparesight.operators import identifiers as ids
 from sparesight.operators import purchasing as pu
 from sparesight.operators import replenishment as rp
 from sparesight.operators.orders import distinct_order_lines
-from sparesight.plans.availability import DEFAULT_AS_OF, availability_outbox, availability_report
-from sparesight.plans.replenishment import replenishment_outbox
+from sparesight.plans.availability import DEFAULT_AS_OF, availability_outbox_of, availability_report
+from sparesight.plans.replenishment import replenishment_outbox_of
 from sparesight.session import shared_dir
 from sparesight.sources.sinks import partition_path, write_report, write_snapshot
 from sparesight.sources.tables import Tables
@@ -48,17 +48,21 @@ def nightly_planning_run(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     def record(name: str, location: str, path: str | None = None) -> None:
         written.append((name, location, path or location))
 
-    report = availability_report(spark, root)
-    write_report(av.label_not_set_up(report), f"{out}/availability", as_of, by=["group_name"], fmt="csv")
-    record("availability", partition_path(f"{out}/availability", as_of))
-    write_report(availability_outbox(spark, root, as_of, out), f"{out}/availability_outbox", as_of)
+    # The report and the decisions each feed a written report and an outbox;
+    # they are computed once and kept in the shared folder.
+    report = availability_report(spark, root).checkpoint()
+    report_dir = write_report(av.label_not_set_up(report), f"{out}/availability", as_of,
+                              by=["group_name"], fmt="csv")
+    record("availability", report_dir)
+    write_report(availability_outbox_of(report, t.customer_groups, as_of, report_dir),
+                 f"{out}/availability_outbox", as_of)
     record("availability_outbox", partition_path(f"{out}/availability_outbox", as_of))
 
-    decided = rp.decide(t.replen_suggestions)
+    decided = rp.decide(t.replen_suggestions).checkpoint()
     decisions = decided.select(*rp.DECISION_COLUMNS, F.coalesce("destination", F.lit("none")).alias("destination"))
-    write_report(decisions, f"{out}/replenishment", as_of, by=["destination"], fmt="csv")
-    record("replenishment", partition_path(f"{out}/replenishment", as_of))
-    write_report(replenishment_outbox(spark, root, as_of, out), f"{out}/replenishment_outbox", as_of)
+    decisions_dir = write_report(decisions, f"{out}/replenishment", as_of, by=["destination"], fmt="csv")
+    record("replenishment", decisions_dir)
+    write_report(replenishment_outbox_of(spark, decided, as_of, decisions_dir), f"{out}/replenishment_outbox", as_of)
     record("replenishment_outbox", partition_path(f"{out}/replenishment_outbox", as_of))
 
     write_report(pu.order_entry_lines(t.order_requests, as_of), f"{out}/order_entry", as_of, by=["batch_id"])

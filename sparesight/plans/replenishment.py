@@ -49,13 +49,17 @@ def air_freight_load(spark: SparkSession, root: str) -> DataFrame:
 def replenishment_outbox(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                          output_root: str | None = None) -> DataFrame:
     """One message record per destination with decision counts; nothing is sent."""
-    decided = rp.decide(Tables(spark, root).replen_suggestions)
+    location = partition_path(reports_root(spark, "replenishment", output_root), as_of)
+    return replenishment_outbox_of(spark, rp.decide(Tables(spark, root).replen_suggestions), as_of, location)
+
+
+def replenishment_outbox_of(spark: SparkSession, decided: DataFrame, as_of: dt.date, location: str) -> DataFrame:
+    """Message records for already computed decisions whose report is written to ``location``."""
     counts = (decided.where(F.col("destination").isNotNull()).groupBy("destination")
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.count_if(F.col("action") == "hold").alias("held"),
                    F.count_if(F.col("action") == "erase").alias("erased"),
                    F.count_if(F.col("action") == "ship").alias("shipped")))
-    location = partition_path(reports_root(spark, "replenishment", output_root), as_of)
     day = as_of.strftime("%d-%m-%y")
     destinations = rp.routes(spark).select("destination").distinct()
     filled = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("lines", "held", "erased", "shipped")]

@@ -31,12 +31,14 @@ def write_report(df: DataFrame, path: str, as_of: dt.date, by: Sequence[str] = (
     The date's folder is overwritten as a whole, so a rerun for the date
     replaces every report of that date (a group that no longer has rows
     loses its old file) and leaves other dates alone. Rows are clustered by
-    ``by`` first, so each partition folder gets few files; a task retried
-    after an executor loss rewrites its own files through the output
+    ``by`` first with a rebalance, so each partition folder gets few files,
+    while adaptive execution splits a partition value too large for one task
+    (a big group's report is written by several tasks, not one). A task
+    retried after an executor loss rewrites its own files through the output
     committer. Returns the date's folder.
     """
     target = partition_path(path, as_of)
-    out = df.repartition(*by) if by else df
+    out = df.hint("rebalance", *by) if by else df
     writer = out.write.mode("overwrite").partitionBy(*by) if by else out.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(target)
