@@ -60,6 +60,22 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))
 
 
+def utc_days(ts, first_day: dt.date | None, last_day: dt.date | None) -> Column:
+    """Whether a timestamp falls on a UTC date from ``first_day`` to ``last_day`` (either open).
+
+    Written as bounds on the timestamp itself, between UTC midnights, so the
+    Parquet scan receives them as pushed filters and skips row groups outside
+    the dates.
+    """
+    cond = F.lit(True)
+    if first_day is not None:
+        cond = cond & (col(ts) >= F.lit(dt.datetime.combine(first_day, dt.time(), dt.timezone.utc)))
+    if last_day is not None:
+        end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        cond = cond & (col(ts) < F.lit(end))
+    return cond
+
+
 def week_code_of(as_of: dt.date, iso_year: bool = False) -> int:
     """Python twin of :func:`week_code` for a run date parameter."""
     iso_y, iso_w, _ = as_of.isocalendar()

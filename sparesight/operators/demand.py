@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparesight.functions.fields import trim_blanks, utc_date, week_code
+from sparesight.functions.fields import trim_blanks, utc_date, utc_days, week_code
 from sparesight.session import materialize
 from sparesight.operators.orders import (OPEN_STATUSES, REPORT_WAREHOUSES, distinct_order_lines,
                                          group_members, open_order_lines)
@@ -116,8 +116,8 @@ def weekly_demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 4,
     start_monday = end_monday - dt.timedelta(weeks=history_weeks - 1)
     monday = F.trunc(utc_date("entered_at"), "week")
     weekly = (distinct_order_lines(lines.select("order_no", "line_no", "part_no", "qty", "entered_at"))
+              .where(utc_days("entered_at", start_monday, end_monday + dt.timedelta(days=6)))
               .withColumn("monday", monday)
-              .where((F.col("monday") >= F.lit(start_monday)) & (F.col("monday") <= F.lit(end_monday)))
               .groupBy("part_no", "monday").agg(F.sum(F.coalesce("qty", F.lit(0))).alias("qty")))
     age = (F.datediff(F.lit(end_monday), F.col("monday")) / 7).cast("int")
     level = (weekly.groupBy("part_no")
@@ -151,7 +151,45 @@ def open_order_aging(lines: DataFrame, as_of: dt.date) -> DataFrame:
     open_lines = (open_order_lines(lines, warehouses=None)
                   .select("order_no", "line_no", "part_no", "wh", "qty", "entered_at"))
     return (distinct_order_lines(open_lines)
-            .where(age >= 0)
+            .where(utc_days("entered_at", None, as_of))
             .groupBy("part_no", F.col("wh").alias("warehouse"), bucket.alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("qty"),
                  F.min("entered_at").alias("oldest_entered_at")))
+
+
+def stock_cover(stock: DataFrame, lines: DataFrame, as_of: dt.date, history_weeks: int = 13,
+                warehouses=REPORT_WAREHOUSES) -> DataFrame:
+    """Weeks of demand that stock on hand and in transit covers, per part and warehouse.
+
+    Demand is the quantity of every distinct order line (any status, NULL
+    quantity as 0, returns as negative) entered in the ``history_weeks * 7``
+    days up to and including ``as_of`` (UTC dates). A row exists for every
+    part with a stock row or with demand in a listed warehouse; ``avail``
+    (on hand minus reserved) and ``in_transit`` stay NULL without a stock
+    row. ``weeks_of_cover`` is (avail + in transit, NULL as 0) divided by the
+    mean weekly demand, NULL when that demand is not positive.
+
+    Demand is aggregated per part and warehouse before the join, so a hot
+    part arrives as one row and the full outer join meets unique keys on
+    both sides.
+    """
+    first_day = as_of - dt.timedelta(days=history_weeks * 7 - 1)
+    recent = (distinct_order_lines(lines.select("order_no", "line_no", "part_no", "warehouse", "qty",
+                                                "entered_at"))
+              .where(utc_days("entered_at", first_day, as_of))
+              .withColumn("wh", trim_blanks("warehouse"))
+              .where(F.col("wh").isin(list(warehouses))))
+    demand = (recent.groupBy("part_no", "wh")
+              .agg(F.count(F.lit(1)).alias("demand_lines"),
+                   F.sum(F.coalesce("qty", F.lit(0))).alias("demand_qty")))
+    on_hand = (stock.select("part_no", trim_blanks("warehouse").alias("wh"),
+                            (F.col("on_hand") - F.col("reserved")).alias("avail"), "in_transit")
+               .where(F.col("wh").isin(list(warehouses))))
+    mean = F.coalesce("demand_qty", F.lit(0)) / F.lit(float(history_weeks))
+    supply = F.coalesce("avail", F.lit(0)) + F.coalesce("in_transit", F.lit(0))
+    return (on_hand.join(demand, ["part_no", "wh"], "full")
+            .select("part_no", F.col("wh").alias("warehouse"), "avail", "in_transit",
+                    F.coalesce("demand_lines", F.lit(0)).cast("long").alias("demand_lines"),
+                    F.coalesce("demand_qty", F.lit(0)).cast("long").alias("demand_qty"),
+                    mean.alias("mean_weekly_qty"),
+                    F.when(mean > 0, supply / mean).alias("weeks_of_cover")))

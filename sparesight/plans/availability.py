@@ -173,3 +173,10 @@ def weekly_demand_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFA
 def open_order_aging(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Open order lines per part, warehouse and age bucket on the run date."""
     return demand.open_order_aging(Tables(spark, root).order_lines, as_of)
+
+
+def stock_cover_weeks(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                      history_weeks: int = 13) -> DataFrame:
+    """Weeks of recent demand that stock in 05 and ADC covers, per part and warehouse."""
+    t = Tables(spark, root)
+    return demand.stock_cover(t.stock_levels, t.order_lines, as_of, history_weeks)
