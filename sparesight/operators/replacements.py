@@ -1,9 +1,11 @@
 """Replacement links between parts: where a chain ends, and which parts form a family.
 
-Both are graph walks done as a few rounds of joins. Each round halves the
-remaining distance (pointer jumping), so a chain of length L needs about
-log2(L) rounds; each round is checkpointed to the shared folder so lineage
-stays short and a lost executor recomputes only the last round.
+Both are graph walks done as rounds of joins, each checkpointed to the
+shared folder so lineage stays short and a lost executor recomputes only the
+last round. Chain resolution halves the remaining distance per round
+(pointer jumping), so a chain of length L needs about log2(L) rounds;
+families alternate large-star and small-star steps, whose round count is
+polylogarithmic in the number of parts.
 """
 
 from __future__ import annotations
@@ -91,40 +93,60 @@ def resolve_chains(links: DataFrame) -> DataFrame:
 def families(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Connected components of the undirected link graph, named by their smallest part.
 
-    Each round is a few joins over the edge list and the label table, and
-    ends with one sum over the checkpointed labels to test for change.
-
-    Each part starts labelled with itself. A round lowers every part's label
-    to the smallest label among its neighbours, then jumps each label to the
-    label of the part it names. Labels only fall and stay inside the
-    component, so when no label changes every part carries its component's
-    smallest part. Output ``pn, family, family_size``.
+    Output ``pn, family, family_size``; a part linked only to itself is a
+    family of one.
+
+    Edges are kept as ``(hi, lo)`` pairs with ``hi > lo``. Each round runs
+    a large-star step, then a small-star step (the alternating algorithm
+    of Kiveris et al., "Connected Components in MapReduce and Beyond",
+    2014). Both keep every part connected to the same parts and shrink
+    edges toward smaller parts. They stop once the edges form stars around
+    the smallest part of each family: every ``hi`` has one ``lo`` and no
+    ``lo`` is also a ``hi``. The number of rounds is bounded by the square
+    of the logarithm of the number of parts, whatever the numbering; label
+    propagation instead needs as many rounds as the graph is wide. Every
+    step is a per-part aggregation with partial aggregation and an
+    equi-join against one row per part, checkpointed once per round.
     """
-    edges = links.select(F.col("pn").alias("a"), F.col("new_pn").alias("b"))
-    edges = _cut(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                 .where(F.col("a") != F.col("b")).distinct())
+    pairs = links.select(F.greatest("pn", "new_pn").alias("hi"), F.least("pn", "new_pn").alias("lo"))
+    edges = _cut(pairs.where(F.col("hi") != F.col("lo")).distinct())
+    rounds = 0
+    while not _is_star_forest(edges):
+        if rounds == max_rounds:
+            raise RuntimeError(f"replacement families did not settle in {max_rounds} rounds")
+        edges = _cut(_small_star(_large_star(edges)))
+        rounds += 1
     nodes = links.select(F.col("pn").alias("v")).unionByName(links.select(F.col("new_pn").alias("v"))).distinct()
-    labels = _cut(nodes.select("v", F.col("v").alias("label")))
-    total = _label_sum(labels)
-    for _ in range(max_rounds):
-        neighbour = (edges.join(labels.withColumnRenamed("v", "b").withColumnRenamed("label", "nl"), "b")
-                     .groupBy("a").agg(F.min("nl").alias("nl")))
-        lowered = (labels.join(neighbour.withColumnRenamed("a", "v"), "v", "left")
-                   .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (lowered.alias("x").join(lowered.alias("y"), F.col("x.label") == F.col("y.v"), "left")
-                  .select(F.col("x.v").alias("v"),
-                          F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")))
-        labels = _cut(jumped)
-        # Labels never rise, so an unchanged sum means no label changed.
-        before, total = total, _label_sum(labels)
-        if total == before:
-            break
-    else:
-        raise RuntimeError(f"replacement families did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("v").alias("pn"), F.col("label").alias("family"), "family_size"))
+    labels = (nodes.join(edges.select(F.col("hi").alias("v"), F.col("lo").alias("family")), "v", "left")
+              .select("v", F.coalesce("family", "v").alias("family")))
+    sizes = labels.groupBy("family").agg(F.count(F.lit(1)).alias("family_size"))
+    return labels.join(sizes, "family").select(F.col("v").alias("pn"), "family", "family_size")
+
+
+def _smallest_lower(edges: DataFrame) -> DataFrame:
+    """Per part with a smaller neighbour, its smallest neighbour ``m``."""
+    return edges.groupBy("hi").agg(F.min("lo").alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than ``u`` to the smallest of ``u`` and its neighbours."""
+    m = _smallest_lower(edges).withColumnRenamed("hi", "lo")
+    return (edges.join(m, "lo", "left")
+            .select("hi", F.coalesce("m", "lo").alias("lo"))
+            .distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link ``u`` and its smaller neighbours to the smallest of them."""
+    m = _smallest_lower(edges)
+    neighbours = (edges.join(m, "hi")
+                  .where(F.col("lo") != F.col("m"))
+                  .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return neighbours.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
 
 
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every ``hi`` has a single ``lo`` and no ``lo`` is itself a ``hi``."""
+    shared = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hi")
+    chained = edges.join(edges.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi").select("hi")
+    return shared.unionByName(chained).isEmpty()

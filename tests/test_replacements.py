@@ -60,3 +60,13 @@ def test_families(spark, pairs):
     df = spark.createDataFrame(pairs, "pn long, new_pn long")
     got = {r.pn: (r.family, r.family_size) for r in rl.families(df).collect()}
     assert got == components(pairs)
+
+
+def test_families_when_the_smallest_part_sits_at_the_far_end(spark):
+    # A path 1 - 400 - 399 - ... - 2: the numbering makes the smallest label
+    # travel the whole path, which label propagation does one hop per round.
+    order = [1] + list(range(400, 1, -1))
+    pairs = list(zip(order, order[1:])) + [(900, 900), (901, 902)]
+    df = spark.createDataFrame(pairs, "pn long, new_pn long")
+    got = {r.pn: (r.family, r.family_size) for r in rl.families(df, max_rounds=40).collect()}
+    assert got == components(pairs)
