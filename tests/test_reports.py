@@ -1,7 +1,8 @@
-"""Outbox records and the single-group report agree with the reports they describe."""
+"""Outbox records, the single-group report and both group fan-outs agree with the full reports."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparesight.plans import availability, replenishment
@@ -61,3 +62,20 @@ def test_group_fan_out_is_the_same_inline_and_bucketed(spark):
     assert sorted(map(tuple, bucketed.collect()), key=key) == sorted(expected, key=key)
     empty = spark.createDataFrame([], "group_name STRING")
     assert for_each_group(rows, empty).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_report_is_the_same_with_listed_and_bucketed_groups(spark, scale):
+    from sparesight.operators import availability as av
+    from sparesight.sources.tables import Tables
+    t = Tables(spark, data_dir(scale))
+    tables = (t.part_master, t.stock_levels, t.part_sourcing, t.supplier_master, t.order_lines)
+    # The data's groups plus a group nobody belongs to.
+    groups = t.customer_groups.unionByName(
+        spark.createDataFrame([("Nobody Here", "999999999")], "group_name STRING, customer_id STRING"))
+    listed = av.availability_report(*tables, groups)
+    bucketed = av.availability_report(*tables, groups, max_inline=1)
+    assert listed.columns == bucketed.columns
+    assert sorted(map(tuple, listed.collect()), key=str) == sorted(map(tuple, bucketed.collect()), key=str)
+    assert listed.where(F.col("group_name") == "Nobody Here").where(
+        F.col("ordered_05").isNotNull() | F.col("ordered_adc").isNotNull()).count() == 0
