@@ -4,8 +4,7 @@ Both are graph walks done as rounds of joins, each checkpointed to the
 shared folder so lineage stays short and a lost executor recomputes only the
 last round. Chain resolution halves the remaining distance per round
 (pointer jumping), so a chain of length L needs about log2(L) rounds;
-families alternate large-star and small-star steps, whose round count is
-polylogarithmic in the number of parts.
+families are connected components (``operators.graphs``).
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparesight.functions.fields import trim_code
+from sparesight.operators.graphs import connected_components
 from sparesight.operators.replenishment import REPLACED_CODES
-from sparesight.session import shared_dir
+from sparesight.session import materialize
 
 
 def replacement_links(suggestions: DataFrame) -> DataFrame:
@@ -36,11 +36,6 @@ def all_replacement_links(suggestions: DataFrame) -> DataFrame:
             .select("pn", "new_pn"))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def resolve_chains(links: DataFrame) -> DataFrame:
     """Follow links from every linked part to the part with no link.
 
@@ -56,15 +51,15 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     round before jumped onto the end and finishes in this round.) At most
     ceil(log2(links)) + 2 rounds run in any case.
     """
-    state = _cut(links.select("pn", F.col("new_pn").alias("nxt"), F.lit(1).alias("steps")))
+    state = materialize(links.select("pn", F.col("new_pn").alias("nxt"), F.lit(1).alias("steps")))
     sources = links.select(F.col("pn").alias("src"))
     rounds = max(1, math.ceil(math.log2(max(state.count(), 1)))) + 2
     finished_parts = []
     pending = state
     for _ in range(rounds):
-        flagged = (pending.join(sources, pending.nxt == sources.src, "left")
-                   .withColumn("finished", F.col("src").isNull()).drop("src"))
-        finished = _cut(flagged.where("finished").select("pn", "nxt", "steps"))
+        flagged = materialize(pending.join(sources, pending.nxt == sources.src, "left")
+                              .withColumn("finished", F.col("src").isNull()).drop("src"))
+        finished = flagged.where("finished").select("pn", "nxt", "steps")
         finished_parts.append(finished)
         open_rows = flagged.where(~F.col("finished")).select("pn", "nxt", "steps")
         if finished.isEmpty():
@@ -72,7 +67,7 @@ def resolve_chains(links: DataFrame) -> DataFrame:
             break
         jump = state.select(F.col("pn").alias("j_pn"), F.col("nxt").alias("j_nxt"),
                             F.col("steps").alias("j_steps"))
-        pending = _cut(open_rows.join(jump, open_rows.nxt == jump.j_pn, "inner")
+        pending = materialize(open_rows.join(jump, open_rows.nxt == jump.j_pn, "inner")
                        .select("pn", F.col("j_nxt").alias("nxt"),
                                (F.col("steps") + F.col("j_steps")).alias("steps")))
         state = pending
@@ -90,63 +85,15 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     return resolved.unionByName(cyclic)
 
 
-def families(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def families(links: DataFrame) -> DataFrame:
     """Connected components of the undirected link graph, named by their smallest part.
 
     Output ``pn, family, family_size``; a part linked only to itself is a
     family of one.
-
-    Edges are kept as ``(hi, lo)`` pairs with ``hi > lo``. Each round runs
-    a large-star step, then a small-star step (the alternating algorithm
-    of Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014). Both keep every part connected to the same parts and shrink
-    edges toward smaller parts. They stop once the edges form stars around
-    the smallest part of each family: every ``hi`` has one ``lo`` and no
-    ``lo`` is also a ``hi``. The number of rounds is bounded by the square
-    of the logarithm of the number of parts, whatever the numbering; label
-    propagation instead needs as many rounds as the graph is wide. Every
-    step is a per-part aggregation with partial aggregation and an
-    equi-join against one row per part, checkpointed once per round.
     """
-    pairs = links.select(F.greatest("pn", "new_pn").alias("hi"), F.least("pn", "new_pn").alias("lo"))
-    edges = _cut(pairs.where(F.col("hi") != F.col("lo")).distinct())
-    rounds = 0
-    while not _is_star_forest(edges):
-        if rounds == max_rounds:
-            raise RuntimeError(f"replacement families did not settle in {max_rounds} rounds")
-        edges = _cut(_small_star(_large_star(edges)))
-        rounds += 1
     nodes = links.select(F.col("pn").alias("v")).unionByName(links.select(F.col("new_pn").alias("v"))).distinct()
-    labels = (nodes.join(edges.select(F.col("hi").alias("v"), F.col("lo").alias("family")), "v", "left")
-              .select("v", F.coalesce("family", "v").alias("family")))
+    found = connected_components(links, "pn", "new_pn")
+    labels = (nodes.join(found, nodes.v == found.node, "left")
+              .select("v", F.coalesce("component", "v").alias("family")))
     sizes = labels.groupBy("family").agg(F.count(F.lit(1)).alias("family_size"))
     return labels.join(sizes, "family").select(F.col("v").alias("pn"), "family", "family_size")
-
-
-def _smallest_lower(edges: DataFrame) -> DataFrame:
-    """Per part with a smaller neighbour, its smallest neighbour ``m``."""
-    return edges.groupBy("hi").agg(F.min("lo").alias("m"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than ``u`` to the smallest of ``u`` and its neighbours."""
-    m = _smallest_lower(edges).withColumnRenamed("hi", "lo")
-    return (edges.join(m, "lo", "left")
-            .select("hi", F.coalesce("m", "lo").alias("lo"))
-            .distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link ``u`` and its smaller neighbours to the smallest of them."""
-    m = _smallest_lower(edges)
-    neighbours = (edges.join(m, "hi")
-                  .where(F.col("lo") != F.col("m"))
-                  .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
-    return neighbours.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every ``hi`` has a single ``lo`` and no ``lo`` is itself a ``hi``."""
-    shared = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hi")
-    chained = edges.join(edges.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi").select("hi")
-    return shared.unionByName(chained).isEmpty()
