@@ -12,11 +12,12 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparesight.llm.storage import stored
@@ -26,7 +27,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 CLASSES = ("lower-case or caseless letter", "upper-case letter", "digit", "blank", "punctuation", "other")
 LEAST_WORDS = 10
-MOST_REPEATED = 0.20
+MOST_REPEATED_PERCENT = 20
 
 
 @lru_cache(maxsize=1)
@@ -52,17 +53,23 @@ def repeated_words(words: list, size: int = WINDOW) -> int:
     return covered
 
 
-def measure(text: str | None, common: list[bytes]) -> tuple:
-    """Word count, word characters, symbols, repeated lines, repeated words, and the two histograms."""
+def measures(text: str | None) -> tuple[int, int, int, int, int]:
+    """Words, characters in words, symbols, lines equal to an earlier one, and repeated words."""
     text = text or ""
     words = text.encode("utf-8", "surrogatepass").split()
     lines = [line for line in text.split("\n") if line.strip(BLANKS)]
+    return (len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)),
+            len(lines) - len(set(lines)), repeated_words(words))
+
+
+def histograms(text: str | None, common: list[bytes]) -> np.ndarray:
+    """Characters by class, then the common words, then all other words."""
+    text = text or ""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     counts = Counter(text.lower().encode("utf-8", "surrogatepass").split())
     found = [counts[w] for w in common]
-    return (len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words),
-            np.bincount(_character_classes()[points], minlength=len(CLASSES)), [*found, len(words) - sum(found)])
+    return np.array([*np.bincount(_character_classes()[points], minlength=len(CLASSES)), *found,
+                     counts.total() - sum(found)])
 
 
 def common_words(texts: DataFrame, least_share: float) -> list[str]:
@@ -96,63 +103,63 @@ def js_distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
     return out
 
 
-def _references(measured: DataFrame, column: str) -> np.ndarray:
-    """The histogram ``column`` summed over all documents of each language."""
+@dataclass
+class Standards:
+    """The common words, and for every language the summed histograms of its documents."""
+
+    common: list[bytes]
+    references: np.ndarray
+
+    def distances(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """For each text the distance to the nearest reference, by character classes and by words."""
+        if not len(self.references) or not len(texts):
+            return np.zeros(len(texts)), np.zeros(len(texts))
+        rows, cut = np.stack([histograms(t, self.common) for t in texts]), len(CLASSES)
+        return (js_distances(rows[:, :cut], self.references[:, :cut]).min(axis=1),
+                js_distances(rows[:, cut:], self.references[:, cut:]).min(axis=1))
+
+
+def learn_standards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                    word_share: float = 0.004) -> Standards:
+    """References over all documents with a text and a language."""
+    texts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        "text IS NOT NULL AND lang IS NOT NULL")
+    common = [w.encode() for w in common_words(texts, word_share)]
+
     def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for frame in frames:
-            for lang, rows in frame.groupby("lang")[column]:
-                sums[lang] = sums.get(lang, 0) + np.stack(rows.to_list()).astype(np.int64).sum(axis=0)
+            for text, lang in frame.itertuples(index=False):
+                sums[lang] = sums.get(lang, 0) + histograms(text, common)
         for lang, total in sums.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(len(total)), "n": total})
 
-    rows = (measured.where("lang IS NOT NULL").select("lang", column)
-            .mapInPandas(add, "lang string, place int, n long")
+    rows = (texts.mapInPandas(add, "lang string, place int, n long")
             .groupBy("lang", "place").agg(F.sum("n").alias("n")).toPandas())
-    return rows.pivot(index="lang", columns="place", values="n").sort_index().to_numpy(float)
+    return Standards(common, rows.pivot(index="lang", columns="place", values="n").sort_index().to_numpy(float))
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          word_share: float = 0.004, least_chars: int = 100, least_judged_words: int = 50,
-          most_class_distance: float = 0.25, most_word_distance: float = 0.55) -> DataFrame:
-    """One row per document with its measures, distances and the verdict ``kept``.
+def judged(text: Column, standards: Standards, least_chars: int = 100, least_words: int = 50,
+           most_class_distance: float = 0.25, most_word_distance: float = 0.55) -> Column:
+    """A struct with a text's measures, its distances and the verdict ``kept``.
 
     ``base_failed``: fewer than ``LEAST_WORDS`` words, or over
-    ``MOST_REPEATED`` of the words lie in repeated five-word windows. Null and
-    blank texts have no words and fail. The language only says which reference
-    a document adds to; a document is compared with all references, so a wrong
-    or missing language does it no harm. Without any known language there is
-    no reference, and only the base rules decide. Other columns are ignored.
+    ``MOST_REPEATED_PERCENT`` percent of the words lie in repeated five-word windows. Null and
+    blank texts have no words and fail. A text is compared with the references
+    of all languages, so a wrong or missing language does it no harm. Without
+    references only the base rules decide.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    common = [w.encode() for w in common_words(texts, word_share)]
-
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-                  "classes array<int>, words array<int>")
-    def measured(frame: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure(t, common) for t in frame],
-                            columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                                     "classes", "words"])
-
-    rows = stored(texts.select("id", "lang", measured("text").alias("m")).select("id", "lang", "m.*"), "text-measures")
-    references = {c: _references(rows, c) for c in ("classes", "words")}
-
-    @F.pandas_udf("double")
-    def class_distance(histograms: pd.Series) -> pd.Series:
-        return nearest(histograms, "classes")
-
-    @F.pandas_udf("double")
-    def word_distance(histograms: pd.Series) -> pd.Series:
-        return nearest(histograms, "words")
-
-    def nearest(histograms: pd.Series, column: str) -> pd.Series:
-        if not len(references[column]) or not len(histograms):
-            return pd.Series(np.zeros(len(histograms)))
-        return pd.Series(js_distances(np.stack(histograms.to_list()).astype(float), references[column]).min(axis=1))
-
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    strange = ((F.col("word_chars") >= least_chars) & (F.col("class_distance") > most_class_distance)) \
-        | ((F.col("n_words") >= least_judged_words) & (F.col("word_distance") > most_word_distance))
-    return (rows.withColumns({"class_distance": class_distance("classes"), "word_distance": word_distance("words")})
-            .drop("classes", "words", "lang")
-            .withColumn("base_failed", failed).withColumn("kept", ~failed & ~strange))
+                  "class_distance double, word_distance double, base_failed boolean, kept boolean")
+    def judge(frame: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame([measures(t) for t in frame],
+                           columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], dtype="int64")
+        parts = [standards.distances(frame.iloc[i:i + 500]) for i in range(0, len(frame), 500)]
+        out["class_distance"] = np.concatenate([p[0] for p in parts]) if parts else 0.0
+        out["word_distance"] = np.concatenate([p[1] for p in parts]) if parts else 0.0
+        out["base_failed"] = (out["n_words"] < LEAST_WORDS) | (100 * out["n_repeat_words"] > MOST_REPEATED_PERCENT * out["n_words"])
+        strange = ((out["word_chars"] >= least_chars) & (out["class_distance"] > most_class_distance)) \
+            | ((out["n_words"] >= least_words) & (out["word_distance"] > most_word_distance))
+        out["kept"] = ~out["base_failed"] & ~strange
+        return out
+    return judge(text)

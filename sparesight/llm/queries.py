@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparesight.llm import byte_pairs, language_id, nearest, packing, quality, simhash, toxicity, web_archive
+from sparesight.llm import (byte_pairs, language_id, nearest, packing, paragraphs, quality, simhash, suffix_tree,
+                            toxicity, web_archive)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,7 +46,9 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """The measures and the verdict of every document."""
-    return quality.judge(_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+    docs = _table(spark, root, "documents")
+    verdict = quality.judged(F.col("text"), quality.learn_standards(docs))
+    return docs.select("doc_id", verdict.alias("found")).select("doc_id", "found.*")
 
 
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -76,3 +79,17 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return (nearest.nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
             .withColumnRenamed("id", "vec_id"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs of passages that several documents share, with the document that has each first."""
+    return (paragraphs.repeated_paragraphs(_table(spark, root, "documents"))
+            .withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"}))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log-probability of every document; a fifth of them teach nothing."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", (~_fold(5, 1)).alias("learns"))
+    scored = suffix_tree.score_texts(docs)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("learns")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
