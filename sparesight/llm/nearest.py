@@ -108,7 +108,7 @@ def _matrix(vectors: pd.Series, longest: float | None) -> np.ndarray:
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_col: str = "embedding",
                        neighbours: int = 20, sample_rows: int = 20_000, list_rows: int = 400, most_lists: int = 4096,
-                       border_ratio: float = 1.05, copies: int = 3, read_ratio: float = 1.35, width: int = 64,
+                       border_ratio: float = 1.05, copies: int = 3, read_ratio: float = 1.35, width: int = 40,
                        block_rows: int = 4096) -> DataFrame:
     """The ``neighbours`` rows with the largest inner product found for each row that ``queries`` selects.
 
