@@ -83,8 +83,8 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
 
     def bundle(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(DIMENSIONS)
-        for start in range(0, len(rows), 4096):
-            part = rows.iloc[start:start + 4096]
+        for start in range(0, len(rows), 512):
+            part = rows.iloc[start:start + 512]
             total += part["n"].to_numpy(np.float64) @ trigram_vectors(part["trigram"].to_numpy()).astype(np.float64)
         return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "vector": [total]})
 
@@ -100,7 +100,7 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
 class Classifier:
     """Compares texts with prototypes; keeps the products of the trigrams it has met."""
 
-    KEPT_TRIGRAMS = 1 << 20
+    KEPT_TRIGRAMS = 1 << 19
 
     def __init__(self, prototypes: dict[str, np.ndarray]):
         self.languages = [*prototypes]
@@ -115,7 +115,7 @@ class Classifier:
         if len(self.known) > self.KEPT_TRIGRAMS:
             self._forget()
         new = np.setdiff1d(trigrams, self.known)
-        parts = [trigram_vectors(new[i:i + 2048]).astype(np.float32) @ self.matrix for i in range(0, len(new), 2048)]
+        parts = [trigram_vectors(new[i:i + 512]).astype(np.float32) @ self.matrix for i in range(0, len(new), 512)]
         keys = np.concatenate([self.known, new])
         order = np.argsort(keys)
         self.known, self.products = keys[order], np.concatenate([self.products, *parts])[order]
@@ -147,6 +147,6 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     def predicted(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = Classifier(prototypes)
         for texts in frames:
-            parts = [model.predict(texts.iloc[i:i + 500].tolist()) for i in range(0, len(texts), 500)]
-            yield pd.DataFrame([p for part in parts for p in part], columns=["lang", "score"])
+            for start in range(0, len(texts), 500):
+                yield pd.DataFrame(model.predict(texts.iloc[start:start + 500].tolist()), columns=["lang", "score"])
     return predicted(text)

@@ -136,8 +136,8 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     @F.pandas_udf("array<struct<place:int,paragraph:int,n_words:int,name:long,bands:array<long>,shingles:binary>>")
     def cut(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in frames:
-            parts = [_signed_paragraphs(texts.iloc[i:i + 1000], least_words) for i in range(0, len(texts), 1000)]
-            yield pd.concat(parts) if parts else texts
+            for start in range(0, len(texts), 500):
+                yield _signed_paragraphs(texts.iloc[start:start + 500], least_words)
 
     pieces = stored(docs.where(F.col(id_col).isNotNull())
                     .select(F.col(id_col).alias("id"), F.explode(cut(F.col(text_col))).alias("p"))
