@@ -78,4 +78,4 @@ def normalize_part_number(c, tail: int | None = None) -> Column:
     characters, blanks and hyphens removed, NULL unless only ASCII digits remain."""
     t = F.right(col(c), F.lit(tail)) if tail else col(c)
     digits = F.regexp_replace(t, "[ -]", "")
-    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("long"))
+    return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("long"))

@@ -28,8 +28,8 @@ REPORT_SUPPLIERS = ("31000", "31137", "31274", "31411", "31548", "31685")
 PRIMARY_SCOPE = "****"
 PRIMARY_PRIORITY = "1"
 NOT_SET_UP = "Not set up"
-# Most customer group names written into the plan as a literal list.
-MAX_INLINE_GROUPS = 10_000
+# Buckets over which customer group names are spread to meet the parts.
+GROUP_BUCKETS = 8
 
 
 def _suffix(warehouse: str) -> str:
@@ -166,8 +166,7 @@ def availability_report(parts: DataFrame, stock: DataFrame, sourcing: DataFrame,
                         lines: DataFrame, groups: DataFrame,
                         warehouses: Sequence[str] = REPORT_WAREHOUSES,
                         statuses: Sequence[str] = OPEN_STATUSES,
-                        report_suppliers: Sequence[str] = REPORT_SUPPLIERS,
-                        max_inline: int = MAX_INLINE_GROUPS) -> DataFrame:
+                        report_suppliers: Sequence[str] = REPORT_SUPPLIERS) -> DataFrame:
     """The availability report rows for every customer group and qualifying part.
 
     A part qualifies when its primary supplier is listed and its stock
@@ -176,72 +175,23 @@ def availability_report(parts: DataFrame, stock: DataFrame, sourcing: DataFrame,
     """
     base = report_parts(parts, stock, sourcing, suppliers, warehouses, report_suppliers)
     ordered = group_order_columns(lines, groups, warehouses, statuses)
-    listed = group_names(groups, max_inline)
-    if listed is None:
-        report = for_each_group(base, groups, max_inline).join(ordered, ["group_name", "part_no"], "left")
-    else:
-        report = _attach_group_orders(base, ordered, listed, [f"ordered_{_suffix(w)}" for w in warehouses])
+    report = for_each_group(base, groups).join(ordered, ["group_name", "part_no"], "left")
     return report.select("group_name", F.col("part_no").try_cast("long").alias("part_no"), "description",
                          "supplier_name", "avail_05", "avail_adc", "in_transit_05", "in_transit_adc",
                          "repl_code", "ordered_05", "ordered_adc")
 
 
-def _attach_group_orders(base: DataFrame, ordered: DataFrame, listed: list, cols: Sequence[str]) -> DataFrame:
-    """Repeat each part row per listed group with that group's ordered columns.
-
-    Each part's ordered columns are gathered into one map keyed by group
-    (at most one entry per listed name) and joined to the part row on
-    ``part_no``, one row per part on each side. The rows are repeated per
-    group after that join, so the report, rows times groups, never passes
-    through a shuffle.
-    """
-    per_part = (ordered.where(F.col("group_name").isNotNull())
-                .groupBy("part_no")
-                .agg(F.map_from_entries(F.collect_list(F.struct("group_name", F.struct(*cols))))
-                     .alias("_orders")))
-    exploded = explode_names(base.join(per_part, "part_no", "left"), listed)
-    mine = F.try_element_at(F.col("_orders"), F.col("group_name"))
-    return exploded.select(*[c for c in exploded.columns if c != "_orders"],
-                           *[mine[c].alias(c) for c in cols])
-
-
-
-
-def group_names(groups: DataFrame, max_inline: int = MAX_INLINE_GROUPS) -> list | None:
-    """The distinct group names, or None when there are more than ``max_inline``.
-
-    At most ``max_inline + 1`` names ever reach the driver.
-    """
-    names = groups.select(F.col("group_name").cast("string").alias("group_name")).distinct()
-    listed = [r.group_name for r in names.limit(max_inline + 1).collect()]
-    return listed if len(listed) <= max_inline else None
-
-
-def explode_names(rows: DataFrame, listed: list) -> DataFrame:
-    """Repeat every row once per name in ``listed`` (column ``group_name``), within its stage."""
-    name_list = F.array(*[F.lit(n).cast("string") for n in listed]).cast("array<string>")
-    return rows.withColumn("group_name", F.explode(name_list))
-
-
-def for_each_group(rows: DataFrame, groups: DataFrame, max_inline: int = MAX_INLINE_GROUPS) -> DataFrame:
+def for_each_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Repeat every row once per distinct customer group name (column ``group_name``).
 
-    The report's size is rows times groups by definition. Group names are
-    read with a bounded fetch of at most ``max_inline + 1`` names; when they
-    fit, every row is exploded over the literal name list inside its own
-    scan stage, with no join and no shuffle of the rows. More names than that
-    are spread over hash buckets: each row is repeated once per bucket and
-    meets the names of that bucket in an equi-join, so no task holds more
-    than one bucket's names.
+    The result's size is rows times groups by definition. Names are dealt to
+    ``GROUP_BUCKETS`` buckets, every row is repeated once per bucket and meets
+    the names of that bucket in an equi-join, whatever the number of names.
     """
-    listed = group_names(groups, max_inline)
-    if listed is not None:
-        return explode_names(rows, listed)
-    names = groups.select(F.col("group_name").cast("string").alias("group_name")).distinct()
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed_names = names.withColumn("_bucket", F.pmod(F.xxhash64("group_name"), F.lit(buckets)))
-    keyed_rows = rows.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return keyed_rows.join(keyed_names, "_bucket").drop("_bucket")
+    names = (groups.select(F.col("group_name").cast("string").alias("group_name")).distinct()
+             .withColumn("_bucket", F.pmod(F.xxhash64("group_name"), F.lit(GROUP_BUCKETS))))
+    buckets = F.sequence(F.lit(0).cast("long"), F.lit(GROUP_BUCKETS - 1).cast("long"))
+    return rows.withColumn("_bucket", F.explode(buckets)).join(names, "_bucket").drop("_bucket")
 
 
 def label_not_set_up(report: DataFrame, cols: Sequence[str] = ("avail_05", "avail_adc"),

@@ -103,16 +103,18 @@ def weekly_demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 4,
                            alpha: float = 0.3, history_weeks: int = 52) -> DataFrame:
     """Forecast weekly ordered quantity per part with simple exponential smoothing.
 
-    Weekly demand over the ``history_weeks`` weeks up to the week of ``as_of``
-    (weeks without lines count as 0) is smoothed with factor ``alpha``
+    Weekly demand over the last ``history_weeks`` complete weeks before ``as_of``
+    (the week of ``as_of`` itself counts only when it ends that day; weeks without lines count as 0) is smoothed with factor ``alpha``
     starting from 0: level = sum over weeks of alpha * (1 - alpha) ** age *
     qty, where age is the number of weeks before the last history week.
     Because empty weeks add nothing to that sum, it is a single aggregation
     per part with no zero-filling. The level is the forecast of each of the
-    next ``horizon`` weeks. Also reported: the plain mean over the history
+    ``horizon`` weeks after that of ``as_of``. Also reported: the plain mean over the history
     and the number of weeks with demand.
     """
-    end_monday = as_of - dt.timedelta(days=as_of.weekday())
+    this_monday = as_of - dt.timedelta(days=as_of.weekday())
+    next_day = as_of + dt.timedelta(days=1)
+    end_monday = next_day - dt.timedelta(days=next_day.weekday(), weeks=1)
     start_monday = end_monday - dt.timedelta(weeks=history_weeks - 1)
     monday = F.trunc(utc_date("entered_at"), "week")
     weekly = (distinct_order_lines(lines.select("order_no", "line_no", "part_no", "qty", "entered_at"))
@@ -126,7 +128,7 @@ def weekly_demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 4,
                   F.count(F.lit(1)).alias("weeks_with_demand")))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead")
     return (level.select("*", ahead)
-            .withColumn("week_start", F.date_add(F.lit(end_monday), F.col("weeks_ahead") * 7))
+            .withColumn("week_start", F.date_add(F.lit(this_monday), F.col("weeks_ahead") * 7))
             .select("part_no", week_code("week_start", iso_year=True).alias("week"), "week_start",
                     "weeks_ahead", F.round("level", 3).alias("forecast_qty"),
                     F.round("mean_weekly_qty", 3).alias("mean_weekly_qty"), "weeks_with_demand"))

@@ -76,11 +76,10 @@ def nightly_planning_run(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     write_report(pu.promise_updates_skipped(t.promise_updates, t.po_lines, as_of), f"{out}/promise_skipped", as_of)
     record("promise_skipped", partition_path(f"{out}/promise_skipped", as_of))
     snapshot = pu.apply_updates(t.po_lines, pu.winning_updates(plan), pu.run_timestamp(as_of))
-    snapshot_path = write_snapshot(snapshot, f"{out}/po_snapshot", version=as_of.strftime("%Y%m%d"))
+    snapshot_path = write_snapshot(snapshot, f"{out}/po_snapshot")
     record("po_snapshot", snapshot_path)
 
-    clean_path = write_snapshot(distinct_order_lines(t.order_lines), f"{out}/order_lines_clean",
-                                version=as_of.strftime("%Y%m%d"))
+    clean_path = write_snapshot(distinct_order_lines(t.order_lines), f"{out}/order_lines_clean")
     record("order_lines_clean", clean_path)
 
     write_report(ids.document_part_numbers(t.part_docs), f"{out}/document_parts", as_of)

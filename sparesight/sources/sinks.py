@@ -66,9 +66,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
-def latest_snapshot_path(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete version of a snapshot table, if any."""
-    versions = committed_versions(spark, root)
+def latest_snapshot_path(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """Folder of the newest complete version of a snapshot table, if any; ``before`` leaves out that version and later ones."""
+    versions = [v for v in committed_versions(spark, root) if before is None or v < f"version={before}"]
     return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
 
 

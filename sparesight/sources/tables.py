@@ -8,8 +8,8 @@ from sparesight.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under an extract folder."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    """Location of table ``name`` under an extract folder: one file, a folder of files, or several landed files."""
+    return f"{root.rstrip('/')}/{name}*.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,12 +38,10 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
                  ) -> DataFrame:
     """Read one ERP table as a stream of files landing in ``root``.
 
-    Files named like the table (``<name>.parquet`` or ``<name>*.parquet``) are
-    picked up once each, in modification order; the stream's checkpoint
+    The files are those that ``read_table`` reads. They are picked up once each, in modification order; the stream's checkpoint
     records which files were read, so a restart neither repeats nor skips one.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(table_path(root, name))

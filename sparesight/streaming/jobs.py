@@ -6,9 +6,9 @@ run the stream over everything available, under a folder of the shared
 work area keyed by the input, and return the output table; running them
 again resumes from the checkpoint and processes only new files.
 
-Late clipboard captures: captures arrive up to six hours late, so the event
-time watermark trails by ``LATENESS`` (six hours and a margin of one);
-captures later than that are dropped by the state operators.
+Clipboard captures count however late they arrive. No watermark drops them,
+so the keys of captures already seen stay in the state store; RocksDB keeps
+them on disk. ``max_files_per_trigger`` bounds how much one micro-batch reads.
 """
 
 from __future__ import annotations
@@ -30,24 +30,23 @@ from sparesight.sources.sinks import latest_snapshot_path, write_snapshot
 from sparesight.sources.tables import Tables, stream_table
 from sparesight.streaming.sinks import UpsertLog, run_to_end, start_append, start_batches, start_upsert
 
-LATENESS = "7 hours"
-
 IDENTIFIER_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampType()),
     T.StructField("desk", T.StringType()), T.StructField("kind", T.StringType()),
     T.StructField("value", T.StringType())])
 
 
-def unique_events(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop repeated deliveries of a capture; state is kept only within the watermark."""
-    return events.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
+def unique_events(events: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a capture, whenever they arrive."""
+    return events.dropDuplicates(["event_id"])
 
 
 # Identifiers recognised in the clipboard stream.
 
-def start_identifier_stream(spark: SparkSession, root: str, out: str, checkpoint: str, **trigger):
+def start_identifier_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None, **trigger):
     """Append each recognised PO or part number once to ``out``."""
-    rows = ids.recognised_identifiers(unique_events(stream_table(spark, root, "clip_events")))
+    rows = ids.recognised_identifiers(unique_events(stream_table(spark, root, "clip_events", max_files_per_trigger)))
     return start_append(rows, out, checkpoint, **trigger)
 
 
@@ -64,9 +63,9 @@ def identifier_rows_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_hourly_counts(spark: SparkSession, identifiers_path: str, log: UpsertLog, checkpoint: str,
-                        lateness: str = LATENESS, **trigger):
-    """Count recognised events per hour of capture and kind, kept open for late captures."""
-    counts = (identifier_rows_stream(spark, identifiers_path).withWatermark("ts", lateness)
+                        **trigger):
+    """Count recognised events per hour of capture and kind, however late it arrives."""
+    counts = (identifier_rows_stream(spark, identifiers_path)
               .groupBy(F.window("ts", "1 hour"), "kind").agg(F.count(F.lit(1)).alias("events"))
               .select(F.col("window.start").alias("window_start"), "kind", "events"))
     return start_upsert(counts, log, checkpoint, **trigger)
@@ -103,11 +102,12 @@ def desk_identifier_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 # Worklist decisions as planners copy lines from the replenishment screen.
 
-def start_worklist_decisions(spark: SparkSession, root: str, out: str, checkpoint: str, **trigger):
+def start_worklist_decisions(spark: SparkSession, root: str, out: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None, **trigger):
     """Decide each copied suggestion line against the static suggestion run."""
     suggestions = Tables(spark, root).replen_suggestions
     first = rp.first_decision_per_part(rp.decisions(suggestions))
-    events = unique_events(stream_table(spark, root, "clip_events").where(F.col("screen") == "replenishment"))
+    events = unique_events(stream_table(spark, root, "clip_events", max_files_per_trigger).where(F.col("screen") == "replenishment"))
     worklist = events.select("event_id", F.trim("supplier").alias("supplier"),
                              rp.worklist_lines_pn().alias("pn"))
     decided = (worklist.join(first, ["supplier", "pn"], "left")
@@ -126,9 +126,10 @@ def worklist_decision_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # Documents as they are received.
 
-def start_document_scan(spark: SparkSession, root: str, out: str, checkpoint: str, **trigger):
+def start_document_scan(spark: SparkSession, root: str, out: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, **trigger):
     """Append the part-number matches of each received document once."""
-    return start_append(ids.document_part_numbers(stream_table(spark, root, "part_docs")), out, checkpoint,
+    return start_append(ids.document_part_numbers(stream_table(spark, root, "part_docs", max_files_per_trigger)), out, checkpoint,
                         **trigger)
 
 
@@ -141,15 +142,17 @@ def document_part_numbers_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # Open order totals kept current while order lines arrive.
 
-def start_open_order_totals(spark: SparkSession, root: str, log: UpsertLog, checkpoint: str, **trigger):
+def start_open_order_totals(spark: SparkSession, root: str, log: UpsertLog, checkpoint: str,
+                            max_files_per_trigger: int | None = None, **trigger):
     """Totals per group, part and warehouse; repeated deliveries of a line count once.
 
     The line key is kept in the state store for as long as lines can repeat,
     which has no time bound here; a RocksDB state store keeps it on disk.
     """
     members = group_members(Tables(spark, root).customer_groups)
-    lines = (open_order_lines(stream_table(spark, root, "order_lines"), REPORT_WAREHOUSES, OPEN_STATUSES)
+    lines = (open_order_lines(stream_table(spark, root, "order_lines", max_files_per_trigger), REPORT_WAREHOUSES, OPEN_STATUSES)
              .select("order_no", "line_no", "part_no", "wh", trim_blanks("customer_id").alias("cust"), "qty")
+             .join(members.select("cust").distinct(), "cust", "left_semi")
              .dropDuplicates(["order_no", "line_no"]))
     totals = (lines.join(members, "cust")
               .groupBy("group_name", "part_no", F.col("wh").alias("warehouse"))
@@ -169,12 +172,12 @@ def open_order_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 # Order request files turned into key-in lines.
 
 def start_order_requests(spark: SparkSession, root: str, out: str, checkpoint: str,
-                         as_of: dt.date = DEFAULT_AS_OF, **trigger):
+                         as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None, **trigger):
     """Key-in lines per arriving file, written per batch so a replay overwrites its own output."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         (pu.order_entry_lines(batch, as_of).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
-    return start_batches(stream_table(spark, root, "order_requests"), handle, checkpoint, **trigger)
+    return start_batches(stream_table(spark, root, "order_requests", max_files_per_trigger), handle, checkpoint, **trigger)
 
 
 def order_request_stream(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -216,18 +219,19 @@ def merge_plan(snapshot: DataFrame, plan: DataFrame, changed_at: dt.datetime) ->
 
 
 def start_promise_updates(spark: SparkSession, root: str, snapshots: str, checkpoint: str,
-                          as_of: dt.date = DEFAULT_AS_OF, **trigger):
+                          as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None, **trigger):
     """Plan each arriving promise file and merge it into a new version of the PO snapshot."""
     po_lines = Tables(spark, root).po_lines
     changed_at = pu.run_timestamp(as_of)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        current = latest_snapshot_path(session, snapshots)
+        version = f"{epoch_id:012d}"  # a replayed batch starts from the version before its own
+        current = latest_snapshot_path(session, snapshots, before=version)
         snapshot = session.read.parquet(current) if current else initial_snapshot(po_lines)
         plan = pu.promise_update_plan(batch, po_lines, as_of)
-        write_snapshot(merge_plan(snapshot, plan, changed_at), snapshots, version=f"{epoch_id:012d}")
-    return start_batches(stream_table(spark, root, "promise_updates"), handle, checkpoint, **trigger)
+        write_snapshot(merge_plan(snapshot, plan, changed_at), snapshots, version=version)
+    return start_batches(stream_table(spark, root, "promise_updates", max_files_per_trigger), handle, checkpoint, **trigger)
 
 
 def promise_update_stream(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

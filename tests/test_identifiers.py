@@ -94,3 +94,9 @@ def test_snippet_priority_is_by_pattern(spark):
     rec = {r.event_id: r.value for r in ids.recognised_identifiers(
         df.selectExpr("event_id", "timestamp'2024-01-01' AS ts", "'d1' AS desk", "text")).collect()}
     assert rec == {0: "1234567890", 1: "100000013     "}
+
+
+def test_part_number_with_a_final_line_break_is_no_number(spark):
+    from sparesight.functions.identifiers import normalize_part_number
+    df = spark.createDataFrame([("123 45 67-89",), ("123 45 67-89\n",)], "t STRING")
+    assert [r[0] for r in df.select(normalize_part_number("t")).collect()] == [123456789, None]

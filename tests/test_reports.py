@@ -46,26 +46,24 @@ def test_group_report_is_a_slice_of_the_full_report(spark):
     assert availability.group_availability_report(spark, root, group="No Such Group").count() == 0
 
 
-def test_group_fan_out_is_the_same_inline_and_bucketed(spark):
+def test_every_row_meets_every_group_once(spark):
     from sparesight.operators.availability import for_each_group
     rows = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "part INT, note STRING")
     # A repeated name and a null name, as loose group tables can hold.
     groups = spark.createDataFrame([("North",), ("South",), ("South",), (None,), ("East West",)],
                                    "group_name STRING")
-    inline = for_each_group(rows, groups)
-    bucketed = for_each_group(rows, groups, max_inline=1)
-    assert inline.columns == bucketed.columns == ["part", "note", "group_name"]
+    repeated = for_each_group(rows, groups)
+    assert repeated.columns == ["part", "note", "group_name"]
     expected = [(p, n, g) for p, n in [(1, "a"), (2, None), (3, "c")]
                 for g in ["North", "South", None, "East West"]]
     key = lambda r: (r[0], r[1] or "", r[2] or "")
-    assert sorted(map(tuple, inline.collect()), key=key) == sorted(expected, key=key)
-    assert sorted(map(tuple, bucketed.collect()), key=key) == sorted(expected, key=key)
+    assert sorted(map(tuple, repeated.collect()), key=key) == sorted(expected, key=key)
     empty = spark.createDataFrame([], "group_name STRING")
     assert for_each_group(rows, empty).count() == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_report_is_the_same_with_listed_and_bucketed_groups(spark, scale):
+def test_group_without_customers_gets_every_part_and_no_orders(spark, scale):
     from sparesight.operators import availability as av
     from sparesight.sources.tables import Tables
     t = Tables(spark, data_dir(scale))
@@ -73,9 +71,7 @@ def test_report_is_the_same_with_listed_and_bucketed_groups(spark, scale):
     # The data's groups plus a group nobody belongs to.
     groups = t.customer_groups.unionByName(
         spark.createDataFrame([("Nobody Here", "999999999")], "group_name STRING, customer_id STRING"))
-    listed = av.availability_report(*tables, groups)
-    bucketed = av.availability_report(*tables, groups, max_inline=1)
-    assert listed.columns == bucketed.columns
-    assert sorted(map(tuple, listed.collect()), key=str) == sorted(map(tuple, bucketed.collect()), key=str)
-    assert listed.where(F.col("group_name") == "Nobody Here").where(
-        F.col("ordered_05").isNotNull() | F.col("ordered_adc").isNotNull()).count() == 0
+    report = av.availability_report(*tables, groups)
+    nobody = report.where(F.col("group_name") == "Nobody Here")
+    assert nobody.count() == report.where(F.col("group_name") == "Southern Africa").count() > 0
+    assert nobody.where(F.col("ordered_05").isNotNull() | F.col("ordered_adc").isNotNull()).count() == 0

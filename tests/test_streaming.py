@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparesight.operators import identifiers as ids
 from sparesight.operators import purchasing as pu
 from sparesight.schemas import CLIP_EVENTS, PROMISE_UPDATES
+from sparesight.sources.tables import Tables
 from sparesight.streaming import jobs
 from sparesight.streaming.sinks import UpsertLog, run_to_end
 from tests.compare import data_dir, duck
@@ -113,3 +114,16 @@ def test_recognised_identifiers_batch_equals_stream_rule(spark):
     events = clip_rows(spark)
     batch = ids.recognised_identifiers(events.dropDuplicates(["event_id"]))
     assert batch.count() == 4
+
+
+def test_captures_count_however_late_their_file_lands(spark, scratch):
+    """Captures in three files, oldest last, give what one scan of all files gives."""
+    rows = Tables(spark, data_dir("odd")).clip_events.orderBy(F.desc("ts")).toArrow()
+    third = -(-rows.num_rows // 3)
+    for part in range(3):
+        land(spark, spark.createDataFrame(rows.slice(part * third, third).to_pandas(), CLIP_EVENTS), scratch,
+             "clip_events", part)
+        got = jobs.identifier_stream(spark, scratch)
+    expected = ids.recognised_identifiers(Tables(spark, scratch).clip_events.dropDuplicates(["event_id"]))
+    assert {r.event_id for r in got.collect()} == {r.event_id for r in expected.collect()}
+    assert got.count() == expected.count() > 0
