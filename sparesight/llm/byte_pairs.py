@@ -12,6 +12,7 @@ failed, so the work stays linear.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -63,65 +64,71 @@ class Pieces(dict):
         return ids
 
 
-class BytePairCodec:
-    """Encodes texts to token ids, packed as little-endian unsigned 32-bit integers, and back."""
+class BytePairEncoder:
+    """Encodes texts to token ids, packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, kept_pieces: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, kept_pieces: int = 400_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
+        self.single = {token[0]: (rank, 1) for token, rank in ranks.items() if len(token) == 1}
         for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+            if len(token) > 1:
+                self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.pieces = Pieces(self.encode_piece, kept_pieces)
 
     def _compatible(self, left: int, right: int) -> bool:
-        fits = self.fits.get((left, right))
-        if fits is None:
-            if len(self.fits) >= 1_000_000:
-                self.fits.clear()
-            fits = self.fits[left, right] = stay_apart(self.tokens[left], self.tokens[right], self.ranks)
+        if len(self.fits) >= 400_000:
+            self.fits.clear()
+        fits = self.fits[left << 32 | right] = stay_apart(self.tokens[left], self.tokens[right], self.ranks)
         return fits
 
     def encode_piece(self, piece: bytes) -> bytes:
         """Packed token ids of one piece of the split."""
         if piece in self.ranks:
             return self.packed[self.ranks[piece]]
-        starting: list[list[tuple[int, int]]] = [[] for _ in range(len(piece) + 1)]
-        for last, (token, size) in self.automaton.iter(piece.decode("latin-1")):
-            starting[last - size + 1].append((token, size))  # shorter tokens end, and so come, first
-        chosen: list[tuple[int, int]] = []
-        at = 0
-        while at < len(piece):
-            options = starting[at]
-            while options:
-                token, size = options[-1]
-                # a place without options left has failed before
-                if (at + size == len(piece) or starting[at + size]) and \
-                        (not chosen or self._compatible(chosen[-1][0], token)):
-                    chosen.append((token, size))
-                    at += size
-                    break
-                options.pop()
+        options = [[self.single[byte]] for byte in piece]
+        for last, match in self.automaton.iter(piece.decode("latin-1")):
+            options[last - match[1] + 1].append(match)  # shorter tokens end, and so come, first
+        options.append([(0, 0)])
+        chosen: list[int] = []
+        known, before, at, end = self.fits.get, -1, 0, len(piece)
+        while at < end:
+            here = options[at]
+            while here:
+                token, size = here[-1]
+                if options[at + size]:  # a place without options left has failed before
+                    fits = before < 0 or known(before << 32 | token)
+                    if fits or fits is None and self._compatible(before, token):
+                        chosen.append(token)
+                        before = token
+                        at += size
+                        break
+                here.pop()
             else:
-                at -= chosen.pop()[1]
-                starting[at].pop()
-        return b"".join([self.packed[token] for token, _ in chosen])
+                at -= len(self.tokens[chosen.pop()])
+                options[at].pop()
+                before = chosen[-1] if chosen else -1
+        return b"".join([self.packed[token] for token in chosen])
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text or "")))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> BytePairEncoder:
+    with open(path, "rb") as lines:
+        return BytePairEncoder(read_ranks(lines.readlines()))
 
 
-@lru_cache(maxsize=2)
-def _codec(path: str) -> BytePairCodec:
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> dict[int, bytes]:
     with open(path, "rb") as lines:
-        return BytePairCodec(read_ranks(lines.readlines()))
+        return {rank: token for token, rank in read_ranks(lines.readlines()).items()}
 
 
 def encoded(text: Column, rank_file: str) -> Column:
@@ -131,14 +138,21 @@ def encoded(text: Column, rank_file: str) -> Column:
     like an empty one: no ids. Special tokens are ordinary text.
     """
     @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        return texts.map(_codec(rank_file).encode)
-    return ids(text)
+    def ids(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = _encoder(rank_file).encode
+        for texts in frames:
+            for start in range(0, len(texts), 500):
+                yield texts.iloc[start:start + 500].map(encode)
+    return ids.asNondeterministic()(text)  # else the planner encodes again for every use of the result
 
 
 def decoded(ids: Column, rank_file: str) -> Column:
     """The bytes that packed token ids stand for."""
     @F.pandas_udf("binary")
-    def back(packed: pd.Series) -> pd.Series:
-        return packed.map(_codec(rank_file).decode)
+    def back(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        token = _tokens(rank_file).__getitem__
+        for packed in frames:
+            for start in range(0, len(packed), 500):
+                yield pd.Series([b"".join(map(token, np.frombuffer(p, "<u4").tolist()))
+                                 for p in packed.iloc[start:start + 500]])
     return back(ids)
