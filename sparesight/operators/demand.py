@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparesight.functions.fields import trim_blanks, utc_date, utc_days, week_code
@@ -138,6 +138,39 @@ def weekly_demand_forecast(lines: DataFrame, as_of: dt.date, horizon: int = 4,
 AGE_BUCKETS = (("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None))
 
 
+def forecast_backtest(lines: DataFrame, as_of: dt.date, test_weeks: int = 10, mean_weeks: int = 13,
+                      alpha: float = 0.3, history_weeks: int = 52) -> DataFrame:
+    """Error of the smoothed forecast and of a plain mean over the last complete weeks.
+
+    Each test week is predicted from the weeks before it only: by exponential
+    smoothing as in :func:`weekly_demand_forecast`, and by the mean of
+    ``mean_weeks`` weeks. Output per part with an order line since the first of
+    those weeks: demand over the test weeks, and the mean absolute error of both.
+    All test weeks are sums of one aggregation per part.
+    """
+    next_day = as_of + dt.timedelta(days=1)
+    end = next_day - dt.timedelta(days=next_day.weekday())
+    tests = [end - dt.timedelta(weeks=k) for k in range(test_weeks, 0, -1)]
+    weekly = (distinct_order_lines(lines.select("order_no", "line_no", "part_no", "qty", "entered_at"))
+              .where(utc_days("entered_at", tests[0] - dt.timedelta(weeks=history_weeks), end - dt.timedelta(days=1)))
+              .groupBy("part_no", F.trunc(utc_date("entered_at"), "week").alias("monday"))
+              .agg(F.sum(F.coalesce("qty", F.lit(0))).alias("qty")))
+    sums = []
+    for i, week in enumerate(tests):
+        ago = F.datediff(F.lit(week), F.col("monday")) / 7
+        sums += [F.sum(F.when(ago == 0, F.col("qty")).otherwise(0)).alias(f"actual_{i}"),
+                 (F.sum(F.when(ago.between(1, mean_weeks), F.col("qty")).otherwise(0)) / mean_weeks).alias(f"mean_{i}"),
+                 F.sum(F.when(ago.between(1, history_weeks), F.col("qty") * alpha * F.pow(F.lit(1 - alpha), ago - 1))
+                       .otherwise(0.0)).alias(f"forecast_{i}")]
+    recent = F.max("monday") >= F.lit(tests[0] - dt.timedelta(weeks=mean_weeks))
+    parts = weekly.groupBy("part_no").agg(*sums, recent.alias("recent")).where("recent")
+
+    def error(of: str) -> Column:
+        return sum(F.abs(F.col(f"{of}_{i}") - F.col(f"actual_{i}")) for i in range(test_weeks)) / test_weeks
+    return parts.select("part_no", sum(F.col(f"actual_{i}") for i in range(test_weeks)).cast("long").alias("actual"),
+                        error("mean").alias("mean_error"), error("forecast").alias("forecast_error"))
+
+
 def open_order_aging(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Open order lines per part, trimmed warehouse and age bucket on ``as_of``.
 

@@ -61,3 +61,15 @@ def top_mentioned_parts(matches: DataFrame, k: int = 100) -> DataFrame:
     top = per_part.orderBy(F.col("documents").desc(), F.col("part_no")).limit(k)
     order = Window.orderBy(F.col("documents").desc(), F.col("part_no"))
     return top.select("part_no", F.row_number().over(order).cast("int").alias("rank"), "documents", "mentions")
+
+
+def document_outbox(documents: DataFrame, matches: DataFrame, location: str) -> DataFrame:
+    """One message record per document with its match counts; ``location`` holds the written match list."""
+    counts = matches.groupBy("doc_id").agg(F.count(F.lit(1)).alias("matches"),
+                                           F.count_distinct("part_no").alias("parts"))
+    found, parts = (F.coalesce(c, F.lit(0)) for c in ("matches", "parts"))
+    return (documents.select("doc_id", "file_name").join(counts, "doc_id", "left")
+            .select("doc_id", found.alias("matches"), parts.alias("parts"), F.lit(location).alias("attachment"),
+                    F.concat(F.lit("Part numbers in "), "file_name").alias("subject"),
+                    F.format_string("%s mentions %d part numbers, %d of them different. The attached list has them "
+                                    "in order of appearance.", "file_name", found, parts).alias("body")))

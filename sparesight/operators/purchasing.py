@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparesight.functions.fields import (audit_comment, clamp_weekday, fill_zero,
-                                         truncate_to_long, week_code_of, zero_fill)
+from sparesight.functions.fields import (audit_comment, clamp_weekday, fill_zero, trim_code,
+                                         truncate_to_long, week_code, week_code_of, zero_fill)
 from sparesight.session import materialize
 from sparesight.operators.batches import copies_of, first_stop, number_rows, number_runs, previous_values
 
@@ -118,7 +118,12 @@ PLAN_COLUMNS = ("batch_id", "seq", "po", "po_line", "new_week", "new_day", "comm
 def promise_update_plan(updates: DataFrame, po_lines: DataFrame, as_of: dt.date,
                         default_comment: str = DEFAULT_COMMENT) -> DataFrame:
     """The PO line updates to apply: capped day, audit comment and PO run number."""
-    applied = classify_promise_updates(updates, po_lines, as_of).where(F.col("stage") == "applied")
+    return planned_updates(classify_promise_updates(updates, po_lines, as_of), as_of, default_comment)
+
+
+def planned_updates(classified: DataFrame, as_of: dt.date, default_comment: str = DEFAULT_COMMENT) -> DataFrame:
+    """The plan of already classified promise updates."""
+    applied = classified.where(F.col("stage") == "applied")
     stamp = as_of.strftime("%Y%m%d")
     applied = applied.select("batch_id", "seq", "po", "po_line", "new_week",
                              clamp_weekday("new_day").alias("new_day"),
@@ -128,7 +133,12 @@ def promise_update_plan(updates: DataFrame, po_lines: DataFrame, as_of: dt.date,
 
 def promise_updates_skipped(updates: DataFrame, po_lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Due updates not applied because their PO line is closed or unknown."""
-    return (classify_promise_updates(updates, po_lines, as_of).where(F.col("stage") == "skipped")
+    return skipped_updates(classify_promise_updates(updates, po_lines, as_of))
+
+
+def skipped_updates(classified: DataFrame) -> DataFrame:
+    """The skipped rows of already classified promise updates."""
+    return (classified.where(F.col("stage") == "skipped")
             .select("batch_id", "seq", "po", "po_line", F.col("skip_reason").alias("reason")))
 
 
@@ -190,3 +200,32 @@ def open_po_lines_values(po_lines: DataFrame) -> DataFrame:
     return po_lines.groupBy("po", "po_line").agg(F.first("prom_week").alias("prom_week"),
                                                  F.first("prom_day").alias("prom_day"))
 
+
+
+def monday_of(week: Column) -> Column:
+    """Monday of a week code YYWW (ISO week WW of 20YY); NULL for a code that names no week."""
+    first = F.trunc(F.make_date(2000 + F.floor(week / 100).cast("int"), F.lit(1), F.lit(4)), "week")
+    monday = F.date_add(first, (week % 100 - 1) * 7)
+    return F.when(week.between(1, 9999), F.when(week_code(monday, iso_year=True) == week, monday))
+
+
+def supplier_slippage(log: DataFrame, po_lines: DataFrame) -> DataFrame:
+    """Per supplier with a changed PO line, how far its promised weeks moved.
+
+    A line's shift is the number of calendar weeks from its stored promised
+    week to the week of its last update. ``repeatedly_postponed`` counts lines
+    that two or more updates moved to a later week.
+    """
+    later = F.count_if(F.col("new_week") > F.col("old_week"))
+    changes = log.groupBy("po", "po_line").agg(F.count(F.lit(1)).alias("updates"), later.alias("postponements"),
+                                               F.max(F.struct("batch_id", "seq", "new_week")).alias("last"))
+    shift = (F.datediff(monday_of(F.col("last.new_week")), monday_of(F.col("prom_week"))) / 7).cast("int")
+    lines = (po_lines.select("po", "po_line", trim_code("supplier_id").alias("supplier_id"), "is_open", "prom_week")
+             .join(changes, ["po", "po_line"], "left").withColumn("shift", shift))
+    return (lines.groupBy("supplier_id")
+            .agg(F.count_if("is_open").alias("open_lines"), F.count("updates").alias("changed_lines"),
+                 F.sum("updates").alias("updates"), F.count_if(F.col("shift") > 0).alias("postponed"),
+                 F.count_if(F.col("shift") < 0).alias("advanced"),
+                 F.count_if(F.col("postponements") >= 2).alias("repeatedly_postponed"),
+                 F.avg("shift").alias("avg_shift"), F.max("shift").alias("max_shift"))
+            .where(F.col("changed_lines") > 0))

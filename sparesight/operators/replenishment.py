@@ -27,13 +27,14 @@ no window has to hold a hot part's lines in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparesight.functions.fields import trim_code
+from sparesight.functions.fields import trim_code, utc_date, week_code
 from sparesight.functions.identifiers import normalize_part_number
 
 # Route policy: supplier, destination, valid air suppliers, air limit in kg with
@@ -93,12 +94,12 @@ def _draw_at_least(threshold: Decimal):
     return F.when(den > 0, lhs >= rhs).when(den < 0, lhs <= rhs)
 
 
-def duplicate_counts(lines: DataFrame) -> DataFrame:
-    """Lines per trimmed supplier and part."""
-    return lines.groupBy("supplier", "pn").agg(F.count(F.lit(1)).alias("lines_of_part"))
+def duplicate_counts(lines: DataFrame, run: Sequence[str] = ()) -> DataFrame:
+    """Lines per trimmed supplier and part, within each run."""
+    return lines.groupBy(*run, "supplier", "pn").agg(F.count(F.lit(1)).alias("lines_of_part"))
 
 
-def decide(suggestions: DataFrame) -> DataFrame:
+def decide(suggestions: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Every suggestion line with its metrics, route and decision.
 
     Adds ``destination``, ``available``, ``draw``, ``line_weight``, ``air_limit``,
@@ -106,11 +107,12 @@ def decide(suggestions: DataFrame) -> DataFrame:
     0 no data, 1 replaced, 2 low stock, 3 duplicate, 4 needs air supplier,
     5 air with back orders, 6 surface over the limit with back orders,
     7 air without back orders or surface without a limit, 8 surface otherwise,
-    10 undecided in South Africa).
+    10 undecided in South Africa). ``run`` names the columns that tell suggestion runs
+    apart, where there are several: a part repeats only within its run.
     """
     spark = suggestions.sparkSession
     lines = line_metrics(clean_suggestions(suggestions))
-    lines = (lines.join(duplicate_counts(lines), ["supplier", "pn"], "left")
+    lines = (lines.join(duplicate_counts(lines, run), [*run, "supplier", "pn"], "left")
              .join(F.broadcast(routes(spark)), "supplier", "left"))
     has_bo = F.col("backorders") > 0
     limit = F.when(has_bo, F.col("limit_backorders")).otherwise(F.col("limit_otherwise"))
@@ -326,3 +328,67 @@ def air_share(decided: DataFrame) -> DataFrame:
                       F.col("air").cast("double").alias("air_weight"),
                       F.col("surface").cast("double").alias("surface_weight"),
                       F.when(total != 0, (F.col("air") / total).cast("double")).alias("air_share"))
+
+
+def air_share_by_week(decided: DataFrame) -> DataFrame:
+    """Per supplier and ISO week of the run: shipped lines and weight by air and by surface.
+
+    A shipped line with a negative weight or quantity counts as a line but adds no weight.
+    """
+    air, surface = F.col("mode") == "air", F.col("mode").isin("boat", "truck")
+    weight = F.when((F.col("unit_weight") >= 0) & (F.col("sug_qty") >= 0), F.col("line_weight"))
+    out = (decided.where(F.col("action") == "ship")
+           .groupBy("supplier", week_code(utc_date("run_at"), iso_year=True).alias("week"))
+           .agg(F.count_if(air).alias("air_lines"), F.count_if(surface).alias("surface_lines"),
+                F.coalesce(F.sum(F.when(air, weight)), F.lit(0)).cast("double").alias("air_weight"),
+                F.coalesce(F.sum(F.when(surface, weight)), F.lit(0)).cast("double").alias("surface_weight")))
+    return out.withColumn("air_share", F.try_divide("air_weight", F.col("air_weight") + F.col("surface_weight")))
+
+
+def hold_waits(decided: DataFrame) -> DataFrame:
+    """Unbroken series of a supplier's weeks in which a part stayed on hold, and how each ended.
+
+    Only weeks in which the supplier has any line count. A part's state in a
+    week is ``ship`` if any of its lines ships, else ``erase`` if any is erased,
+    else ``hold``. ``outcome`` is its state in the supplier's next week, ``gone``
+    if it is not listed there, or ``open`` if there is no later week. Lines are
+    reduced to one row per part and week before any ordering.
+    """
+    state = (F.when(F.bool_or(F.col("action") == "ship"), "ship")
+             .when(F.bool_or(F.col("action") == "erase"), "erase").otherwise("hold"))
+    listed = (decided.groupBy("supplier", "pn", F.trunc(utc_date("run_at"), "week").alias("monday"))
+              .agg(state.alias("state")))
+    supplier = Window.partitionBy("supplier")
+    weeks = (decided.select("supplier", F.trunc(utc_date("run_at"), "week").alias("monday")).distinct()
+             .withColumn("n", F.row_number().over(supplier.orderBy("monday")))
+             .withColumn("last_n", F.count(F.lit(1)).over(supplier)))
+    part = Window.partitionBy("supplier", "pn").orderBy("n")
+    after = F.lead(F.struct("n", "state")).over(part)
+    outcome = (F.when(F.col("n") == F.col("last_n"), "open")
+               .when(F.col("after.n") == F.col("n") + 1, F.col("after.state")).otherwise("gone"))
+    held = (listed.join(weeks, ["supplier", "monday"]).withColumn("after", after)
+            .where(F.col("state") == "hold").withColumn("outcome", outcome)
+            .withColumn("series", F.col("n") - F.row_number().over(part)))
+    return (held.groupBy("supplier", "pn", "series")
+            .agg(F.min("monday").alias("first_week"), F.max("monday").alias("last_week"),
+                 F.count(F.lit(1)).alias("weeks"), F.max_by("outcome", "n").alias("outcome"))
+            .drop("series"))
+
+
+def replaced_parts(decided: DataFrame, chains: DataFrame, stock: DataFrame, warehouses: Sequence[str]) -> DataFrame:
+    """Lines erased because their part was replaced, with the part to order instead.
+
+    ``successor`` is where the part's replacement chain ends (NULL without a link or
+    in a cycle), ``suggested`` whether the supplier's list has it already, and
+    ``successor_avail`` its stock on hand less reservations in ``warehouses``.
+    """
+    listed = decided.select("supplier", F.col("pn").alias("successor"), F.lit(True).alias("suggested")).distinct()
+    available = (stock.where(trim_code("warehouse").isin(list(warehouses)))
+                 .groupBy(trim_code("part_no").alias("part_no"))
+                 .agg(F.sum(F.col("on_hand") - F.col("reserved")).alias("successor_avail")))
+    lines = (decided.where(F.col("reason") == "replaced").select("seq", "supplier", "pn", "sug_qty")
+             .join(chains.select("pn", F.col("final_pn").alias("successor")), "pn", "left")
+             .withColumn("part_no", F.col("successor").cast("string")))
+    return (lines.join(listed, ["supplier", "successor"], "left").join(available, "part_no", "left")
+            .select("seq", "supplier", "pn", "sug_qty", "successor",
+                    F.coalesce("suggested", F.lit(False)).alias("suggested"), "successor_avail"))

@@ -170,6 +170,11 @@ def weekly_demand_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFA
     return demand.weekly_demand_forecast(Tables(spark, root).order_lines, as_of, horizon)
 
 
+def demand_forecast_backtest(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Whether the weekly forecast would have predicted the last ten weeks better than a plain mean."""
+    return demand.forecast_backtest(Tables(spark, root).order_lines, as_of)
+
+
 def open_order_aging(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Open order lines per part, warehouse and age bucket on the run date."""
     return demand.open_order_aging(Tables(spark, root).order_lines, as_of)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparesight.operators import identifiers as ids
+from sparesight.plans.availability import DEFAULT_AS_OF
+from sparesight.sources.sinks import write_report
 from sparesight.sources.tables import Tables
 
 
@@ -32,3 +36,18 @@ def top_mentioned_parts(spark: SparkSession, root: str, k: int = 100) -> DataFra
 def snippet_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """PO number, part number or neither, for every clipboard capture."""
     return ids.snippet_identifiers(Tables(spark, root).clip_events)
+
+
+def scan_documents(spark: SparkSession, documents: DataFrame, output_root: str,
+                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write the dated match list of ``documents`` and one outgoing message record per document.
+
+    ``documents`` is a table or the result of ``sources.files.read_documents``.
+    The list goes to ``document_parts``, the records to ``document_outbox``
+    under ``output_root``; the records are returned. Nothing is sent.
+    """
+    out = output_root.rstrip("/")
+    found = ids.document_part_numbers(documents)
+    location = write_report(found, f"{out}/document_parts", as_of)
+    outbox = ids.document_outbox(documents, spark.read.schema(found.schema).parquet(location), location)
+    return spark.read.schema(outbox.schema).parquet(write_report(outbox, f"{out}/document_outbox", as_of))

@@ -12,7 +12,8 @@ Outputs, under ``output_root`` (default: ``reports`` in the shared folder):
   (a new complete version per run; readers take the newest).
 - ``order_lines_clean``: the customer order lines without repeated extract rows,
   a new complete version per run.
-- ``document_parts``: the dated match list of the document scan.
+- ``document_parts`` and ``document_outbox``: the dated match list of the document
+  scan, and its message records.
 
 The returned DataFrame lists each output with its location and row count.
 """
@@ -20,10 +21,10 @@ The returned DataFrame lists each output with its location and row count.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from sparesight.operators import availability as av
 from sparesight.operators import identifiers as ids
@@ -31,6 +32,7 @@ from sparesight.operators import purchasing as pu
 from sparesight.operators import replenishment as rp
 from sparesight.operators.orders import distinct_order_lines
 from sparesight.plans.availability import DEFAULT_AS_OF, availability_outbox_of, availability_report
+from sparesight.plans.identifiers import scan_documents
 from sparesight.plans.replenishment import replenishment_outbox_of
 from sparesight.session import shared_dir
 from sparesight.sources.sinks import partition_path, write_report, write_snapshot
@@ -45,56 +47,41 @@ def nightly_planning_run(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     t = Tables(spark, root)
     written = []
 
-    def record(name: str, location: str, path: str | None = None) -> None:
-        written.append((name, location, path or location))
+    def record(name: str, location: str, df: DataFrame, csv: bool = False) -> None:
+        reader = spark.read.schema(df.schema)
+        rows = (reader.option("header", True).csv(location) if csv else reader.parquet(location)).count()
+        written.append((name, location, rows))
 
-    # The report and the decisions each feed a written report and an outbox;
-    # they are computed once and kept in the shared folder.
+    def write(name: str, df: DataFrame, by: Sequence[str] = (), csv: bool = False) -> str:
+        location = write_report(df, f"{out}/{name}", as_of, by=by, fmt="csv" if csv else "parquet")
+        record(name, location, df, csv)
+        return location
+
+    # The report, the decisions and the classified updates each feed several
+    # outputs; they are computed once and kept in the shared folder.
     report = availability_report(spark, root).checkpoint()
-    report_dir = write_report(av.label_not_set_up(report), f"{out}/availability", as_of,
-                              by=["group_name"], fmt="csv")
-    record("availability", report_dir)
-    write_report(availability_outbox_of(report, t.customer_groups, as_of, report_dir),
-                 f"{out}/availability_outbox", as_of)
-    record("availability_outbox", partition_path(f"{out}/availability_outbox", as_of))
+    location = write("availability", av.label_not_set_up(report), by=["group_name"], csv=True)
+    write("availability_outbox", availability_outbox_of(report, t.customer_groups, as_of, location))
 
     decided = rp.decide(t.replen_suggestions).checkpoint()
-    decisions = decided.select(*rp.DECISION_COLUMNS, F.coalesce("destination", F.lit("none")).alias("destination"))
-    decisions_dir = write_report(decisions, f"{out}/replenishment", as_of, by=["destination"], fmt="csv")
-    record("replenishment", decisions_dir)
-    write_report(replenishment_outbox_of(spark, decided, as_of, decisions_dir), f"{out}/replenishment_outbox", as_of)
-    record("replenishment_outbox", partition_path(f"{out}/replenishment_outbox", as_of))
-
-    write_report(pu.order_entry_lines(t.order_requests, as_of), f"{out}/order_entry", as_of, by=["batch_id"])
-    record("order_entry", partition_path(f"{out}/order_entry", as_of))
-    write_report(pu.order_request_rejects(t.order_requests, as_of), f"{out}/order_rejects", as_of)
-    record("order_rejects", partition_path(f"{out}/order_rejects", as_of))
-
-    plan = pu.promise_update_plan(t.promise_updates, t.po_lines, as_of).checkpoint()
-    write_report(plan, f"{out}/promise_plan", as_of)
-    record("promise_plan", partition_path(f"{out}/promise_plan", as_of))
-    write_report(pu.promise_updates_skipped(t.promise_updates, t.po_lines, as_of), f"{out}/promise_skipped", as_of)
-    record("promise_skipped", partition_path(f"{out}/promise_skipped", as_of))
-    snapshot = pu.apply_updates(t.po_lines, pu.winning_updates(plan), pu.run_timestamp(as_of))
-    snapshot_path = write_snapshot(snapshot, f"{out}/po_snapshot")
-    record("po_snapshot", snapshot_path)
+    location = write("replenishment", decided.select(
+        *rp.DECISION_COLUMNS, F.coalesce("destination", F.lit("none")).alias("destination")), by=["destination"], csv=True)
+    write("replenishment_outbox", replenishment_outbox_of(spark, decided, as_of, location))
 
-    clean_path = write_snapshot(distinct_order_lines(t.order_lines), f"{out}/order_lines_clean")
-    record("order_lines_clean", clean_path)
+    write("order_entry", pu.order_entry_lines(t.order_requests, as_of), by=["batch_id"])
+    write("order_rejects", pu.order_request_rejects(t.order_requests, as_of))
 
-    write_report(ids.document_part_numbers(t.part_docs), f"{out}/document_parts", as_of)
-    record("document_parts", partition_path(f"{out}/document_parts", as_of))
-
-    counts = []
-    for name, location, path in written:
-        counts.append((name, location, _rows(spark, path, csv=name in ("availability", "replenishment"))))
-    return spark.createDataFrame(counts, "output string, location string, rows long")
+    staged = pu.classify_promise_updates(t.promise_updates, t.po_lines, as_of)
+    plan = pu.planned_updates(staged, as_of).checkpoint()
+    write("promise_plan", plan)
+    write("promise_skipped", pu.skipped_updates(staged))
+    snapshot = pu.apply_updates(t.po_lines, pu.winning_updates(plan), pu.run_timestamp(as_of))
+    record("po_snapshot", write_snapshot(snapshot, f"{out}/po_snapshot"), snapshot)
 
+    lines = distinct_order_lines(t.order_lines)
+    record("order_lines_clean", write_snapshot(lines, f"{out}/order_lines_clean"), lines)
 
-def _rows(spark: SparkSession, path: str, csv: bool) -> int:
-    """Rows written under ``path``; an output with no rows writes no partition folder."""
-    try:
-        df = spark.read.option("header", True).csv(path) if csv else spark.read.parquet(path)
-    except AnalysisException:
-        return 0
-    return df.count()
+    outbox = scan_documents(spark, t.part_docs, out, as_of)
+    record("document_parts", partition_path(f"{out}/document_parts", as_of), ids.document_part_numbers(t.part_docs))
+    record("document_outbox", partition_path(f"{out}/document_outbox", as_of), outbox)
+    return spark.createDataFrame(written, "output string, location string, rows long")

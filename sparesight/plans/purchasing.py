@@ -56,3 +56,8 @@ def promise_change_log(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     t = Tables(spark, root)
     plan = pu.promise_update_plan(t.promise_updates, t.po_lines, as_of)
     return pu.promise_change_log(plan, t.po_lines)
+
+
+def supplier_promise_slippage(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per supplier, how far the uploaded promise-date files moved its PO lines."""
+    return pu.supplier_slippage(promise_change_log(spark, root, as_of), Tables(spark, root).po_lines)

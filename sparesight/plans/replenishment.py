@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from sparesight.operators import replacements
 from sparesight.operators import replenishment as rp
+from sparesight.operators.orders import REPORT_WAREHOUSES
 from sparesight.operators.reporting import column_widths
 from sparesight.plans.availability import DEFAULT_AS_OF, reports_root
-from sparesight.sources.sinks import partition_path
+from sparesight.sources.sinks import partition_path, write_snapshot
 from sparesight.sources.tables import Tables
 
 
@@ -110,3 +111,22 @@ def unit_weight_imputation(spark: SparkSession, root: str) -> DataFrame:
 def supplier_air_share(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier, the shipped weight going by air and by surface."""
     return rp.air_share(rp.decide(Tables(spark, root).replen_suggestions))
+
+
+def supplier_air_share_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier and week of the suggestion runs, what shipped by air and by surface."""
+    return rp.air_share_by_week(rp.decide(Tables(spark, root).suggestion_history, run=["run_id"]))
+
+
+def held_suggestion_waits(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """How long parts stayed on hold; the decisions of all runs are written to ``suggestion_decisions``."""
+    decided = rp.decide(Tables(spark, root).suggestion_history, run=["run_id"])
+    written = write_snapshot(decided.select("run_id", "run_at", *rp.DECISION_COLUMNS),
+                             reports_root(spark, "suggestion_decisions", output_root))
+    return rp.hold_waits(spark.read.parquet(written))
+
+
+def replaced_part_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """The part to order instead, for every line erased because its part was replaced."""
+    return rp.replaced_parts(rp.decide(Tables(spark, root).replen_suggestions), replacement_chain_resolution(spark, root),
+                             Tables(spark, root).stock_levels, REPORT_WAREHOUSES)

@@ -27,6 +27,7 @@ REPLEN_SUGGESTIONS = _schema(("seq", L), ("supplier", S), ("air_supplier", S), (
                              ("pn", L), ("sug_qty", L), ("rolling_demand", L), ("backorders", L),
                              ("avail", L), ("rns", L), ("unit_weight", T.DecimalType(12, 3)),
                              ("stk_per_pc", L), ("repl_code", S), ("new_pn", L))
+SUGGESTION_HISTORY = T.StructType([*_schema(("run_id", L), ("run_at", TS)), *REPLEN_SUGGESTIONS])
 PO_LINES = _schema(("po", L), ("po_line", I), ("supplier_id", S), ("part_no", S),
                    ("order_qty", L), ("is_open", B), ("prom_week", I), ("prom_day", I),
                    ("note", S), ("changed_at", TS))
@@ -46,6 +47,7 @@ TABLES = {
     "part_sourcing": PART_SOURCING,
     "order_lines": ORDER_LINES,
     "replen_suggestions": REPLEN_SUGGESTIONS,
+    "suggestion_history": SUGGESTION_HISTORY,
     "po_lines": PO_LINES,
     "promise_updates": PROMISE_UPDATES,
     "order_requests": ORDER_REQUESTS,
