@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparesight.functions.fields import col
+from sparesight.functions.fields import blank_fill, col
 
 PO_PATTERN = "[0-9]{10}"
 PART_PATTERN = "[0-9]{9}"
@@ -25,7 +25,7 @@ BOUNDED_PART_PATTERN = f"(?<![0-9]){PART_BODY}(?![0-9])"
 # numbers at the text's ends and the second of two numbers one character
 # apart are missed.
 CONSUMING_PART_PATTERN = f"[^0-9]{PART_BODY}[^0-9]"
-PART_PADDING = " " * 5
+PART_BLANKS = 5
 
 
 def digits_only(c) -> Column:
@@ -53,7 +53,7 @@ def classify_identifier(text) -> Column:
 
 def paste_form(kind, value) -> Column:
     """The form an identifier is pasted into the ERP: parts get five trailing blanks."""
-    return F.when(col(kind) == "part", F.concat(col(value), F.lit(PART_PADDING))).otherwise(col(value))
+    return F.when(col(kind) == "part", blank_fill(value, PART_BLANKS)).otherwise(col(value))
 
 
 def part_number_matches(text, mode: str = "boundary") -> Column:

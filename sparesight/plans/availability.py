@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparesight.functions.fields import date_stamp
 from sparesight.operators import availability as av
 from sparesight.operators import catalog, demand
 from sparesight.operators.orders import distinct_order_lines
 from sparesight.operators.reporting import column_widths
 from sparesight.session import shared_dir
-from sparesight.sources.sinks import partition_path
+from sparesight.sources.sinks import folder_value, partition_path
 from sparesight.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2024, 6, 12)
@@ -68,14 +69,14 @@ def availability_outbox_of(report: DataFrame, groups: DataFrame, as_of: dt.date,
         F.count(F.lit(1)).alias("report_rows"),
         F.count_if(F.col("avail_05").isNull() | F.col("avail_adc").isNull()).alias("not_set_up_rows"),
         F.count_if(F.col("ordered_05").isNull() & F.col("ordered_adc").isNull()).alias("no_open_orders_rows"))
-    day = as_of.strftime("%d-%m-%y")
+    day = date_stamp(F.lit(as_of), "short")
     return (groups.select("group_name").distinct()
             .join(counts, "group_name", "left")
             .select("group_name",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("report_rows", "not_set_up_rows", "no_open_orders_rows")],
-                    F.concat(F.lit(location + "/group_name="), F.col("group_name")).alias("attachment"),
-                    F.concat(F.lit("Availability report "), F.col("group_name"), F.lit(" " + day)).alias("subject"),
+                    F.concat(F.lit(location + "/group_name="), folder_value("group_name")).alias("attachment"),
+                    F.concat(F.lit("Availability report "), F.col("group_name"), F.lit(" "), day).alias("subject"),
                     F.format_string(
                         "Availability report for %s on " + as_of.isoformat()
                         + ": %d parts, %d not set up in a report warehouse, %d without open orders.",

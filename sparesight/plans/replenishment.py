@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparesight.functions.fields import date_stamp
 from sparesight.operators import replacements
 from sparesight.operators import replenishment as rp
 from sparesight.operators.orders import REPORT_WAREHOUSES
@@ -61,13 +62,13 @@ def replenishment_outbox_of(spark: SparkSession, decided: DataFrame, as_of: dt.d
                    F.count_if(F.col("action") == "hold").alias("held"),
                    F.count_if(F.col("action") == "erase").alias("erased"),
                    F.count_if(F.col("action") == "ship").alias("shipped")))
-    day = as_of.strftime("%d-%m-%y")
+    day = date_stamp(F.lit(as_of), "short")
     destinations = rp.routes(spark).select("destination").distinct()
     filled = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("lines", "held", "erased", "shipped")]
     return (destinations.join(counts, "destination", "left")
             .select("destination", *filled,
                     F.concat(F.lit(location + "/destination="), F.col("destination")).alias("attachment"),
-                    F.concat(F.lit("Replenishment decisions "), F.col("destination"), F.lit(" " + day))
+                    F.concat(F.lit("Replenishment decisions "), F.col("destination"), F.lit(" "), day)
                     .alias("subject"),
                     F.format_string("Replenishment decisions for %s on " + as_of.isoformat()
                                     + ": %d lines, %d held, %d erased, %d shipped.",

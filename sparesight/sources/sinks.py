@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,6 +25,12 @@ def partition_path(root: str, as_of: dt.date, **parts: str) -> str:
     return path
 
 
+def folder_value(column: str) -> Column:
+    """A partition value as it stands in its folder's name: Spark writes special characters as ``%`` and their code."""
+    special = "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32)))
+    return reduce(lambda name, c: F.replace(name, F.lit(c), F.lit(f"%{ord(c):02X}")), special, F.col(column))
+
+
 def write_report(df: DataFrame, path: str, as_of: dt.date, by: Sequence[str] = (),
                  fmt: str = "parquet") -> str:
     """Write a dated report under ``path/run_date=<as_of>``, partitioned by ``by``.

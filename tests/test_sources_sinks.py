@@ -10,7 +10,7 @@ from sparesight.operators import purchasing as pu
 from sparesight.schemas import ORDER_REQUEST_CSV, ORDER_REQUESTS, PROMISE_UPDATE_CSV, PROMISE_UPDATES
 from sparesight.sources.files import read_batches, read_documents
 from sparesight.sources.jdbc import read_jdbc, run_sql
-from sparesight.sources.sinks import (committed_versions, read_snapshot, write_report, write_snapshot)
+from sparesight.sources.sinks import (committed_versions, folder_value, read_snapshot, write_report, write_snapshot)
 
 AS_OF = dt.date(2024, 6, 12)
 
@@ -87,6 +87,13 @@ def test_write_report_rerun_replaces_only_its_date(spark, scratch):
         ("2024-06-11", "G1"), ("2024-06-11", "G2"), ("2024-06-12", "G1")]
 
 
+def test_folder_value_is_the_written_name(spark, scratch):
+    df = spark.createDataFrame([("A/B: 50% [x]'\t\"#",), ("plain name",)], "g string").withColumn("n", F.lit(1))
+    target = write_report(df, scratch, AS_OF, by=["g"])
+    names = {r[0] for r in df.select(F.concat(F.lit("g="), folder_value("g"))).collect()}
+    assert names == {d for d in os.listdir(target) if d.startswith("g=")}
+
+
 def test_snapshots_expose_only_complete_versions(spark, scratch):
     df = spark.createDataFrame([(1, "a")], "k int, v string")
     write_snapshot(df, scratch, version="0001")
