@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparesight.functions.fields import date_stamp
 from sparesight.operators import availability as av
-from sparesight.operators import catalog, demand
+from sparesight.operators import catalog, delivery, demand
 from sparesight.operators.orders import distinct_order_lines
 from sparesight.operators.reporting import column_widths
 from sparesight.session import shared_dir
@@ -186,3 +186,9 @@ def stock_cover_weeks(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
     """Weeks of recent demand that stock in 05 and ADC covers, per part and warehouse."""
     t = Tables(spark, root)
     return demand.stock_cover(t.stock_levels, t.order_lines, as_of, history_weeks)
+
+
+def order_line_delivery_plan(spark: SparkSession, root: str) -> DataFrame:
+    """For every open order line, the stock and purchase orders that serve it and the week it is complete."""
+    t = Tables(spark, root)
+    return delivery.delivery_plan(t.order_lines, t.stock_levels, t.po_lines)

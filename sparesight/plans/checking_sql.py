@@ -1,8 +1,7 @@
 """SQL statements that state what a job returns, for checking jobs with DuckDB.
 
-Each ``sql/<job>.sql`` file is written independently of the Spark plan, in
-the shape of the original ERP query (repeated left joins, explicit branches),
-over the ERP tables registered as views under their own names.
+Each ``sql/<job>.sql`` file is written independently of the Spark plan, over
+the ERP tables registered as views under their own names.
 """
 
 from __future__ import annotations
