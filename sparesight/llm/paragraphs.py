@@ -15,7 +15,7 @@ by 32 bits; copies share a name and enter the pair search once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -79,48 +79,89 @@ def _signed_paragraphs(texts: pd.Series, least_words: int) -> pd.Series:
     return pd.Series(found)
 
 
-def similar_within(rows: list[tuple[int, bytes]], least: float) -> Iterator[tuple[int, int]]:
-    """Links that join all paragraphs of a group which similar pairs connect; pairs joined already are skipped."""
+def alike(a: set | np.ndarray, b: set | np.ndarray, shared: int, least: float) -> bool:
+    """Whether two shingle sets with ``shared`` common members have at least the given Jaccard similarity."""
+    return shared >= least * (len(a) + len(b) - shared)
+
+
+def similar_within(rows: list[tuple[int, bytes]], least: float, joined: Iterable[int] = ()
+                   ) -> Iterator[tuple[int, int]]:
+    """Links that join all paragraphs of a group which similar pairs connect; pairs joined already are skipped.
+
+    ``joined`` has the places of rows that are known to be connected.
+    """
     sets = [(name, set(np.frombuffer(shingles, np.uint32).tolist())) for name, shingles in rows]
     root = list(range(len(sets)))
+    for i in joined:
+        root[i] = -1
     for i, (name, own) in enumerate(sets):
         for j in range(i):
-            if root[j] != root[i]:
-                other = sets[j][1]
-                shared = len(own & other)
-                if shared >= least * (len(own) + len(other) - shared):
-                    old, new = root[i], root[j]
-                    root = [new if r == old else r for r in root]
-                    yield name, sets[j][0]
+            if root[j] != root[i] and alike(own, sets[j][1], len(own & sets[j][1]), least):
+                old, new = root[i], root[j]
+                root = [new if r == old else r for r in root]
+                yield name, sets[j][0]
+
+
+def _crowded(members: DataFrame, sizes: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """The members of crowded buckets, and whether each is similar to the bucket's ``pivot``."""
+    @F.pandas_udf("boolean")
+    def near(own: pd.Series, pivots: pd.Series) -> pd.Series:
+        sets = [(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) for a, b in zip(own, pivots)]
+        return pd.Series([alike(a, b, len(np.intersect1d(a, b, assume_unique=True)), least) for a, b in sets],
+                         dtype=bool)
+
+    return stored(members.join(sizes, "bucket").join(shingles, "name")
+                  .join(shingles.toDF("pivot", "pivot_shingles"), "pivot")
+                  .select("bucket", "name", "pivot", near("shingles", "pivot_shingles").alias("near")), "crowded-buckets")
+
+
+def _dealt(crowded: DataFrame, block_rows: int) -> DataFrame:
+    """Crowded buckets as pairs of blocks, in which members unlike the pivot meet all members."""
+    blocks = (crowded.groupBy("bucket")
+              .agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("all"),
+                   F.ceil(F.count_if(~F.col("near")) / block_rows).alias("rest")).where("rest > 0"))
+    rows = crowded.join(blocks, "bucket").withColumn("hash", F.xxhash64("name"))
+
+    def every(n: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    as_member = rows.select("bucket", "name", "near", F.expr("pmod(hash, all)").alias("x"), every("rest").alias("y"))
+    as_rest = rows.where("NOT near").select("bucket", "name", "near", every("all").alias("x"),
+                                            F.expr("pmod(hash, rest)").alias("y"))
+    return (as_member.unionByName(as_rest).distinct()
+            .select("name", "near", F.xxhash64("bucket", "x", "y").alias("at")))
 
 
 def similar_paragraphs(pieces: DataFrame, least: float, block_rows: int = 1000) -> DataFrame:
     """Links ``a, b`` between names of differing paragraphs, enough to connect all similar ones.
 
-    Only buckets where differing paragraphs meet are looked at. One with more
-    than ``block_rows`` paragraphs is cut into blocks, and every pair of
-    blocks is compared in a task of its own.
+    Only buckets where differing paragraphs meet are looked at. In one with
+    more than ``block_rows`` paragraphs, each is first compared with one of
+    them, the pivot. Those similar to it are connected and need no comparison
+    with each other, so a large group of near copies takes one comparison for
+    each copy. The others are compared with all members, in blocks.
     """
     banded = pieces.select("name", F.explode("bands").alias("bucket"))
     mixed = banded.groupBy("bucket").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo != hi")
     members = stored(banded.join(mixed.select("bucket"), "bucket").distinct(), "colliding-paragraphs")
-    shingles = (pieces.join(members.select("name").distinct(), "name", "left_semi")
-                .groupBy("name").agg(F.first("shingles").alias("shingles")))
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
-    own = F.pmod(F.xxhash64("name"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = (members.join(sizes, "bucket").select("bucket", "name", own.alias("own"), other.alias("other"))
-             .select("name", F.struct("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("at"))
-             .join(shingles, "name").select(F.xxhash64("at").alias("at"), "name", "shingles"))
+    shingles = stored(pieces.join(members.select("name").distinct(), "name", "left_semi")
+                      .groupBy("name").agg(F.first("shingles").alias("shingles")), "colliding-shingles")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("pivot"))
+    crowded = _crowded(members, sizes.where(F.col("n") > block_rows), shingles, least)
+    small = (members.join(sizes.where(F.col("n") <= block_rows), "bucket")
+             .select("name", F.lit(False).alias("near"), F.xxhash64("bucket").alias("at")))
+    dealt = small.unionByName(_dealt(crowded, block_rows)).join(shingles, "name").select("at", "name", "shingles", "near")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for frame in frames for row in frame.itertuples(index=False, name=None))
         for _, group in groupby(rows, key=lambda row: row[0]):
-            links = [*similar_within([row[1:] for row in group], least)]
+            group = [*group]
+            links = [*similar_within([row[1:3] for row in group], least, [i for i, row in enumerate(group) if row[3]])]
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
 
-    return dealt.repartition("at").sortWithinPartitions("at", "name").mapInPandas(compare, "a long, b long")
+    links = dealt.repartition("at").sortWithinPartitions("at", "name").mapInPandas(compare, "a long, b long")
+    return links.unionByName(crowded.where("near AND name != pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b")))
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8,
