@@ -144,8 +144,9 @@ def similar_paragraphs(pieces: DataFrame, least: float, block_rows: int = 1000)
     banded = pieces.select("name", F.explode("bands").alias("bucket"))
     mixed = banded.groupBy("bucket").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo != hi")
     members = stored(banded.join(mixed.select("bucket"), "bucket").distinct(), "colliding-paragraphs")
-    shingles = stored(pieces.join(members.select("name").distinct(), "name", "left_semi")
-                      .groupBy("name").agg(F.first("shingles").alias("shingles")), "colliding-shingles")
+    # copies are reduced to one row in every task before any row moves, and only then joined
+    shingles = stored(pieces.groupBy("name").agg(F.first("shingles").alias("shingles"))
+                      .join(members.select("name").distinct(), "name", "left_semi"), "colliding-shingles")
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("pivot"))
     crowded = _crowded(members, sizes.where(F.col("n") > block_rows), shingles, least)
     small = (members.join(sizes.where(F.col("n") <= block_rows), "bucket")
