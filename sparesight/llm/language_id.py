@@ -149,4 +149,4 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
         for texts in frames:
             for start in range(0, len(texts), 500):
                 yield pd.DataFrame(model.predict(texts.iloc[start:start + 500].tolist()), columns=["lang", "score"])
-    return predicted(text)
+    return predicted.asNondeterministic()(text)  # else a filter on the result makes the planner predict twice

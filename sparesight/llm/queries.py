@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparesight.llm import (byte_pairs, language_id, nearest, packing, paragraphs, quality, simhash, suffix_tree,
                             toxicity, web_archive)
+from sparesight.llm.storage import small_batches
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,6 +31,7 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document; a third of them teach nothing."""
+    small_batches(spark)
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang", _fold(3, 1).alias("held_out"))
     prototypes = language_id.learn_prototypes(docs.where("NOT held_out"))
     found = docs.select("doc_id", "held_out", language_id.identify(F.col("text"), prototypes).alias("found"))
