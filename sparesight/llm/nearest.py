@@ -6,7 +6,10 @@ fitted on a bounded sample, and clusters of more than twice the mean size are
 split. Every vector goes to the list of its nearest centroid; one near a border
 also goes to the lists of other centroids that are nearly as close. Centroids
 are found through a graph of their neighbours held in memory. A query reads the
-lists whose centroids lie within a ratio of the distance to the nearest.
+lists whose centroids lie within a ratio of its reach, the distance at which the
+lists hold enough vectors for an answer. That ratio is measured: the exact
+neighbours of some queries show how far the lists lie that hold them, so the
+share of neighbours found does not fall as tables grow.
 """
 
 from __future__ import annotations
@@ -106,10 +109,46 @@ def _matrix(vectors: pd.Series, longest: float | None) -> np.ndarray:
     return np.hstack([rows, np.sqrt(np.maximum(longest ** 2 - (rows ** 2).sum(1), 0))[:, None]])
 
 
+def _directions(vectors: pd.Series, longest: float) -> np.ndarray:
+    """Queries as rows of the common length; their own length does not change the order of their products."""
+    points = _matrix(vectors, None)
+    return points * (longest / np.linalg.norm(points, axis=1, keepdims=True))
+
+
+def _exact_neighbours(entries: DataFrame, asked: pd.DataFrame, neighbours: int) -> pd.DataFrame:
+    """The true neighbours of a few queries: ``query``, its row in ``asked``, and the ``lists`` that hold each one."""
+    wanted = np.stack(asked["vector"].to_list()).astype(float)
+
+    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            products = wanted @ np.stack(frame["vector"].to_list()).astype(float).T
+            most = min(neighbours + 1, products.shape[1])
+            top = np.argpartition(-products, most - 1, axis=1)[:, :most]
+            q = np.repeat(np.arange(len(wanted)), most)
+            yield pd.DataFrame({"query": q, "query_id": asked["id"].to_numpy()[q], "score": products[q, top.ravel()],
+                                "ids": frame["ids"].to_numpy()[top.ravel()], "lists": frame["lists"].to_numpy()[top.ravel()]})
+
+    found = entries.select("ids", "vector", "lists").mapInPandas(
+        best, "query int, query_id long, score double, ids array<long>, lists array<int>")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    return (found.select("query", "query_id", "score", F.explode("ids").alias("id"), "lists").where("id != query_id")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
+            .select("query", "lists").toPandas())
+
+
+def _relative_gaps(points: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """Distances to all centroids, divided by that at which the nearest lists hold ``least`` entries together."""
+    gaps = np.sqrt(_gaps(points, centroids))
+    order = np.argsort(gaps, axis=1)
+    enough = np.minimum((np.cumsum(sizes[order], axis=1) < least).sum(axis=1), len(centroids) - 1)
+    reach = np.take_along_axis(gaps, np.take_along_axis(order, enough[:, None], axis=1), axis=1)
+    return gaps / np.maximum(reach, 1e-12)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_col: str = "embedding",
                        neighbours: int = 20, sample_rows: int = 20_000, list_rows: int = 400, most_lists: int = 4096,
-                       border_ratio: float = 1.05, copies: int = 3, read_ratio: float = 1.35, width: int = 40,
-                       block_rows: int = 4096) -> DataFrame:
+                       border_ratio: float = 1.05, copies: int = 3, recall: float = 0.95,
+                       measured_queries: int = 250, block_rows: int = 4096) -> DataFrame:
     """The ``neighbours`` rows with the largest inner product found for each row that ``queries`` selects.
 
     Output ``query_id, rank, id, score``; ties go to the smaller id. Rows
@@ -117,6 +156,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_i
     counts once, with its smallest vector. Equal vectors are indexed once and
     stand for their smallest ids, so a large group of copies is one entry.
     The centroids are fitted on about ``sample_rows`` rows; all rows are indexed.
+    Queries read as many lists as it takes for about ``measured_queries`` of them
+    to find the share ``recall`` of their exact neighbours.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
                           F.coalesce(queries, F.lit(False)).alias("asks"))
@@ -132,30 +173,49 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_i
         sample = rows.limit(1).toPandas()["vector"]
     graph = CentroidGraph.build(balanced_centroids(_matrix(sample, longest), min(most_lists, -(-total // list_rows))))
 
-    def lists(filled: bool, ratio: float, most: int):
-        @F.pandas_udf("array<int>")
-        def choose(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for frame in frames:
-                out = []
-                for start in range(0, len(frame), 128):
-                    points = _matrix(frame.iloc[start:start + 128], longest if filled else None)
-                    if not filled:  # the length of a query does not change the order of its products
-                        points *= longest / np.linalg.norm(points, axis=1, keepdims=True)
-                    found, gaps = graph.search(points, most)
-                    out += [f[g <= ratio * g[0]].tolist() for f, g in zip(found, gaps)]
-                yield pd.Series(out)
-        return choose
+    @F.pandas_udf("array<int>")
+    def homes(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for frame in frames:
+            out = []
+            for start in range(0, len(frame), 128):
+                found, gaps = graph.search(_matrix(frame.iloc[start:start + 128], longest), copies)
+                out += [f[g <= border_ratio * g[0]].tolist() for f, g in zip(found, gaps)]
+            yield pd.Series(out)
 
     # no answer needs more than the smallest ids of one vector: the asked number, and one that may be the query
     smallest = Window.partitionBy("vector").orderBy("id")
     entries = (rows.select("id", "vector").withColumn("place", F.row_number().over(smallest))
                .where(F.col("place") <= neighbours + 1).groupBy("vector").agg(F.collect_list("id").alias("ids")))
-    postings = stored(entries.select("ids", "vector", F.explode(lists(True, border_ratio, copies)("vector")).alias("list")),
-                      "posting-lists")
-    blocks = postings.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
-    dealt = (postings.join(F.broadcast(blocks), "list")  # one small row for each of at most most_lists centroids or so
+    indexed = stored(entries.select("ids", "vector", homes("vector").alias("lists")), "posting-lists")
+    postings = indexed.select("ids", "vector", F.explode("lists").alias("list"))
+    # one small row for each of at most most_lists centroids or so
+    counts = postings.groupBy("list").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    sizes = np.bincount(counts["list"], counts["n"], len(graph.centroids))
+    blocks = rows.sparkSession.createDataFrame([(i, -(-int(n) // block_rows)) for i, n in enumerate(sizes) if n],
+                                               "list int, blocks long")
+
+    def relative(vectors: pd.Series) -> np.ndarray:
+        return _relative_gaps(_directions(vectors, longest), graph.centroids, sizes, copies * (neighbours + 1))
+
+    asks = rows.where("asks")
+    few = asks.where(share < measured_queries / max(asks.count(), 1)).select("id", "vector").toPandas()
+    if few.empty:
+        few = asks.select("id", "vector").limit(measured_queries).toPandas()
+    ratio = 1.0
+    if len(few) and len(true := _exact_neighbours(indexed, few, neighbours)):
+        gaps = relative(few["vector"])
+        needed = [gaps[q, lists].min() for q, lists in zip(true["query"], true["lists"])]
+        ratio = max(ratio, float(np.quantile(needed, recall, method="higher")))
+
+    @F.pandas_udf("array<int>")
+    def near(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for frame in frames:
+            yield pd.Series([np.flatnonzero(g <= ratio * (1 + 1e-9)).tolist() for start in range(0, len(frame), 128)
+                             for g in relative(frame.iloc[start:start + 128])])
+
+    dealt = (postings.join(F.broadcast(blocks), "list")
              .withColumn("block", F.pmod(F.xxhash64("vector"), F.col("blocks"))).drop("blocks"))
-    asked = (rows.where("asks").select("id", "vector", F.explode(lists(False, read_ratio, width)("vector")).alias("list"))
+    asked = (asks.select("id", "vector", F.explode(near("vector")).alias("list"))
              .join(F.broadcast(blocks), "list")
              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
 
