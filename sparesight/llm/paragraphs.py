@@ -1,13 +1,17 @@
 """Passages that repeat across documents, found paragraph by paragraph.
 
-A paragraph is a line of at least ``least_words`` words. Its signature is a
-MinHash over the set of its five-word shingles, cut into bands of two values.
-Six bands let a pair of similarity 0.8 collide with a probability of 99.8 %.
-Colliding paragraphs are joined, the Jaccard similarity of their shingle sets
-is checked, and similar paragraphs form classes by connected components. The
-first paragraph of a class stays and the others are removed, provided that
-they lie in a run of repeated paragraphs of at least ``least_run_words`` words,
-so short lines that many documents share are left alone.
+A paragraph is a line of at least ``least_words`` words. Its sentences and
+table cells of that length are compared as well, so a passage is also found
+inside a longer line.
+
+The signature of a paragraph or sentence is a MinHash over the set of its
+five-word shingles, cut into bands of two values. Six bands let a pair of
+similarity 0.8 collide with a probability of 99.8 %. Colliding ones are joined,
+the Jaccard similarity of their shingle sets is checked, and similar ones form
+classes by connected components. The first of a class stays and the others are
+removed, provided that they lie in a run of repeated text of at least
+``least_run_words`` words, so short texts that many documents share are left
+alone. Fewer than ``least_words`` other words do not end a run.
 
 Paragraphs are named by a 64-bit hash of their lower-cased words and shingles
 by 32 bits; copies share a name and enter the pair search once.
@@ -15,6 +19,7 @@ by 32 bits; copies share a name and enter the pair search once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -32,6 +37,8 @@ BANDS = 6
 BAND_VALUES = 2
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, (BANDS, BAND_VALUES), dtype=np.uint64) * 2 + 1
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+PIECE_ENDS = tuple(x.encode() for x in (".", "!", "?", "|", '."', '!"', '?"', ".)", "。", "！", "？", "।", "؟"))
+WORD = re.compile(rb"[^ \t-\r]+")
 
 
 def shingle_hashes(words: list[bytes]) -> np.ndarray:
@@ -57,25 +64,49 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _signed_paragraphs(texts: pd.Series, least_words: int) -> pd.Series:
-    """For each text its paragraphs with their place among them, line, words, name, bands and shingles."""
-    found, sets = [], []
+def _units(text: str | None, least_words: int) -> Iterator[tuple[dict, np.ndarray | None]]:
+    """The parts of a text that are compared, each with its shingles if similar ones count and not only equal ones.
+
+    ``at`` and ``to`` bound the words compared, ``start`` and ``end`` those that
+    are repeated when they match, as places among the words of the text.
+    """
+    lines = [line.split() for line in (text or "").encode("utf-8", "surrogatepass").lower().split(b"\n")]
+    everything = [word for line in lines for word in line]
+
+    def unit(at: int, to: int, start: int, end: int, line: int) -> dict:
+        name = xxh3_64_intdigest(b" ".join(everything[at:to]))
+        return {"at": at, "to": to, "start": start, "end": end, "paragraph": line, "name": name - (1 << 64) * (name >> 63)}
+
+    begin = 0
+    for number, words in enumerate(lines):
+        ends = [i for i, word in enumerate(words, 1) if word.endswith(PIECE_ENDS)]
+        if words and ends[-1:] != [len(words)]:
+            ends.append(len(words))
+        hashes = shingle_hashes(words) if len(words) >= least_words else None
+        if hashes is not None and len(ends) > 1:
+            yield unit(begin, begin + len(words), begin, begin + len(words), number), np.unique(hashes)
+        for a, b in zip([0, *ends], ends):
+            start, end = begin + a, begin + b
+            if b - a >= least_words:
+                yield unit(start, end, start, end, number), np.unique(hashes[a:b - SHINGLE_WORDS + 1])
+        begin += len(words)
+
+
+def _signed_units(texts: pd.Series, least_words: int) -> pd.Series:
+    """The units of each text, with bands and shingles where they have any."""
+    found, signed, sets = [], [], []
     for text in texts:
         own = []
-        for line, part in enumerate((text or "").encode("utf-8", "surrogatepass").lower().split(b"\n")):
-            words = part.split()
-            if len(words) >= least_words:
-                shingles = np.unique(shingle_hashes(words))
-                name = xxh3_64_intdigest(b" ".join(words))
-                own.append({"place": len(own), "paragraph": line, "n_words": len(words),
-                            "name": name - (1 << 64) * (name >> 63), "shingles": shingles.tobytes()})
+        for row, shingles in _units(text, least_words):
+            own.append(row)
+            if shingles is not None:
+                row["shingles"] = shingles.tobytes()
+                signed.append(row)
                 sets.append(shingles)
         found.append(own)
     if sets:
-        bands = iter(signatures(sets).tolist())
-        for own in found:
-            for row in own:
-                row["bands"] = next(bands)
+        for row, bands in zip(signed, signatures(sets).tolist()):
+            row["bands"] = bands
     return pd.Series(found)
 
 
@@ -165,54 +196,107 @@ def similar_paragraphs(pieces: DataFrame, least: float, block_rows: int = 1000)
     return links.unionByName(crowded.where("near AND name != pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b")))
 
 
-def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8,
-                        least_words: int = 8, least_run_words: int = 50) -> DataFrame:
-    """One row for each paragraph of a passage that other documents have too.
-
-    Output ``id, paragraph, n_words, first_id, first_paragraph, removed``:
-    the line number, and the first paragraph (by id, then line) of its class,
-    the only one that is not ``removed``. Repeats within one document alone do
-    not count. Null and empty texts and rows with a null id have no
-    paragraphs; rows with equal ids count as one document. Other columns are ignored.
-    """
-    @F.pandas_udf("array<struct<place:int,paragraph:int,n_words:int,name:long,bands:array<long>,shingles:binary>>")
+def _repeated_units(docs: DataFrame, id_col: str, text_col: str, least: float, least_words: int,
+                    least_run_words: int) -> DataFrame:
+    """The units in long enough runs: ``id, start, end, paragraph, first, copy`` and ``before``, where earlier ones end."""
+    @F.pandas_udf("array<struct<at:int,to:int,start:int,end:int,paragraph:int,name:long,bands:array<long>,shingles:binary>>")
     def cut(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in frames:
-            for start in range(0, len(texts), 500):
-                yield _signed_paragraphs(texts.iloc[start:start + 500], least_words)
+            for start in range(0, len(texts), 200):
+                yield _signed_units(texts.iloc[start:start + 200], least_words)
 
     pieces = stored(docs.where(F.col(id_col).isNotNull())
                     .select(F.col(id_col).alias("id"), F.explode(cut(F.col(text_col))).alias("p"))
                     .select("id", "p.*"), "paragraphs")
-    classes = connected_components(similar_paragraphs(pieces, least), "a", "b")
-    names = pieces.groupBy("name").agg(F.min(F.struct("id", "paragraph")).alias("first"), F.max("id").alias("last"))
+    classes = connected_components(similar_paragraphs(pieces.where("bands IS NOT NULL"), least), "a", "b")
+    names = pieces.groupBy("name").agg(F.min(F.struct("id", "at", "to", "paragraph")).alias("first"), F.max("id").alias("last"))
     named = (names.join(classes, names["name"] == classes["node"], "left")
              .withColumn("class", F.coalesce("component", "name")).drop("node", "component"))
     shared = (named.groupBy("class").agg(F.min("first").alias("first"), F.max("last").alias("last"))
               .where("first.id != last").select("class", "first"))
     repeated = stored(named.select("name", "class").join(shared, "class").select("name", "first"), "repeated-paragraphs")
-    found = pieces.select("id", "place", "paragraph", "n_words", "name").join(repeated, "name")
-    runs = found.withColumn("run", F.col("place") - F.dense_rank().over(Window.partitionBy("id").orderBy("place")))
-    words = F.sum("n_words").over(Window.partitionBy("id", "run"))
-    return (runs.withColumn("run_words", words).where(F.col("run_words") >= least_run_words)
+    # a line and a sentence in it may be similar to each other; what overlaps the first of its class is no copy
+    found = (pieces.select("id", "at", "start", "end", "paragraph", "name").join(repeated, "name")
+             .withColumn("copy", (F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.to"))))
+    order = Window.partitionBy("id").orderBy("start", "end", "at")
+    runs = (found.withColumn("before", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("run", F.count_if(F.col("start") - F.col("before") >= least_words)
+                        .over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    run = Window.partitionBy("id", "run")
+    return (runs.withColumn("run_words", F.max("end").over(run) - F.min("start").over(run))
+            .where(F.col("run_words") >= least_run_words)
+            .select("id", "start", "end", "paragraph", "first", "copy", "before"))
+
+
+def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8,
+                        least_words: int = 8, least_run_words: int = 50) -> DataFrame:
+    """One row for each line with text of a passage that other documents have too.
+
+    Output ``id, paragraph, n_words, first_id, first_paragraph, removed``: the
+    line number, how many of its words are repeated, and the first line (by
+    id, then line) that has them. ``removed`` tells whether any of them are
+    copies of earlier text. Repeats within one document alone do not count.
+    Null and empty texts and rows with a null id have no paragraphs; rows with
+    equal ids count as one document. Other columns are ignored.
+    """
+    units = _repeated_units(docs, id_col, text_col, least, least_words, least_run_words)
+    new_words = F.greatest(F.col("end") - F.greatest("start", "before"), F.lit(0))
+    return (units.groupBy("id", "paragraph")
+            .agg(F.sum(new_words).cast("int").alias("n_words"), F.min("first").alias("first"), F.max("copy").alias("removed"))
             .select("id", "paragraph", "n_words", F.col("first.id").alias("first_id"),
-                    F.col("first.paragraph").alias("first_paragraph"),
-                    (F.struct("id", "paragraph") != F.col("first")).alias("removed")))
+                    F.col("first.paragraph").alias("first_paragraph"), "removed"))
 
 
-def without_repeated(docs: DataFrame, text_col: str = "text", length_col: str | None = None, **rules) -> DataFrame:
-    """The documents without their removed paragraphs, all other columns unchanged.
+def without_units(text: str, units: list[dict], least_words: int) -> str:
+    """The text without the words of copies, and without fewer than ``least_words`` other words between two copies.
 
-    A document that loses all its paragraphs is dropped. ``length_col`` is set to
+    Words of units that are no copies stay, unless a copy has them too. Of the
+    blanks around a cut, those with more line breaks stay.
+    """
+    raw = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in WORD.finditer(raw)]
+    cut, first = np.zeros(len(places), bool), np.zeros(len(places), bool)
+    for u in units:
+        (cut if u["copy"] else first)[u["start"]:u["end"]] = True
+    gone = np.flatnonzero(cut)
+    for a, b in zip(gone[:-1], gone[1:]):
+        if 1 < b - a <= least_words and not first[a + 1:b].any():
+            cut[a + 1:b] = True
+    kept = np.flatnonzero(~cut)
+    if not len(kept):
+        return ""
+    out = [raw[:places[0][0]] if kept[0] == 0 else b""]
+    for a, b in zip(kept, [*kept[1:], None]):
+        out.append(raw[slice(*places[a])])
+        if b is None:
+            out.append(raw[places[a][1]:] if a == len(places) - 1 else b"")
+        else:
+            out.append(max(raw[places[a][1]:places[a + 1][0]], raw[places[b - 1][1]:places[b][0]],
+                           key=lambda blanks: blanks.count(b"\n")))
+    return b"".join(out).decode("utf-8", "surrogatepass")
+
+
+def without_repeated(docs: DataFrame, text_col: str = "text", length_col: str | None = None, least: float = 0.8,
+                     least_words: int = 8, least_run_words: int = 50) -> DataFrame:
+    """The documents without the copies of earlier passages, all other columns unchanged.
+
+    A document that loses all its text is dropped. ``length_col`` is set to
     the new text's length. Rows are told apart by their place, so the input must be a stored table.
     """
+    @F.pandas_udf("string")
+    def shortened(texts: pd.Series, units: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_units(t, u, least_words) for t, u in zip(texts, units)], dtype=object)
+
     rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
-    cuts = (repeated_paragraphs(rows.select("row", F.col(f"doc.{text_col}").alias("text")), "row", "text", **rules)
-            .where("removed").groupBy("id").agg(F.collect_set("paragraph").alias("cut"))
-            .withColumnRenamed("id", "row"))
+    cuts = (_repeated_units(rows.select("row", F.col(f"doc.{text_col}").alias("text")), "row", "text", least,
+                            least_words, least_run_words)
+            .groupBy("id").agg(F.collect_list(F.struct("start", "end", "copy")).alias("cut"))
+            .where(F.exists("cut", lambda u: u["copy"])).withColumnRenamed("id", "row"))
     text = F.col(f"doc.{text_col}")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("cut", i)), "\n")
-    joined = (rows.join(cuts, "row", "left").withColumn("text", F.when(F.col("cut").isNull(), text).otherwise(kept))
+    # only texts that lose something go through Python
+    joined = (rows.join(cuts, "row", "left")
+              .withColumn("left", shortened(F.when(F.col("cut").isNotNull(), text), F.col("cut")))
+              .withColumn("text", F.when(F.col("cut").isNull(), text).otherwise(F.col("left")))
               .where("cut IS NULL OR trim(text) != ''"))
     doc = F.col("doc").withField(text_col, F.col("text"))
     if length_col:
