@@ -2,7 +2,8 @@
 
 A paragraph is a line of at least ``least_words`` words. Its sentences and
 table cells of that length are compared as well, so a passage is also found
-inside a longer line.
+inside a longer line. A shorter piece is compared together with the words
+after it and with those before it, ``least_words`` in all, whatever line they are in.
 
 The signature of a paragraph or sentence is a MinHash over the set of its
 five-word shingles, cut into bands of two values. Six bands let a pair of
@@ -89,6 +90,10 @@ def _units(text: str | None, least_words: int) -> Iterator[tuple[dict, np.ndarra
             start, end = begin + a, begin + b
             if b - a >= least_words:
                 yield unit(start, end, start, end, number), np.unique(hashes[a:b - SHINGLE_WORDS + 1])
+                continue
+            for at in {start, end - least_words}:
+                if 0 <= at <= len(everything) - least_words:
+                    yield unit(at, at + least_words, start, end, number), None
         begin += len(words)
 
 
