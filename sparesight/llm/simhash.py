@@ -103,10 +103,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     prints = stored(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("bits")),
                     "fingerprints")
-    points = prints.groupBy("bits").agg(F.min("id").alias("id"))
-    named = connected_components(close_fingerprints(points.where("id IS NOT NULL"), max_bits), "a", "b")
+    points = prints.groupBy("bits").agg(F.min("id").alias("least"))
+    # fingerprints are ordered by their smallest id, those without any last, so the first of a component names it
+    points = points.select("bits", F.struct(F.col("least").isNull().alias("unnamed"), F.coalesce("least", F.lit(0)).alias("least"),
+                                            "bits").alias("id"))
+    named = connected_components(close_fingerprints(points, max_bits), "a", "b")
+    first = F.coalesce("component", "id")
     groups = (points.join(named, points.id == named.node, "left")
-              .select("bits", F.coalesce("component", "id").alias("group")))
+              .select("bits", F.when(~first["unnamed"], first["least"]).alias("group")))
     return prints.join(groups, "bits", "left").select("id", "bits", "group")
 
 
