@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparesight.llm import (byte_pairs, language_id, nearest, packing, paragraphs, quality, simhash, suffix_tree,
-                            toxicity, web_archive)
+from sparesight.llm import (byte_pairs, language_id, nearest, packing, paragraphs, part_codes, quality, quality_network,
+                            search, simhash, suffix_tree, toxicity, web_archive)
 from sparesight.llm.storage import small_batches
 
 
@@ -95,3 +95,24 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     scored = suffix_tree.score_texts(docs)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("learns")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def benchmark_searches(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return (search.ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+            .withColumnsRenamed({"item": "item_id", "id": "doc_id"}))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document; the labels of a fifth of them teach nothing."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", _fold(5, 0).alias("held_out"))
+    model = quality_network.learn_quality(docs, _table(spark, root, "labels"), learns=~F.col("held_out"))
+    return (docs.select("doc_id", "held_out", quality_network.quality(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def vector_part_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as the numbers of four codebook entries, with its error and that of its label."""
+    found = part_codes.part_codes(_table(spark, root, "embeddings"))
+    code = F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))))
+    return found.select(F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", "codebooks_sha256")
