@@ -7,9 +7,9 @@ runs of other characters are words, so symbols and broken text keep company of
 their own. Words are dealt to a fixed number of slots by a hash, which keeps the
 table of vectors small whatever the vocabulary.
 
-A text is pooled into the mean and the spread of its words' vectors. A network
-with two layers, trained on a bounded sample of labelled texts, turns those into
-a score. Texts kept out of the training set the temperature that makes the
+A text is pooled into the mean and the spread of its words' vectors, and into
+how alike the vectors of successive words are. A network with two layers,
+trained on a bounded sample of labelled texts, turns those into a score. Texts kept out of the training set the temperature that makes the
 scores probabilities.
 """
 
@@ -33,6 +33,7 @@ SLOTS = 1 << 14
 NONZERO = 6
 REACH = 2
 CHUNK_WORDS = 100_000
+POOLED = 2 * SIZE + 3
 
 
 class Slots(dict):
@@ -108,21 +109,27 @@ def learn_word_vectors(texts: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def pooled(texts: pd.Series, vectors: np.ndarray) -> np.ndarray:
-    """Mean and standard deviation of the word vectors of each text; zeros for a text without words."""
+    """``POOLED`` numbers for each text, zeros for a text without words.
+
+    They are the mean and the standard deviation of the word vectors, and the
+    mean cosine of successive words, plain and to the powers 4 and 16: the higher
+    the power, the more it is a matter of equal words only.
+    """
     rows = []
     for words, starts in in_chunks(texts):
-        ends = np.append(starts[1:], len(words))
-        sums, squares = np.zeros((len(starts), SIZE)), np.zeros((len(starts), SIZE))
-        for at in range(0, len(words), CHUNK_WORDS):
-            # a long text is summed up piece by piece
-            own = vectors[words[at:at + CHUNK_WORDS]]
+        sums = np.zeros((len(starts), POOLED))
+        for at in range(0, len(words), CHUNK_WORDS):  # a long text is summed up piece by piece
+            own = vectors[words[at:at + CHUNK_WORDS + 1]]
+            alike = (own[:-1] * own[1:]).sum(axis=1, keepdims=True)
+            own = own[:CHUNK_WORDS]
+            alike = np.vstack([alike, np.zeros((len(own) - len(alike), 1), np.float32)])
             first, last = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, at + len(own))
-            begins = np.maximum(starts[first:last] - at, 0)
-            sums[first:last] += np.add.reduceat(own, begins, axis=0)
-            squares[first:last] += np.add.reduceat(own * own, begins, axis=0)
-        n = np.maximum(ends - starts - REACH, 1)[:, None]
-        rows.append(np.hstack([sums / n, np.sqrt(np.maximum(squares / n - (sums / n) ** 2, 0))]))
-    return np.concatenate(rows) if rows else np.zeros((0, 2 * SIZE))
+            sums[first:last] += np.add.reduceat(np.hstack([own, own * own, alike, alike ** 4, alike ** 16]),
+                                                np.maximum(starts[first:last] - at, 0), axis=0, dtype=float)
+        means = sums / np.maximum(np.diff([*starts, len(words)]) - REACH, 1)[:, None]
+        means[:, SIZE:2 * SIZE] = np.sqrt(np.maximum(means[:, SIZE:2 * SIZE] - means[:, :SIZE] ** 2, 0))
+        rows.append(means)
+    return np.concatenate(rows) if rows else np.zeros((0, POOLED))
 
 
 @dataclass
@@ -142,8 +149,8 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.outputs(x) / self.temperature, -40, 40)))
 
 
-def train(x: np.ndarray, y: np.ndarray, weight: np.ndarray, hidden: int = 32, rounds: int = 60, batch: int = 256,
-          rate: float = 0.005, decay: float = 1e-4, seed: int = 5) -> Network:
+def train(x: np.ndarray, y: np.ndarray, weight: np.ndarray, hidden: int = 32, rounds: int = 30, batch: int = 256,
+          rate: float = 0.005, decay: float = 1e-3, seed: int = 5) -> Network:
     """Fit the network to labels 0 and 1 by Adam on the weighted logistic loss."""
     random = np.random.default_rng(seed)
     net = Network(x.mean(0), x.std(0) + 1e-6, [random.normal(0, x.shape[1] ** -0.5, (x.shape[1], hidden)), np.zeros(hidden),
@@ -215,7 +222,7 @@ def learn_quality(texts: DataFrame, labels: DataFrame, key_col: str = "doc_id",
         return pd.Series(list(pooled(part, vectors)))
 
     rows = chosen.select("key", "good", pool("text").alias("x")).orderBy("key").toPandas()
-    x, y = np.array(rows["x"].to_list()).reshape(-1, 2 * SIZE), rows["good"].to_numpy(float)
+    x, y = np.array(rows["x"].to_list()).reshape(-1, POOLED), rows["good"].to_numpy(float)
     if not 0 < y.sum() < len(y):
         return QualityModel(vectors, None, base)
     # each label weighs as much as it does among all labelled texts
