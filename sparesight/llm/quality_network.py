@@ -2,10 +2,10 @@
 
 Every word has a random sparse index vector. Its word vector is the sum of the
 index vectors of its neighbours, two on either side, over all texts; words that
-stand in similar company get similar vectors. Runs of letters and digits and
-runs of other characters are words, so symbols and broken text keep company of
-their own. Words are dealt to a fixed number of slots by a hash, which keeps the
-table of vectors small whatever the vocabulary.
+stand in similar company get similar vectors. A word is a run of letters, digits
+and characters outside ASCII, or a run of other characters, so symbols and
+broken text keep company of their own. Words are dealt to a fixed number of
+slots by a hash, which keeps the table of vectors small whatever the vocabulary.
 
 A text is pooled into the mean and the spread of its words' vectors, and into
 how alike the vectors of successive words are. A network with two layers,
@@ -15,7 +15,6 @@ scores probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,25 +22,21 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from sparesight.llm.storage import stored
 
-WORD = re.compile(r"\w+|[^\w\s]+")
 SIZE = 48
 SLOTS = 1 << 14
 NONZERO = 6
 REACH = 2
-CHUNK_WORDS = 100_000
 POOLED = 2 * SIZE + 3
-
-
-class Slots(dict):
-    """The slot of each word, from 1; worked out once for a word."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = slot = 1 + xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) % (SLOTS - 1)
-        return slot
+CHUNK_BYTES = 500_000
+CHUNK_WORDS = 8192
+# What each byte is: 0 a blank, 1 part of a word, 2 a symbol, 3 the mark between texts.
+KINDS = np.array([0 if b in b" \t\n\v\f\r" else 3 if b == 0 else 1 if b > 127 or chr(b).isalnum() or b == 95 else 2
+                  for b in range(256)], np.int8)
+FACTOR = 0x9E3779B97F4A7C15
+BYTE_VALUES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) * (KINDS > 0)
 
 
 def index_vectors(seed: int = 3) -> np.ndarray:
@@ -54,21 +49,37 @@ def index_vectors(seed: int = 3) -> np.ndarray:
     return vectors
 
 
+def word_slots(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of each word in a text's bytes, 0 for a mark, and where each begins.
+
+    A word's hash is the sum of its bytes' values, each times a power of
+    ``FACTOR`` that grows with the byte's place in the word.
+    """
+    kinds = KINDS[data]
+    begins = np.flatnonzero((kinds > 0) & (np.diff(kinds, prepend=np.int8(0)) != 0))
+    if not len(begins):
+        return np.zeros(0, np.int32), begins
+    powers = np.multiply.accumulate(np.full(len(data), FACTOR, np.uint64))
+    back = np.multiply.accumulate(np.full(len(data), pow(FACTOR, -1, 1 << 64), np.uint64))
+    hashes = np.add.reduceat(BYTE_VALUES[data] * powers, begins) * back[begins]
+    slots = 1 + (hashes ^ hashes >> np.uint64(32)) % np.uint64(SLOTS - 1)
+    return np.where(kinds[begins] == 3, 0, slots).astype(np.int32), begins
+
+
 def in_chunks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The slots of the words of consecutive texts, and where each text begins; ``REACH`` zeros follow each text.
 
     A text longer than a chunk comes in one chunk of its own.
     """
-    slots, words, starts = Slots(), [], []
-    for text in texts:
-        starts.append(len(words))
-        words += map(slots.__getitem__, WORD.findall(text or ""))
-        words += [0] * REACH
-        if len(words) >= CHUNK_WORDS:
-            yield np.array(words, np.int32), np.array(starts)
-            words, starts = [], []
-    if starts:
-        yield np.array(words, np.int32), np.array(starts)
+    mark = b" \0" * REACH + b" "
+    parts, size = [], 0
+    for i, text in enumerate(texts, 1):
+        parts.append((text or "").encode("utf-8", "surrogatepass") + mark)
+        size += len(parts[-1])
+        if size >= CHUNK_BYTES or i == len(texts):
+            words, begins = word_slots(np.frombuffer(b"".join(parts), np.uint8))
+            yield words, np.searchsorted(begins, np.cumsum([0, *map(len, parts[:-1])]))
+            parts, size = [], 0
 
 
 def add_company(sums: np.ndarray, words: np.ndarray, index: np.ndarray) -> None:
@@ -118,14 +129,17 @@ def pooled(texts: pd.Series, vectors: np.ndarray) -> np.ndarray:
     rows = []
     for words, starts in in_chunks(texts):
         sums = np.zeros((len(starts), POOLED))
-        for at in range(0, len(words), CHUNK_WORDS):  # a long text is summed up piece by piece
+        for at in range(0, len(words), CHUNK_WORDS):  # small pieces keep the sums exact enough and the processor's cache in use
             own = vectors[words[at:at + CHUNK_WORDS + 1]]
-            alike = (own[:-1] * own[1:]).sum(axis=1, keepdims=True)
+            alike = np.append(np.einsum("ij,ij->i", own[:-1], own[1:]), np.float32(0))[:CHUNK_WORDS]
             own = own[:CHUNK_WORDS]
-            alike = np.vstack([alike, np.zeros((len(own) - len(alike), 1), np.float32)])
             first, last = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, at + len(own))
-            sums[first:last] += np.add.reduceat(np.hstack([own, own * own, alike, alike ** 4, alike ** 16]),
-                                                np.maximum(starts[first:last] - at, 0), axis=0, dtype=float)
+            begins = np.maximum(starts[first:last] - at, 0)
+            sums[first:last, :SIZE] += np.add.reduceat(own, begins, axis=0)
+            sums[first:last, SIZE:2 * SIZE] += np.add.reduceat(own * own, begins, axis=0)
+            for column in range(2 * SIZE, POOLED):
+                sums[first:last, column] += np.add.reduceat(alike, begins)
+                alike = (alike * alike) ** 2
         means = sums / np.maximum(np.diff([*starts, len(words)]) - REACH, 1)[:, None]
         means[:, SIZE:2 * SIZE] = np.sqrt(np.maximum(means[:, SIZE:2 * SIZE] - means[:, :SIZE] ** 2, 0))
         rows.append(means)
@@ -206,8 +220,7 @@ def learn_quality(texts: DataFrame, labels: DataFrame, key_col: str = "doc_id",
     marks = (labels.select(F.col(key_col).alias("key"), F.col(label_col).cast("int").alias("good"))
              .where("key IS NOT NULL AND good IN (0, 1)").groupBy("key").agg(F.min("good").alias("good")))
     usable = texts.where(F.lit(True) if learns is None else learns)
-    labelled = stored(usable.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).join(marks, "key"),
-                      "labelled-texts")
+    labelled = stored(usable.select(F.col(key_col).alias("key")).join(marks, "key"), "labelled-keys")
     sizes = dict(labelled.groupBy("good").count().collect())  # two labels
     base = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
     if len(sizes) < 2:
@@ -215,13 +228,15 @@ def learn_quality(texts: DataFrame, labels: DataFrame, key_col: str = "doc_id",
 
     vectors = learn_word_vectors(texts, text_col)
     share = F.xxhash64(F.col("key").cast("string")).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    # about 2 * texts_per_label small rows
     chosen = labelled.where(share < F.when(F.col("good") == 1, texts_per_label / sizes[1]).otherwise(texts_per_label / sizes[0]))
+    sample = usable.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).join(F.broadcast(chosen.distinct()), "key")
 
     @F.pandas_udf("array<double>")
     def pool(part: pd.Series) -> pd.Series:
         return pd.Series(list(pooled(part, vectors)))
 
-    rows = chosen.select("key", "good", pool("text").alias("x")).orderBy("key").toPandas()
+    rows = sample.select("key", "good", pool("text").alias("x")).toPandas().sort_values("key", kind="stable")
     x, y = np.array(rows["x"].to_list()).reshape(-1, POOLED), rows["good"].to_numpy(float)
     if not 0 < y.sum() < len(y):
         return QualityModel(vectors, None, base)

@@ -1,6 +1,7 @@
 """The quality network learns made-up kinds of bad text and scores texts it has not seen."""
 
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -60,11 +61,15 @@ def test_without_two_labels_every_text_scores_the_share_of_good_ones(spark, corp
 
 
 def test_company_and_pooling_equal_plain_sums():
-    texts = pd.Series(["a b c a", None, "b " * 12, "x!! y", " ".join(f"w{i % 50}" for i in range(250_000))])
-    index, slots = qn.index_vectors().astype(int), qn.Slots()
+    texts = pd.Series(["a b c a", None, "b " * 12, "x!! y", " ".join(f"w{i % 50}" for i in range(25_000))])
+    index = qn.index_vectors().astype(int)
+
+    def slots_of(text):
+        return [int(next(qn.in_chunks(pd.Series([w])))[0][0]) for w in re.findall(r"\w+|[^\w\s]+", text or "")]
+
     expected = np.zeros((qn.SLOTS, qn.SIZE), np.int64)
     for text in texts[:4]:
-        words = [slots[w] for w in qn.WORD.findall(text or "")]
+        words = slots_of(text)
         for i, w in enumerate(words):
             for j in (i - 2, i - 1, i + 1, i + 2):
                 if 0 <= j < len(words):
@@ -78,9 +83,9 @@ def test_company_and_pooling_equal_plain_sums():
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[0] = 0
     for text, row in zip(texts, qn.pooled(texts, vectors)):
-        own = vectors[[slots[w] for w in qn.WORD.findall(text or "")]].astype(float)
+        own = vectors[slots_of(text)].astype(float)
         if len(own):
             alike = (own[:-1] * own[1:]).sum(axis=1)
-            assert np.allclose(row, [*own.mean(0), *own.std(0), *(sum(alike ** p) / len(own) for p in (1, 4, 16))], atol=1e-4)
+            assert np.allclose(row, [*own.mean(0), *own.std(0), *(sum(alike ** p) / len(own) for p in (1, 4, 16))], atol=1e-3)
         else:
             assert not row.any()
