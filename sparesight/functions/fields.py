@@ -110,9 +110,10 @@ def date_stamp(d, style: str = "compact") -> Column:
     return F.date_format(col(d), fmt)
 
 
-def audit_comment(c, stamp: str, default: str, width: int = 57) -> Column:
+def audit_comment(c, stamp: str | Column, default: str, width: int = 57) -> Column:
     """Comment padded with blanks or cut to ``width`` characters, then ``-stamp``."""
-    return F.concat(F.rpad(F.coalesce(col(c), F.lit(default)), width, " "), F.lit("-" + stamp))
+    stamp = F.lit(stamp) if isinstance(stamp, str) else stamp
+    return F.concat(F.rpad(F.coalesce(col(c), F.lit(default)), width, " "), F.lit("-"), stamp)
 
 
 def render_text(c, null_as: str = "") -> Column:

@@ -108,8 +108,8 @@ def enrich_parts(parts: DataFrame, sourcing: DataFrame, suppliers: DataFrame) ->
 
 def grouped_open_lines(lines: DataFrame, groups: DataFrame,
                        warehouses: Sequence[str] = REPORT_WAREHOUSES,
-                       statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
-    """Distinct open lines of grouped customers, one row per group and line.
+                       statuses: Sequence[str] = OPEN_STATUSES, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct open lines of grouped customers, one row per group and line, with the columns ``keep``.
 
     Lines of customers in no group are dropped by a semi join against the
     (small, size-checked by the planner) membership before the line
@@ -119,7 +119,7 @@ def grouped_open_lines(lines: DataFrame, groups: DataFrame,
     open_lines = (open_order_lines(lines, warehouses, statuses)
                   .withColumn("cust", trim_blanks("customer_id"))
                   .join(members.select("cust"), "cust", "left_semi")
-                  .select("order_no", "line_no", "part_no", "wh", "cust", "qty"))
+                  .select("order_no", "line_no", "part_no", "wh", "cust", "qty", *keep))
     return distinct_order_lines(open_lines).join(members, "cust")
 
 

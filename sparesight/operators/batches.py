@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparesight.session import materialize
+
 # Rows of one batch handled together in one window partition.
 SEGMENT_WIDTH = 1 << 16
 
@@ -119,3 +121,21 @@ def copies_of(df: DataFrame, cols: Sequence[str], name: str = "copies") -> DataF
     renamed = counts.select(*[F.col(c).alias(f"_k_{c}") for c in cols], name)
     cond = [df[c].eqNullSafe(renamed[f"_k_{c}"]) for c in cols]
     return df.join(renamed, cond, "left").drop(*[f"_k_{c}" for c in cols])
+
+
+def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str, name: str = "so_far") -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the row and all rows before it in ``order``, within ``by``.
+
+    For groups too large for one task, whatever the spread of the order
+    columns. Rows are dealt to tasks by ranges of the order and stored once, so
+    that the ranges stay the same for both steps: sums within a range, and the
+    sums of all earlier ranges, of which there are no more than tasks.
+    """
+    by = list(by)
+    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    upto = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(*by, "_range").agg(F.sum(value).alias("_sum"))
+    earlier = sums.select(*by, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    return (ranged.withColumn("_within", F.sum(value).over(upto)).join(earlier, [*by, "_range"])
+            .withColumn(name, F.col("_before") + F.col("_within")).drop("_range", "_within", "_before"))

@@ -73,3 +73,33 @@ def document_outbox(documents: DataFrame, matches: DataFrame, location: str) ->
                     F.concat(F.lit("Part numbers in "), "file_name").alias("subject"),
                     F.format_string("%s mentions %d part numbers, %d of them different. The attached list has them "
                                     "in order of appearance.", "file_name", found, parts).alias("body")))
+
+
+def named_parts(worklist: DataFrame, requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """Nine-digit numbers named anywhere: ``named_no``, with the distinct captures and documents and the request rows that name it."""
+    sources = [worklist.select(F.col("pn").cast("string").alias("named_no"), F.col("event_id").alias("by"), F.lit("captures").alias("in")).distinct(),
+               requests.select(F.col("pn").cast("string").alias("named_no"), F.lit(None).cast("long").alias("by"), F.lit("requests").alias("in")),
+               matches.select(F.col("part_no").alias("named_no"), F.col("doc_id").alias("by"), F.lit("documents").alias("in")).distinct()]
+    rows = sources[0].unionByName(sources[1]).unionByName(sources[2]).where(F.col("named_no").rlike(r"^[0-9]{9}\z"))
+    return rows.groupBy("named_no").agg(*[F.count_if(F.col("in") == s).alias(s) for s in ("captures", "requests", "documents")])
+
+
+def one_digit_keys(numbers: DataFrame, column: str, digits: int = 9) -> DataFrame:
+    """Each number once for every digit, with that digit's ``place`` and the ``others`` without it.
+
+    Two numbers differ in one place, or in none, exactly when they share a key,
+    so near numbers are found by an equi-join instead of comparing all pairs.
+    """
+    return (numbers.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(digits))))
+            .withColumn("others", F.expr(f"concat(left({column}, place - 1), substring({column}, place + 1))")))
+
+
+def part_number_corrections(named: DataFrame, parts: DataFrame) -> DataFrame:
+    """Known parts that differ in exactly one digit from a named number that is not known itself.
+
+    Numbers are counted before the search, so how often one is named changes neither its corrections nor their cost.
+    """
+    known = parts.where(F.col("part_no").rlike(r"^[0-9]{9}\z")).select("part_no").distinct()
+    unknown = named.join(parts.select(F.col("part_no").alias("named_no")), "named_no", "left_anti")
+    near = one_digit_keys(unknown, "named_no").join(one_digit_keys(known, "part_no"), ["place", "others"])
+    return near.select("named_no", "part_no", "place", "captures", "requests", "documents")

@@ -18,12 +18,13 @@ skipped list and the per-file counts all come from one pass.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparesight.functions.fields import (audit_comment, clamp_weekday, fill_zero, trim_code,
-                                         truncate_to_long, week_code, week_code_of, zero_fill)
+from sparesight.functions.fields import (audit_comment, clamp_weekday, date_stamp, fill_zero, trim_code,
+                                         truncate_to_long, utc_date, week_code, week_code_of, zero_fill)
 from sparesight.session import materialize
 from sparesight.operators.batches import copies_of, first_stop, number_rows, number_runs, previous_values
 
@@ -80,38 +81,68 @@ def open_po_lines(po_lines: DataFrame) -> DataFrame:
     return po_lines.groupBy("po", "po_line").agg(F.bool_or("is_open").alias("is_open"))
 
 
-def classify_promise_updates(updates: DataFrame, po_lines: DataFrame, as_of: dt.date) -> DataFrame:
-    """Every promise update row with ``stage``: the step that drops it, or ``applied``/``skipped``.
+def staged_updates(updates: DataFrame, week: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Every promise update row with ``stage``: the step before the open-line check that drops it, NULL if it is due.
 
-    The classified rows are materialized once in the shared checkpoint folder,
-    because the plan, the skipped list and the summary all read them and the
-    repeated-row and stop checks join aggregates back to the rows.
-
-    Stages: ``duplicates``, ``past``, ``stopped``, ``current_week``,
-    ``applied``, ``skipped``; ``skip_reason`` is ``closed`` or ``unknown``.
+    ``week`` is the current week at the time the file is worked off; ``keep`` names further columns to carry along.
     """
-    cw = week_code_of(as_of)
     rows = updates.select("batch_id", "seq", "source_file",
                           fill_zero("po").cast("long").alias("po"), fill_zero("po_line").cast("int").alias("po_line"),
                           fill_zero("new_week").cast("int").alias("new_week"),
-                          fill_zero("new_day").cast("int").alias("new_day"), "note")
+                          fill_zero("new_day").cast("int").alias("new_day"), "note", *keep)
     rows = copies_of(rows, ["batch_id", "po", "po_line", "new_week", "new_day", "note"])
     dup = F.col("copies") > 1
-    past = F.col("new_week") < cw
+    past = F.col("new_week") < week
     zero = (F.col("po") == 0) | (F.col("po_line") == 0) | (F.col("new_week") == 0) | (F.col("new_day") == 0)
     rows = first_stop(rows, ["batch_id"], "seq", ~dup & ~past & zero)
     stopped = F.col("stop_at").isNotNull() & (F.col("seq") >= F.col("stop_at"))
-    current = F.col("new_week") == cw
-    lines = open_po_lines(po_lines)
-    rows = rows.join(lines, ["po", "po_line"], "left")
-    stage = (F.when(dup, F.lit("duplicates")).when(past, F.lit("past")).when(stopped, F.lit("stopped"))
-             .when(current, F.lit("current_week"))
-             .when(F.coalesce(F.col("is_open"), F.lit(False)), F.lit("applied")).otherwise(F.lit("skipped")))
+    return rows.withColumn("stage", F.when(dup, "duplicates").when(past, "past").when(stopped, "stopped")
+                           .when(F.col("new_week") == week, "current_week"))
+
+
+def classify_promise_updates(updates: DataFrame, po_lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every promise update row with ``stage``: the step that drops it, or ``applied``/``skipped``.
+
+    The classified rows are materialized once in the shared checkpoint folder,
+    because the plan, the skipped list and the summary all read them and the
+    repeated-row and stop checks join aggregates back to the rows.
+
+    Stages: ``duplicates``, ``past``, ``stopped``, ``current_week``,
+    ``applied``, ``skipped``; ``skip_reason`` is ``closed`` or ``unknown``.
+    """
+    rows = staged_updates(updates, F.lit(week_code_of(as_of))).join(open_po_lines(po_lines), ["po", "po_line"], "left")
+    final = F.when(F.coalesce("is_open", F.lit(False)), "applied").otherwise("skipped")
     skip_reason = F.when(F.col("is_open").isNull(), F.lit("unknown")).otherwise(F.lit("closed"))
-    return materialize(rows.withColumn("stage", stage).withColumn(
+    return materialize(rows.withColumn("stage", F.coalesce("stage", final)).withColumn(
         "skip_reason", F.when(F.col("stage") == "skipped", skip_reason)))
 
 
+def backlog_updates(updates: DataFrame, po_lines: DataFrame, default_comment: str = DEFAULT_COMMENT) -> DataFrame:
+    """Promise updates that were due when their file was uploaded, and what to do with each now.
+
+    ``updates`` has the upload day of each file in ``uploaded_on``; without one
+    nothing is due. A line was open at the end of that day if it is open now or
+    was changed later, because closing a line is its last change. ``outcome`` is
+    ``closed`` if the line is closed now, ``overtaken`` if it was changed after
+    that day or a later upload (then file, then row) updates it too, else
+    ``apply``: at most one update of a line, whatever the order of the files.
+    """
+    due = (staged_updates(updates.where("uploaded_on IS NOT NULL"), week_code("uploaded_on"), keep=["uploaded_on"])
+           .where("stage IS NULL"))
+    lines = po_lines.groupBy("po", "po_line").agg(F.bool_or("is_open").alias("is_open"), F.max("changed_at").alias("changed_at"))
+    changed_later = utc_date("changed_at") > F.col("uploaded_on")
+    rows = due.join(lines, ["po", "po_line"]).withColumn("changed_later", F.coalesce(changed_later, F.lit(False)))
+    rows = materialize(rows.where("is_open OR changed_later"))
+    place = F.struct("uploaded_on", "batch_id", "seq")
+    last = rows.groupBy("po", "po_line").agg(F.max(place).alias("last"))
+    outcome = (F.when(~F.col("is_open"), "closed").when(F.col("changed_later") | (F.col("last") > place), "overtaken")
+               .otherwise("apply"))
+    comment = audit_comment("note", date_stamp("uploaded_on"), default_comment, COMMENT_WIDTH)
+    return (rows.join(last, ["po", "po_line"])
+            .select("batch_id", "seq", "uploaded_on", "po", "po_line", "new_week", clamp_weekday("new_day").alias("new_day"),
+                    outcome.alias("outcome"), comment.alias("comment")))
+
+
 PLAN_COLUMNS = ("batch_id", "seq", "po", "po_line", "new_week", "new_day", "comment", "run")
 
 

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from sparesight.functions.fields import trim_code, utc_date, week_code
 from sparesight.functions.identifiers import normalize_part_number
+from sparesight.operators.batches import running_totals
 
 # Route policy: supplier, destination, valid air suppliers, air limit in kg with
 # back orders, air limit without back orders (None: never by air), surface mode.
@@ -392,3 +393,23 @@ def replaced_parts(decided: DataFrame, chains: DataFrame, stock: DataFrame, ware
     return (lines.join(listed, ["supplier", "successor"], "left").join(available, "part_no", "left")
             .select("seq", "supplier", "pn", "sug_qty", "successor",
                     F.coalesce("suggested", F.lit(False)).alias("suggested"), "successor_avail"))
+
+
+def air_budget_plan(decided: DataFrame, budget_share: tuple[int, int] = (1, 2)) -> DataFrame:
+    """Lines decided for air freight, cut to a weight budget for each destination.
+
+    The budget is a share of the weight of all those lines, given as numerator
+    and denominator. Lines stay on air by back orders, most first, then by
+    ``seq``, as long as the weight of all lines up to and with them is within the
+    budget; the rest take the route's surface mode. Negative weights count as 0.
+    """
+    share, of = budget_share
+    air = decided.where(F.col("mode") == "air").select(
+        "seq", "destination", "surface", "backorders", F.greatest("line_weight", F.lit(0)).cast("decimal(33,3)").alias("weight"))
+    ranked = running_totals(air, ["destination"], [F.desc("backorders"), F.asc("seq")], "weight", "used")
+    totals = air.groupBy("destination").agg(F.sum("weight").alias("all"))
+    fits = F.col("used") * of <= F.col("all") * share
+    return (ranked.join(totals, "destination")
+            .select("seq", "destination", "backorders", F.col("weight").cast("double").alias("line_weight"),
+                    F.col("used").cast("double").alias("used_weight"),
+                    F.when(fits, F.lit("air")).otherwise(F.col("surface")).alias("mode")))

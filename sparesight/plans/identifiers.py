@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sparesight.operators import identifiers as ids
+from sparesight.operators.replenishment import worklist_lines
 from sparesight.plans.availability import DEFAULT_AS_OF
 from sparesight.sources.sinks import write_report
 from sparesight.sources.tables import Tables
@@ -38,6 +39,13 @@ def snippet_identifiers(spark: SparkSession, root: str) -> DataFrame:
     return ids.snippet_identifiers(Tables(spark, root).clip_events)
 
 
+def part_number_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Known parts one digit away from unknown numbers in captures, order requests and documents."""
+    t = Tables(spark, root)
+    named = ids.named_parts(worklist_lines(t.clip_events), t.order_requests, ids.document_part_numbers(t.part_docs))
+    return ids.part_number_corrections(named, t.part_master)
+
+
 def scan_documents(spark: SparkSession, documents: DataFrame, output_root: str,
                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Write the dated match list of ``documents`` and one outgoing message record per document.

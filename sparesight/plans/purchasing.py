@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparesight.operators import purchasing as pu
 from sparesight.plans.availability import DEFAULT_AS_OF
+from sparesight.session import materialize
+from sparesight.sources.sinks import write_snapshot
 from sparesight.sources.tables import Tables
 
 
@@ -61,3 +63,17 @@ def promise_change_log(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
 def supplier_promise_slippage(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per supplier, how far the uploaded promise-date files moved its PO lines."""
     return pu.supplier_slippage(promise_change_log(spark, root, as_of), Tables(spark, root).po_lines)
+
+
+def work_off_backlog(updates: DataFrame, po_lines: DataFrame, output_root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Work off promise-date files that were left lying, and write the new PO snapshot to ``po_snapshot``.
+
+    ``updates`` are promise updates with the day each file was uploaded in
+    ``uploaded_on``. Each is judged by the PO lines as they stood on that day,
+    and never overwrites a later change. Returns every update that was due then,
+    with its ``outcome``.
+    """
+    judged = materialize(pu.backlog_updates(updates, po_lines))
+    winners = pu.winning_updates(judged.where("outcome = 'apply'"))
+    write_snapshot(pu.apply_updates(po_lines, winners, pu.run_timestamp(as_of)), f"{output_root.rstrip('/')}/po_snapshot")
+    return judged.drop("comment")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparesight.functions.fields import date_stamp
-from sparesight.operators import replacements
+from sparesight.operators import reordering, replacements
 from sparesight.operators import replenishment as rp
 from sparesight.operators.orders import REPORT_WAREHOUSES
 from sparesight.operators.reporting import column_widths
@@ -131,3 +131,21 @@ def replaced_part_worklist(spark: SparkSession, root: str) -> DataFrame:
     """The part to order instead, for every line erased because its part was replaced."""
     return rp.replaced_parts(rp.decide(Tables(spark, root).replen_suggestions), replacement_chain_resolution(spark, root),
                              Tables(spark, root).stock_levels, REPORT_WAREHOUSES)
+
+
+def reorder_suggestion_run(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, cover_weeks: int = 8) -> DataFrame:
+    """Which parts to reorder from which supplier, and how many: the list that decisions start from."""
+    t = Tables(spark, root)
+    return reordering.reorder_suggestions(t.part_master, t.part_sourcing, t.order_lines, t.stock_levels, t.po_lines, as_of,
+                                          cover_weeks)
+
+
+def air_budget_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Air freight cut to half its weight for each destination: the most urgent lines stay on air."""
+    return rp.air_budget_plan(rp.decide(Tables(spark, root).replen_suggestions))
+
+
+def surplus_stock_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Available stock of warehouse 05 shared out to the customer groups that order each listed part."""
+    t = Tables(spark, root)
+    return reordering.surplus_offers(t.part_master, t.part_sourcing, t.stock_levels, t.order_lines, t.customer_groups)

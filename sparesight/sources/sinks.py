@@ -60,22 +60,22 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Versions of a snapshot table whose write finished, oldest first."""
+def committed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the folders under ``root`` that begin with ``prefix`` and whose write finished, in order."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
     names = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
             names.append(name)
     return sorted(names)
 
 
 def latest_snapshot_path(spark: SparkSession, root: str, before: str | None = None) -> str | None:
     """Folder of the newest complete version of a snapshot table, if any; ``before`` leaves out that version and later ones."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < f"version={before}"]
+    versions = [v for v in committed_folders(spark, root, "version=") if before is None or v < f"version={before}"]
     return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
 
 

@@ -14,6 +14,7 @@ them on disk. ``max_files_per_trigger`` bounds how much one micro-batch reads.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ from sparesight.functions.fields import trim_blanks
 from sparesight.operators import identifiers as ids
 from sparesight.operators import purchasing as pu
 from sparesight.operators import replenishment as rp
+from sparesight.operators.availability import for_each_group
+from sparesight.operators.availability_changes import CHANGE_COLUMNS, VALUES, report_changes
 from sparesight.operators.orders import OPEN_STATUSES, REPORT_WAREHOUSES, group_members, open_order_lines
 from sparesight.plans.availability import DEFAULT_AS_OF
-from sparesight.session import job_dir
-from sparesight.sources.sinks import latest_snapshot_path, write_snapshot
+from sparesight.session import job_dir, materialize
 from sparesight.sources.tables import Tables, stream_table
 from sparesight.streaming.sinks import UpsertLog, run_to_end, start_append, start_batches, start_upsert
 
@@ -190,7 +192,9 @@ def order_request_stream(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
 
 # Promise-date files merged into the PO snapshot.
 
-SNAPSHOT_STATE = ("_won_batch", "_won_seq")
+def po_table(path: str) -> UpsertLog:
+    """The PO lines with every update applied so far, kept as a base and small change sets."""
+    return UpsertLog(path, ["po", "po_line"])
 
 
 def initial_snapshot(po_lines: DataFrame) -> DataFrame:
@@ -199,45 +203,100 @@ def initial_snapshot(po_lines: DataFrame) -> DataFrame:
                            F.lit(None).cast("long").alias("_won_batch"), F.lit(None).cast("long").alias("_won_seq"))
 
 
-def merge_plan(snapshot: DataFrame, plan: DataFrame, changed_at: dt.datetime) -> DataFrame:
-    """Merge planned updates into a snapshot; an update replaces the line's values only if
-    its ``(batch_id, seq)`` is greater than that of the update already applied, so the
-    result does not depend on the order batches arrive in and merging twice changes nothing."""
-    win = pu.winning_updates(plan)
-    newer = F.col("w").isNotNull() & (
-        F.col("_won_batch").isNull()
-        | (F.struct(F.col("w.batch_id"), F.col("w.seq")) > F.struct(F.col("_won_batch"), F.col("_won_seq"))))
-    return (snapshot.join(win, ["po", "po_line"], "left")
+def changed_lines(snapshot: DataFrame, plan: DataFrame, changed_at: dt.datetime) -> DataFrame:
+    """The lines of a snapshot that planned updates change, with their new values.
+
+    An update replaces a line's values only if its ``(batch_id, seq)`` is greater
+    than that of the update already applied, so the result does not depend on
+    the order batches arrive in, and applying a plan twice changes nothing.
+    """
+    newer = F.col("_won_batch").isNull() | (F.struct("w.batch_id", "w.seq") > F.struct("_won_batch", "_won_seq"))
+    return (snapshot.join(pu.winning_updates(plan), ["po", "po_line"]).where(newer)
             .select("po", "po_line", "supplier_id", "part_no", "order_qty", "is_open",
-                    F.when(newer, F.col("w.new_week")).otherwise(F.col("prom_week")).alias("prom_week"),
-                    F.when(newer, F.col("w.new_day")).otherwise(F.col("prom_day")).alias("prom_day"),
-                    F.when(newer, F.col("w.comment")).otherwise(F.col("note")).alias("note"),
-                    F.when(newer, F.lit(changed_at)).otherwise(F.col("changed_at")).alias("changed_at"),
-                    (F.col("updated") | newer).alias("updated"),
-                    F.when(newer, F.col("w.batch_id")).otherwise(F.col("_won_batch")).alias("_won_batch"),
-                    F.when(newer, F.col("w.seq")).otherwise(F.col("_won_seq")).alias("_won_seq")))
+                    F.col("w.new_week").alias("prom_week"), F.col("w.new_day").alias("prom_day"), F.col("w.comment").alias("note"),
+                    F.lit(changed_at).alias("changed_at"), F.lit(True).alias("updated"),
+                    F.col("w.batch_id").alias("_won_batch"), F.col("w.seq").alias("_won_seq")))
 
 
-def start_promise_updates(spark: SparkSession, root: str, snapshots: str, checkpoint: str,
+def start_promise_updates(spark: SparkSession, root: str, table: UpsertLog, checkpoint: str,
                           as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None, **trigger):
-    """Plan each arriving promise file and merge it into a new version of the PO snapshot."""
+    """Plan each arriving promise file and write the PO lines that it changes into ``table``."""
     po_lines = Tables(spark, root).po_lines
     changed_at = pu.run_timestamp(as_of)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        version = f"{epoch_id:012d}"  # a replayed batch starts from the version before its own
-        current = latest_snapshot_path(session, snapshots, before=version)
-        snapshot = session.read.parquet(current) if current else initial_snapshot(po_lines)
+        if not table.has_rows(session, before=epoch_id):
+            table.write_base(initial_snapshot(po_lines), epoch_id)
         plan = pu.promise_update_plan(batch, po_lines, as_of)
-        write_snapshot(merge_plan(snapshot, plan, changed_at), snapshots, version=version)
+        # a replayed micro-batch starts from the state before its own changes
+        table.write_batch(changed_lines(table.read(session, before=epoch_id), plan, changed_at), epoch_id)
     return start_batches(stream_table(spark, root, "promise_updates", max_files_per_trigger), handle, checkpoint, **trigger)
 
 
 def promise_update_stream(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The PO snapshot after every promise file that has arrived."""
     base = job_dir(spark, "promise_update_stream", root)
-    run_to_end(start_promise_updates(spark, root, f"{base}/snapshots", f"{base}/checkpoint", as_of))
-    current = latest_snapshot_path(spark, f"{base}/snapshots")
-    snapshot = spark.read.parquet(current) if current else initial_snapshot(Tables(spark, root).po_lines)
+    table = po_table(f"{base}/po_lines")
+    run_to_end(start_promise_updates(spark, root, table, f"{base}/checkpoint", as_of))
+    snapshot = table.read(spark) if table.has_rows(spark) else initial_snapshot(Tables(spark, root).po_lines)
     return snapshot.select(*pu.SNAPSHOT_COLUMNS)
+
+
+# The availability report kept current, with its changes day by day.
+
+@dataclass(frozen=True)
+class AvailabilityFeed:
+    """The order lines and stock counts received so far, and the report changes of every group and part."""
+
+    lines: UpsertLog
+    stock: UpsertLog
+    changes: UpsertLog
+
+    @classmethod
+    def under(cls, path: str) -> AvailabilityFeed:
+        return cls(UpsertLog(f"{path}/lines", ["order_no", "line_no"]), UpsertLog(f"{path}/stock", ["part_no", "warehouse"]),
+                   UpsertLog(f"{path}/changes", ["group_name", "part_no"]))
+
+    def read_changes(self, spark: SparkSession) -> DataFrame:
+        """Every change of a report row, by day."""
+        found = self.changes.read(spark).select("group_name", "part_no", F.inline("changes"))
+        return found.select(*[F.col(c).try_cast("long").alias(c) if c == "part_no" else c for c in CHANGE_COLUMNS])
+
+    def read_report(self, spark: SparkSession) -> DataFrame:
+        """The report as it stands: the values after the last change of each row that was not removed."""
+        last = F.element_at(F.array_sort("changes"), -1)
+        return (self.changes.read(spark).where(F.size("changes") > 0).withColumn("last", last).where("last.change != 'removed'")
+                .select("group_name", F.col("part_no").try_cast("long").alias("part_no"), *[F.col(f"last.{c}") for c in VALUES]))
+
+
+def start_availability_feed(spark: SparkSession, root: str, feed: AvailabilityFeed, checkpoint: str,
+                            max_files_per_trigger: int | None = None, **trigger):
+    """Work out the report changes of the parts that arriving order lines and stock counts name; other parts stay as they are."""
+    t = Tables(spark, root)
+    arrived = (stream_table(spark, root, "order_lines", max_files_per_trigger).select(F.struct("*").alias("line"))
+               .unionByName(stream_table(spark, root, "stock_levels", max_files_per_trigger).select(F.struct("*").alias("count")),
+                            allowMissingColumns=True))
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        batch = materialize(batch)
+        # deliveries of one line or count are equal
+        feed.lines.write_batch(batch.where("line IS NOT NULL").select("line.*").distinct(), epoch_id)
+        feed.stock.write_batch(batch.where("count IS NOT NULL").select("count.*").distinct(), epoch_id)
+        named = batch.select(F.coalesce("line.part_no", "count.part_no").alias("part_no")).distinct()
+        lines, stock = (log.read(session, before=epoch_id + 1).join(named, "part_no", "left_semi") for log in (feed.lines, feed.stock))
+        changes = (report_changes(t.part_master, t.part_sourcing, stock, lines, t.customer_groups)
+                   .groupBy("group_name", "part_no").agg(F.collect_list(F.struct("day", "change", *VALUES)).alias("changes")))
+        # a row without changes replaces those it had before
+        every = for_each_group(named, t.customer_groups).join(changes, ["group_name", "part_no"], "left")
+        feed.changes.write_batch(every.withColumn("changes", F.coalesce("changes", F.array())), epoch_id)
+    return start_batches(arrived, handle, checkpoint, **trigger)
+
+
+def availability_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Day by day, the availability report rows that changed, from streams of order lines and stock counts."""
+    base = job_dir(spark, "availability_change_feed", root)
+    feed = AvailabilityFeed.under(base)
+    run_to_end(start_availability_feed(spark, root, feed, f"{base}/checkpoint"))
+    return feed.read_changes(spark)

@@ -10,7 +10,7 @@ from sparesight.operators import purchasing as pu
 from sparesight.schemas import ORDER_REQUEST_CSV, ORDER_REQUESTS, PROMISE_UPDATE_CSV, PROMISE_UPDATES
 from sparesight.sources.files import read_batches, read_documents
 from sparesight.sources.jdbc import read_jdbc, run_sql
-from sparesight.sources.sinks import (committed_versions, folder_value, read_snapshot, write_report, write_snapshot)
+from sparesight.sources.sinks import (committed_folders, folder_value, read_snapshot, write_report, write_snapshot)
 
 AS_OF = dt.date(2024, 6, 12)
 
@@ -98,7 +98,7 @@ def test_snapshots_expose_only_complete_versions(spark, scratch):
     df = spark.createDataFrame([(1, "a")], "k int, v string")
     write_snapshot(df, scratch, version="0001")
     os.makedirs(os.path.join(scratch, "version=0002"))  # a write that never finished
-    assert committed_versions(spark, scratch) == ["version=0001"]
+    assert committed_folders(spark, scratch, "version=") == ["version=0001"]
     write_snapshot(df.withColumn("v", F.lit("b")), scratch, version="0003")
     assert read_snapshot(spark, scratch).collect()[0].v == "b"
 

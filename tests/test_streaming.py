@@ -78,10 +78,9 @@ def test_promise_stream_independent_of_batch_order(spark, scratch):
             if not os.path.exists(os.path.join(land_dir, "po_lines.parquet")) else None
     for i, b in enumerate(batch_ids):
         land(spark, updates.where(F.col("batch_id") == b), land_dir, "promise_updates", i)
-        run_to_end(jobs.start_promise_updates(spark, land_dir, os.path.join(scratch, "snap"),
-                                              os.path.join(scratch, "ck"), AS_OF))
-    from sparesight.sources.sinks import read_snapshot
-    streamed = read_snapshot(spark, os.path.join(scratch, "snap")).select(*pu.SNAPSHOT_COLUMNS)
+        table = UpsertLog(os.path.join(scratch, "po"), ["po", "po_line"], fold_every=4)
+        run_to_end(jobs.start_promise_updates(spark, land_dir, table, os.path.join(scratch, "ck"), AS_OF))
+    streamed = table.read(spark).select(*pu.SNAPSHOT_COLUMNS)
     plan = pu.promise_update_plan(updates, po_lines, AS_OF)
     batch = pu.apply_updates(po_lines, pu.winning_updates(plan), pu.run_timestamp(AS_OF))
     assert sorted(streamed.collect()) == sorted(batch.collect())
