@@ -9,7 +9,8 @@ are found through a graph of their neighbours held in memory. A query reads the
 lists whose centroids lie within a ratio of its reach, the distance at which the
 lists hold enough vectors for an answer. That ratio is measured: the exact
 neighbours of some queries show how far the lists lie that hold them, so the
-share of neighbours found does not fall as tables grow.
+share of neighbours found does not fall as tables grow. The nearest few lists are
+read first. All others return only what beats the last of the neighbours found there.
 """
 
 from __future__ import annotations
@@ -95,6 +96,29 @@ class CentroidGraph:
             best = found
 
 
+    def within(self, points: np.ndarray, sizes: np.ndarray, least: int, ratio: float) -> list[np.ndarray]:
+        """For each point the centroids found within ``ratio`` times its reach, nearest first.
+
+        The reach is the distance at which the nearest lists hold ``least``
+        entries together. The walk is repeated with more centroids for points that need them.
+        """
+        found, todo, width = [None] * len(points), np.arange(len(points)), 16
+        while len(todo):
+            if width * self.links.shape[1] >= len(self.centroids):  # the walk would look at all of them anyway
+                gaps = np.sqrt(_gaps(points[todo], self.centroids))
+                near = np.argsort(gaps, axis=1, kind="stable")
+                gaps = np.take_along_axis(gaps, near, axis=1)
+            else:
+                near, gaps = self.search(points[todo], width)
+            enough = (np.cumsum(sizes[near], axis=1) < least).sum(axis=1)
+            reach = ratio * gaps[np.arange(len(todo)), np.minimum(enough, near.shape[1] - 1)]
+            done = (near.shape[1] == len(self.centroids)) | ((enough < near.shape[1]) & (gaps[:, -1] > reach))
+            for i in np.flatnonzero(done):
+                found[todo[i]] = near[i][gaps[i] <= max(reach[i], gaps[i, 0])]
+            todo, width = todo[~done], width * 4
+        return found
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector is there, not zero, and has only finite components."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -148,7 +172,7 @@ def _relative_gaps(points: np.ndarray, centroids: np.ndarray, sizes: np.ndarray,
 def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_col: str = "embedding",
                        neighbours: int = 20, sample_rows: int = 20_000, list_rows: int = 400, most_lists: int = 4096,
                        border_ratio: float = 1.05, copies: int = 3, recall: float = 0.95,
-                       measured_queries: int = 250, block_rows: int = 4096) -> DataFrame:
+                       measured_queries: int = 250, block_rows: int = 4096, first_lists: int = 4) -> DataFrame:
     """The ``neighbours`` rows with the largest inner product found for each row that ``queries`` selects.
 
     Output ``query_id, rank, id, score``; ties go to the smaller id. Rows
@@ -157,7 +181,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_i
     stand for their smallest ids, so a large group of copies is one entry.
     The centroids are fitted on about ``sample_rows`` rows; all rows are indexed.
     Queries read as many lists as it takes for about ``measured_queries`` of them
-    to find the share ``recall`` of their exact neighbours.
+    to find the share ``recall`` of their exact neighbours. An empty table, or one without queries, gives no rows.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
                           F.coalesce(queries, F.lit(False)).alias("asks"))
@@ -210,29 +234,43 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_i
     @F.pandas_udf("array<int>")
     def near(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for frame in frames:
-            yield pd.Series([np.flatnonzero(g <= ratio * (1 + 1e-9)).tolist() for start in range(0, len(frame), 128)
-                             for g in relative(frame.iloc[start:start + 128])])
+            yield pd.Series([found for start in range(0, len(frame), 128) for found in graph.within(
+                _directions(frame.iloc[start:start + 128], longest), sizes, copies * (neighbours + 1), ratio * (1 + 1e-9))])
 
-    dealt = (postings.join(F.broadcast(blocks), "list")
-             .withColumn("block", F.pmod(F.xxhash64("vector"), F.col("blocks"))).drop("blocks"))
-    asked = (asks.select("id", "vector", F.explode(near("vector")).alias("list"))
-             .join(F.broadcast(blocks), "list")
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
+    dealt = stored(postings.join(F.broadcast(blocks), "list")
+                   .withColumn("block", F.pmod(F.xxhash64("vector"), F.col("blocks"))).drop("blocks"), "dealt-postings")
+    asked = stored(asks.select("id", "vector", near("vector").alias("lists")), "asked-lists")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
 
     def score(entry: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
         if entry.empty or query.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+            return pd.DataFrame({"query_id": np.zeros(0, np.int64), "ids": np.zeros(0, object), "score": np.zeros(0)})
         products = np.stack(query["vector"].to_list()).astype(float) @ np.stack(entry["vector"].to_list()).astype(float).T
         most = min(neighbours + 1, products.shape[1])
-        least = -np.partition(-products, most - 1, axis=1)[:, most - 1]
-        q, e = np.nonzero(products >= least[:, None])
+        least = np.maximum(-np.partition(-products, most - 1, axis=1)[:, most - 1], query["least"])
+        q, e = np.nonzero(products >= least.to_numpy()[:, None])
         return pd.DataFrame({"query_id": query["id"].to_numpy()[q], "ids": entry["ids"].to_numpy()[e],
                              "score": products[q, e]})
 
-    found = (dealt.groupBy("list", "block").cogroup(asked.groupBy("list", "block"))
-             .applyInPandas(score, "query_id long, ids array<long>, score double"))
-    pairs = (found.select("query_id", F.explode("ids").alias("id"), "score").where("id != query_id")
-             .groupBy("query_id", "id").agg(F.max("score").alias("score")))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours) \
-        .select("query_id", "rank", "id", "score")
+    def best(questions: DataFrame) -> DataFrame:
+        """The best ids of the given lists for ``id, vector, list, least``; scores below ``least`` are of no use."""
+        spread = (questions.join(F.broadcast(blocks), "list")
+                  .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
+        found = (dealt.groupBy("list", "block").cogroup(spread.groupBy("list", "block"))
+                 .applyInPandas(score, "query_id long, ids array<long>, score double"))
+        return found.select("query_id", F.explode("ids").alias("id"), "score").where("id != query_id")
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+        return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
+
+    # the nearest lists give a full answer, and the others only what is better than its last row
+    first = stored(ranked(best(asked.select("id", "vector", F.explode(F.slice("lists", 1, first_lists)).alias("list"),
+                                            F.lit(float("-inf")).alias("least")))), "first-neighbours")
+    # the same product may differ in its last digits when it is computed among others
+    last = first.where(F.col("rank") == neighbours).select(
+        F.col("query_id").alias("id"), (F.col("score") - F.abs("score") * 1e-9).alias("least"))
+    rest = (asked.withColumn("lists", F.slice("lists", first_lists + 1, most_lists * 2)).where(F.size("lists") > 0)
+            .join(last, "id", "left").select("id", "vector", F.explode("lists").alias("list"),
+                                             F.coalesce("least", F.lit(float("-inf"))).alias("least")))
+    return ranked(first.select("query_id", "id", "score").unionByName(best(rest))).select("query_id", "rank", "id", "score")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
-from sparesight.llm.storage import stored
+from sparesight.llm.storage import numbered, stored
 from sparesight.operators.graphs import connected_components
 
 SHINGLE_WORDS = 5
@@ -286,13 +286,13 @@ def without_repeated(docs: DataFrame, text_col: str = "text", length_col: str |
     """The documents without the copies of earlier passages, all other columns unchanged.
 
     A document that loses all its text is dropped. ``length_col`` is set to
-    the new text's length. Rows are told apart by their place, so the input must be a stored table.
+    the new text's length. Rows are told apart by a number of their own.
     """
     @F.pandas_udf("string")
     def shortened(texts: pd.Series, units: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else without_units(t, u, least_words) for t, u in zip(texts, units)], dtype=object)
 
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = numbered(docs, "numbered-documents")
     cuts = (_repeated_units(rows.select("row", F.col(f"doc.{text_col}").alias("text")), "row", "text", least,
                             least_words, least_run_words)
             .groupBy("id").agg(F.collect_list(F.struct("start", "end", "copy")).alias("cut"))

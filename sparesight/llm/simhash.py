@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from sparesight.llm.storage import stored
+from sparesight.llm.storage import numbered, stored
 from sparesight.operators.graphs import connected_components
 
 SEED = 42
@@ -118,11 +118,9 @@ def one_of_each_group(docs: DataFrame, text_col: str = "text", shingle_words: in
                       max_bits: int = 3) -> DataFrame:
     """The documents with one row kept of each near-duplicate group, all columns unchanged.
 
-    Rows are told apart by their place in the input, not by an id column, so
-    repeated ids are handled; the input must therefore be a stored table,
-    whose rows keep their places when it is read again.
+    Rows are told apart by a number of their own, not by an id column, so repeated ids are handled.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = numbered(docs, "numbered-documents")
     groups = near_duplicate_groups(rows.select("row", F.col(f"doc.{text_col}").alias("text")), "row", "text",
                                    shingle_words, max_bits)
     dropped = groups.where(F.col("id") != F.col("group")).select(F.col("id").alias("row"))

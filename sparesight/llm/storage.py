@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparesight.session import shared_dir
 
@@ -22,6 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The rows as ``doc``, each with a number ``row`` that stays the same however often the table is read.
+
+    Spark numbers rows by their place in a scan, which depends on how many cores
+    the cluster has at that moment. So the numbers are stored with the rows.
+    """
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), name)
+
+
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Hand rows to Python workers this many at a time, for the rest of the session.
 

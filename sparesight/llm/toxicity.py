@@ -99,10 +99,12 @@ def learn_toxicity(texts: DataFrame, labels: DataFrame, key_col: str = "doc_id",
 
     A key labelled more than once counts as toxic if any label says so; keys
     and labels that are null are left out. Without toxic or without other
-    texts the model is only a bias.
+    texts the model is only a bias: the share of toxic texts, counting ten more texts of which one is toxic.
     """
     marks = (labels.select(F.col(key_col).alias("key"), F.col(label_col).cast("int").alias("toxic"))
              .where("key IS NOT NULL AND toxic IN (0, 1)").groupBy("key").agg(F.max("toxic").alias("toxic")))
+    # labels of other texts, such as those held out, don't count
+    marks = stored(marks.join(texts.select(F.col(key_col).alias("key")), "key", "left_semi"), "toxicity-labels")
     chosen = sample_per_label(marks, "toxic", "key", texts_per_label)
     # two labels: at most about 2 * texts_per_label small rows are sent to every executor
     sample = stored(texts.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"))
@@ -119,7 +121,7 @@ def learn_toxicity(texts: DataFrame, labels: DataFrame, key_col: str = "doc_id",
     rows = sample.select("toxic", features("text").alias("found")).collect()
     y = np.array([r.toxic for r in rows], float)
     if not rows or not ngrams:
-        return ToxicityModel({}, float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1))))
+        return ToxicityModel({}, float(np.log((y.sum() + 1) / (len(y) - y.sum() + 9))))
     x = np.zeros((len(rows), len(ngrams)), np.float32)
     for i, r in enumerate(rows):
         x[i, r.found] = 1

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from sparesight.llm.storage import stored
 from sparesight.session import shared_dir
 
-INDEX_SCHEMA = "id long, url string, digest string, file string, offset long, length long"
-RECORD_SCHEMA = ("id long, url string, record_type string, refers_to long, digest string, payload_bytes long, "
+# Ids are text within Python, because pandas turns whole numbers with nulls among them into floating point.
+INDEX_SCHEMA = "id string, url string, digest string, file string, offset long, length long"
+RECORD_SCHEMA = ("id string, url string, record_type string, refers_to string, digest string, payload_bytes long, "
                  "payload binary")
 RECORD_ID = "urn:x-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -30,7 +31,7 @@ BLOCK_BYTES = 32 << 20
 BATCH_BYTES = 16 << 20
 
 
-def build_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+def build_record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None,
                  date: str) -> bytes:
     """One packed record. A revisit names the record with the same payload and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -54,9 +55,8 @@ def parse_record(packed: bytes) -> tuple:
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = next(int(v) for k, _, v in (line.partition(b": ") for line in http.split(b"\r\n")) if k == b"Content-Length")
 
-    def page(name: str) -> int | None:
-        number = fields.get(name, "").strip("<>").removeprefix(RECORD_ID)
-        return int(number) if number else None
+    def page(name: str) -> str | None:
+        return fields.get(name, "").strip("<>").removeprefix(RECORD_ID) or None
     return (page("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], page("WARC-Refers-To"),
             fields["WARC-Payload-Digest"].removeprefix("sha1:"), size,
             payload if fields["WARC-Type"] == "response" else None)
@@ -70,7 +70,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     with the largest id is a response and the others revisit it. A null
     payload is an empty one. Every task attempt writes a file of its own, and
     the index names only files of attempts that succeeded, so a repeated task
-    leaves no record twice in the index. ``folder`` must be reachable by all
+    leaves no record twice in the index. An empty table gives an empty index. ``folder`` must be reachable by all
     executors.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -92,15 +92,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             for frame in frames:
                 index = []
                 for page_id, digest, url, body, refers_to in frame.itertuples(index=False):
-                    record = build_record(None if pd.isna(page_id) else int(page_id), url, body, digest,
-                                          None if pd.isna(refers_to) else int(refers_to), date)
+                    record = build_record(page_id, url, body, digest, refers_to, date)
                     out.write(record)
                     index.append((page_id, url, digest, name, offset, len(record)))
                     offset += len(record)
                 yield pd.DataFrame(index, columns=["id", "url", "digest", "file", "offset", "length"])
 
-    kinds = rows.join(revisits, ["id", "digest"], "left").select("id", "digest", "url", "payload", "refers_to")
-    return stored(kinds.mapInPandas(write, INDEX_SCHEMA), "archive-index")
+    kinds = (rows.join(revisits, ["id", "digest"], "left")
+             .select(F.col("id").cast("string"), "digest", "url", "payload", F.col("refers_to").cast("string")))
+    return stored(kinds.mapInPandas(write, INDEX_SCHEMA).withColumn("id", F.col("id").cast("long")), "archive-index")
 
 
 def read_records(index: DataFrame, folder: str, most_gap: int = 1 << 16) -> DataFrame:
@@ -123,12 +123,14 @@ def read_records(index: DataFrame, folder: str, most_gap: int = 1 << 16) -> Data
                 with store.open_input_file(f"{root}/{run['file'].iloc[0]}") as source:
                     data = source.read_at(int(last["offset"] + last["length"]) - start, start)
                 yield pd.DataFrame([parse_record(data[o - start:o - start + n])
-                                    for o, n in zip(run["offset"], run["length"])], columns=columns
-                                   ).astype({"id": "Int64", "refers_to": "Int64"})
+                                    for o, n in zip(run["offset"], run["length"])], columns=columns)
 
     placed = index.select("file", "offset", "length", F.floor(F.col("offset") / BLOCK_BYTES).alias("block"))
-    return (placed.repartition("file", "block").sortWithinPartitions("file", "offset")
-            .select("file", "offset", "length").mapInPandas(read, RECORD_SCHEMA))
+    # the index rows are small, but what they name is not: a task for each block's worth of records
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 0) // BLOCK_BYTES) + 1
+    return (placed.repartition(tasks, "file", "block").sortWithinPartitions("file", "offset")
+            .select("file", "offset", "length").mapInPandas(read, RECORD_SCHEMA)
+            .withColumns({c: F.col(c).cast("long") for c in ("id", "refers_to")}))
 
 
 def archive_folder(spark) -> str:
