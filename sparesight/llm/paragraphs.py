@@ -2,7 +2,8 @@
 
 A paragraph is a line of at least ``least_words`` words. Its sentences and
 table cells of that length are compared as well, so a passage is also found
-inside a longer line. A shorter piece is compared together with the words
+inside a longer line. Shorter pieces of a line are joined, up to borders that
+their own words set. What is still shorter is compared together with the words
 after it and with those before it, ``least_words`` in all, whatever line they are in.
 
 The signature of a paragraph or sentence is a MinHash over the set of its
@@ -23,6 +24,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -36,9 +38,11 @@ from sparesight.operators.graphs import connected_components
 SHINGLE_WORDS = 5
 BANDS = 6
 BAND_VALUES = 2
+MOST_JOINED_WORDS = 64
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, (BANDS, BAND_VALUES), dtype=np.uint64) * 2 + 1
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 PIECE_ENDS = tuple(x.encode() for x in (".", "!", "?", "|", '."', '!"', '?"', ".)", "。", "！", "？", "।", "؟"))
+LAST_BYTES = frozenset(end[-1] for end in PIECE_ENDS)
 WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -65,6 +69,27 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _joined(words: list[bytes], ends: list[int], least_words: int) -> Iterator[tuple[int, int, bool]]:
+    """The pieces of a line that end at ``ends``, with neighbouring short ones joined; long ones are marked.
+
+    Whether two short pieces are parted depends on the words of the first alone,
+    so the same passage is parted in the same places wherever it stands.
+    """
+    start = last = 0
+    for end in ends:
+        if end - last >= least_words:
+            if start < last:
+                yield start, last, False
+            yield last, end, True
+            start = end
+        elif crc32(b" ".join(words[last:end])) % 3 == 0 or end - start >= MOST_JOINED_WORDS:
+            yield start, end, False
+            start = end
+        last = end
+    if start < last:
+        yield start, last, False
+
+
 def _units(text: str | None, least_words: int) -> Iterator[tuple[dict, np.ndarray | None]]:
     """The parts of a text that are compared, each with its shingles if similar ones count and not only equal ones.
 
@@ -80,16 +105,17 @@ def _units(text: str | None, least_words: int) -> Iterator[tuple[dict, np.ndarra
 
     begin = 0
     for number, words in enumerate(lines):
-        ends = [i for i, word in enumerate(words, 1) if word.endswith(PIECE_ENDS)]
+        ends = [i for i, word in enumerate(words, 1) if word[-1] in LAST_BYTES and word.endswith(PIECE_ENDS)]
         if words and ends[-1:] != [len(words)]:
             ends.append(len(words))
         hashes = shingle_hashes(words) if len(words) >= least_words else None
         if hashes is not None and len(ends) > 1:
             yield unit(begin, begin + len(words), begin, begin + len(words), number), np.unique(hashes)
-        for a, b in zip([0, *ends], ends):
+        for a, b, long in _joined(words, ends, least_words):
             start, end = begin + a, begin + b
             if b - a >= least_words:
-                yield unit(start, end, start, end, number), np.unique(hashes[a:b - SHINGLE_WORDS + 1])
+                # sentences may be similar, joined short ones only equal
+                yield unit(start, end, start, end, number), np.unique(hashes[a:b - SHINGLE_WORDS + 1]) if long else None
                 continue
             for at in {start, end - least_words}:
                 if 0 <= at <= len(everything) - least_words:
