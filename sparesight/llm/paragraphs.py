@@ -2,18 +2,19 @@
 
 A paragraph is a line of at least ``least_words`` words. Its sentences and
 table cells of that length are compared as well, so a passage is also found
-inside a longer line. Shorter pieces of a line are joined, up to borders that
+inside a longer line; they have to be equal. Shorter pieces of a line are joined, up to borders that
 their own words set. What is still shorter is compared together with the words
 after it and with those before it, ``least_words`` in all, whatever line they are in.
 
-The signature of a paragraph or sentence is a MinHash over the set of its
+The signature of a paragraph is a MinHash over the set of its
 five-word shingles, cut into bands of two values. Six bands let a pair of
 similarity 0.8 collide with a probability of 99.8 %. Colliding ones are joined,
 the Jaccard similarity of their shingle sets is checked, and similar ones form
 classes by connected components. The first of a class stays and the others are
 removed, provided that they lie in a run of repeated text of at least
 ``least_run_words`` words, so short texts that many documents share are left
-alone. Fewer than ``least_words`` other words do not end a run.
+alone. Up to ``MOST_GAP_WORDS`` other words, such as one edited sentence, do not
+end a run, but do not count either.
 
 Paragraphs are named by a 64-bit hash of their lower-cased words and shingles
 by 32 bits; copies share a name and enter the pair search once.
@@ -39,6 +40,7 @@ SHINGLE_WORDS = 5
 BANDS = 6
 BAND_VALUES = 2
 MOST_JOINED_WORDS = 64
+MOST_GAP_WORDS = 20
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, (BANDS, BAND_VALUES), dtype=np.uint64) * 2 + 1
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 PIECE_ENDS = tuple(x.encode() for x in (".", "!", "?", "|", '."', '!"', '?"', ".)", "。", "！", "？", "।", "؟"))
@@ -69,8 +71,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _joined(words: list[bytes], ends: list[int], least_words: int) -> Iterator[tuple[int, int, bool]]:
-    """The pieces of a line that end at ``ends``, with neighbouring short ones joined; long ones are marked.
+def _joined(words: list[bytes], ends: list[int], least_words: int) -> Iterator[tuple[int, int]]:
+    """The pieces of a line that end at ``ends``, with neighbouring short ones joined.
 
     Whether two short pieces are parted depends on the words of the first alone,
     so the same passage is parted in the same places wherever it stands.
@@ -79,15 +81,15 @@ def _joined(words: list[bytes], ends: list[int], least_words: int) -> Iterator[t
     for end in ends:
         if end - last >= least_words:
             if start < last:
-                yield start, last, False
-            yield last, end, True
+                yield start, last
+            yield last, end
             start = end
         elif crc32(b" ".join(words[last:end])) % 3 == 0 or end - start >= MOST_JOINED_WORDS:
-            yield start, end, False
+            yield start, end
             start = end
         last = end
     if start < last:
-        yield start, last, False
+        yield start, last
 
 
 def _units(text: str | None, least_words: int) -> Iterator[tuple[dict, np.ndarray | None]]:
@@ -111,11 +113,10 @@ def _units(text: str | None, least_words: int) -> Iterator[tuple[dict, np.ndarra
         hashes = shingle_hashes(words) if len(words) >= least_words else None
         if hashes is not None and len(ends) > 1:
             yield unit(begin, begin + len(words), begin, begin + len(words), number), np.unique(hashes)
-        for a, b, long in _joined(words, ends, least_words):
+        for a, b in _joined(words, ends, least_words):
             start, end = begin + a, begin + b
             if b - a >= least_words:
-                # sentences may be similar, joined short ones only equal
-                yield unit(start, end, start, end, number), np.unique(hashes[a:b - SHINGLE_WORDS + 1]) if long else None
+                yield unit(start, end, start, end, number), np.unique(hashes) if b - a == len(words) else None
                 continue
             for at in {start, end - least_words}:
                 if 0 <= at <= len(everything) - least_words:
@@ -251,10 +252,11 @@ def _repeated_units(docs: DataFrame, id_col: str, text_col: str, least: float, l
              .withColumn("copy", (F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.to"))))
     order = Window.partitionBy("id").orderBy("start", "end", "at")
     runs = (found.withColumn("before", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("run", F.count_if(F.col("start") - F.col("before") >= least_words)
+            .withColumn("run", F.count_if(F.col("start") - F.col("before") > MOST_GAP_WORDS)
                         .over(order.rowsBetween(Window.unboundedPreceding, 0))))
     run = Window.partitionBy("id", "run")
-    return (runs.withColumn("run_words", F.max("end").over(run) - F.min("start").over(run))
+    new_words = F.greatest(F.col("end") - F.greatest("start", F.coalesce("before", F.lit(0))), F.lit(0))
+    return (runs.withColumn("run_words", F.sum(new_words).over(run))
             .where(F.col("run_words") >= least_run_words)
             .select("id", "start", "end", "paragraph", "first", "copy", "before"))
 

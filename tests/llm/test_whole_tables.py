@@ -97,3 +97,16 @@ def test_empty_tables_give_empty_results(spark, scratch):
     assert nearest.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0).count() == 0
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert docs.select(toxicity.toxicity(F.col("text"), model)).count() == 0
+
+
+def test_an_edited_sentence_does_not_save_a_passage(spark):
+    choose = random.Random(4)
+
+    def words(n):
+        return " ".join("".join(choose.choices("abcdefghij", k=5)) for _ in range(n))
+    before, edited, after = (f"{words(n)}." for n in (30, 12, 30))
+    texts = [f"{words(40)}. {before} {edited} {after} {words(60)}.", f"{words(90)}. {before} x{edited} {after} {words(50)}.",
+             f"{words(40)}. {before} {words(60)}."]  # thirty words alone are no passage
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], DOCS)
+    left = {r.doc_id: r.text for r in paragraphs.without_repeated(docs).collect()}
+    assert left == {0: texts[0], 1: texts[1].replace(f"{before} ", "").replace(f"{after} ", ""), 2: texts[2]}
