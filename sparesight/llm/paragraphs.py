@@ -3,8 +3,9 @@
 A paragraph is a line of at least ``least_words`` words. Its sentences and
 table cells of that length are compared as well, so a passage is also found
 inside a longer line; they have to be equal. Shorter pieces of a line are joined, up to borders that
-their own words set. What is still shorter is compared together with the words
-after it and with those before it, ``least_words`` in all, whatever line they are in.
+their own words set; what is still shorter goes with the pieces around it. A
+shorter line is compared together with the words after it and with those before
+it, ``least_words`` in all.
 
 The signature of a paragraph is a MinHash over the set of its
 five-word shingles, cut into bands of two values. Six bands let a pair of
@@ -117,10 +118,10 @@ def _units(text: str | None, least_words: int) -> Iterator[tuple[dict, np.ndarra
             start, end = begin + a, begin + b
             if b - a >= least_words:
                 yield unit(start, end, start, end, number), np.unique(hashes) if b - a == len(words) else None
-                continue
-            for at in {start, end - least_words}:
-                if 0 <= at <= len(everything) - least_words:
-                    yield unit(at, at + least_words, start, end, number), None
+            elif hashes is None:
+                for at in {start, end - least_words}:
+                    if 0 <= at <= len(everything) - least_words:
+                        yield unit(at, at + least_words, start, end, number), None
         begin += len(words)
 
 
@@ -241,14 +242,16 @@ def _repeated_units(docs: DataFrame, id_col: str, text_col: str, least: float, l
                     .select(F.col(id_col).alias("id"), F.explode(cut(F.col(text_col))).alias("p"))
                     .select("id", "p.*"), "paragraphs")
     classes = connected_components(similar_paragraphs(pieces.where("bands IS NOT NULL"), least), "a", "b")
-    names = pieces.groupBy("name").agg(F.min(F.struct("id", "at", "to", "paragraph")).alias("first"), F.max("id").alias("last"))
+    names = pieces.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
     named = (names.join(classes, names["name"] == classes["node"], "left")
              .withColumn("class", F.coalesce("component", "name")).drop("node", "component"))
-    shared = (named.groupBy("class").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-              .where("first.id != last").select("class", "first"))
-    repeated = stored(named.select("name", "class").join(shared, "class").select("name", "first"), "repeated-paragraphs")
+    shared = named.groupBy("class").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo != hi").select("class")
+    repeated = named.select("name", "class").join(shared, "class")
+    members = stored(pieces.select("id", "at", "to", "start", "end", "paragraph", "name").join(repeated, "name").drop("name"),
+                     "repeated-paragraphs")
+    firsts = members.groupBy("class").agg(F.min(F.struct("id", "at", "to", "paragraph")).alias("first"))
     # a line and a sentence in it may be similar to each other; what overlaps the first of its class is no copy
-    found = (pieces.select("id", "at", "start", "end", "paragraph", "name").join(repeated, "name")
+    found = (members.join(firsts, "class")
              .withColumn("copy", (F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.to"))))
     order = Window.partitionBy("id").orderBy("start", "end", "at")
     runs = (found.withColumn("before", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
