@@ -150,3 +150,18 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
             for start in range(0, len(texts), 500):
                 yield pd.DataFrame(model.predict(texts.iloc[start:start + 500].tolist()), columns=["lang", "score"])
     return predicted.asNondeterministic()(text)  # else a filter on the result makes the planner predict twice
+
+
+def least_score(docs: DataFrame, prototypes, text_col: str = "text", lang_col: str = "lang", least_chars: int = 200,
+                texts: int = 2000) -> float:
+    """The score that a text of at least ``least_chars`` characters should reach to be in a learned language.
+
+    It is three quarters of the score that all but one in a hundred labelled
+    texts reach, by about ``texts`` of them; 0 without such texts. Texts in other
+    languages share some letter sequences with the learned ones and score far below.
+    """
+    known = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) >= least_chars)).select(F.col(text_col).alias("text"))
+    total = known.count()
+    place = F.xxhash64("text").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    scores = known.where(place < texts / max(total, 1)).select(identify(F.col("text"), prototypes)["score"].alias("score"))
+    return 0.75 * (scores.agg(F.percentile_approx("score", 0.01, 10000)).first()[0] or 0.0)
