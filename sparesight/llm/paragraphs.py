@@ -24,7 +24,7 @@ by 32 bits; copies share a name and enter the pair search once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from zlib import crc32
 
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
-from sparesight.llm.storage import numbered, stored
+from sparesight.llm.storage import numbered, short_lived, stored
 from sparesight.operators.graphs import connected_components
 
 SHINGLE_WORDS = 5
@@ -166,7 +166,7 @@ def similar_within(rows: list[tuple[int, bytes]], least: float, joined: Iterable
                 yield name, sets[j][0]
 
 
-def _crowded(members: DataFrame, sizes: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+def _crowded(members: DataFrame, sizes: DataFrame, shingles: DataFrame, least: float, keep: Callable) -> DataFrame:
     """The members of crowded buckets, and whether each is similar to the bucket's ``pivot``."""
     @F.pandas_udf("boolean")
     def near(own: pd.Series, pivots: pd.Series) -> pd.Series:
@@ -174,9 +174,9 @@ def _crowded(members: DataFrame, sizes: DataFrame, shingles: DataFrame, least: f
         return pd.Series([alike(a, b, len(np.intersect1d(a, b, assume_unique=True)), least) for a, b in sets],
                          dtype=bool)
 
-    return stored(members.join(sizes, "bucket").join(shingles, "name")
-                  .join(shingles.toDF("pivot", "pivot_shingles"), "pivot")
-                  .select("bucket", "name", "pivot", near("shingles", "pivot_shingles").alias("near")), "crowded-buckets")
+    return keep(members.join(sizes, "bucket").join(shingles, "name")
+                .join(shingles.toDF("pivot", "pivot_shingles"), "pivot")
+                .select("bucket", "name", "pivot", near("shingles", "pivot_shingles").alias("near")), "crowded-buckets")
 
 
 def _dealt(crowded: DataFrame, block_rows: int) -> DataFrame:
@@ -196,23 +196,24 @@ def _dealt(crowded: DataFrame, block_rows: int) -> DataFrame:
             .select("name", "near", F.xxhash64("bucket", "x", "y").alias("at")))
 
 
-def similar_paragraphs(pieces: DataFrame, least: float, block_rows: int = 1000) -> DataFrame:
+def similar_paragraphs(pieces: DataFrame, least: float, block_rows: int = 1000, keep: Callable = stored) -> DataFrame:
     """Links ``a, b`` between names of differing paragraphs, enough to connect all similar ones.
 
     Only buckets where differing paragraphs meet are looked at. In one with
     more than ``block_rows`` paragraphs, each is first compared with one of
     them, the pivot. Those similar to it are connected and need no comparison
     with each other, so a large group of near copies takes one comparison for
-    each copy. The others are compared with all members, in blocks.
+    each copy. The others are compared with all members, in blocks. ``keep``
+    stores the tables that the result is computed from.
     """
     banded = pieces.select("name", F.explode("bands").alias("bucket"))
     mixed = banded.groupBy("bucket").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo != hi")
-    members = stored(banded.join(mixed.select("bucket"), "bucket").distinct(), "colliding-paragraphs")
+    members = keep(banded.join(mixed.select("bucket"), "bucket").distinct(), "colliding-paragraphs")
     # copies are reduced to one row in every task before any row moves, and only then joined
-    shingles = stored(pieces.groupBy("name").agg(F.first("shingles").alias("shingles"))
-                      .join(members.select("name").distinct(), "name", "left_semi"), "colliding-shingles")
+    shingles = keep(pieces.groupBy("name").agg(F.first("shingles").alias("shingles"))
+                    .join(members.select("name").distinct(), "name", "left_semi"), "colliding-shingles")
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("pivot"))
-    crowded = _crowded(members, sizes.where(F.col("n") > block_rows), shingles, least)
+    crowded = _crowded(members, sizes.where(F.col("n") > block_rows), shingles, least, keep)
     small = (members.join(sizes.where(F.col("n") <= block_rows), "bucket")
              .select("name", F.lit(False).alias("near"), F.xxhash64("bucket").alias("at")))
     dealt = small.unionByName(_dealt(crowded, block_rows)).join(shingles, "name").select("at", "name", "shingles", "near")
@@ -238,17 +239,18 @@ def _repeated_units(docs: DataFrame, id_col: str, text_col: str, least: float, l
             for start in range(0, len(texts), 200):
                 yield _signed_units(texts.iloc[start:start + 200], least_words)
 
-    pieces = stored(docs.where(F.col(id_col).isNotNull())
-                    .select(F.col(id_col).alias("id"), F.explode(cut(F.col(text_col))).alias("p"))
-                    .select("id", "p.*"), "paragraphs")
-    classes = connected_components(similar_paragraphs(pieces.where("bands IS NOT NULL"), least), "a", "b")
-    names = pieces.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    named = (names.join(classes, names["name"] == classes["node"], "left")
-             .withColumn("class", F.coalesce("component", "name")).drop("node", "component"))
-    shared = named.groupBy("class").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo != hi").select("class")
-    repeated = named.select("name", "class").join(shared, "class")
-    members = stored(pieces.select("id", "at", "to", "start", "end", "paragraph", "name").join(repeated, "name").drop("name"),
-                     "repeated-paragraphs")
+    with short_lived(docs.sparkSession) as keep:
+        pieces = keep(docs.where(F.col(id_col).isNotNull())
+                      .select(F.col(id_col).alias("id"), F.explode(cut(F.col(text_col))).alias("p"))
+                      .select("id", "p.*"), "paragraphs")
+        classes = connected_components(similar_paragraphs(pieces.where("bands IS NOT NULL"), least, keep=keep), "a", "b")
+        names = pieces.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+        named = (names.join(classes, names["name"] == classes["node"], "left")
+                 .withColumn("class", F.coalesce("component", "name")).drop("node", "component"))
+        shared = named.groupBy("class").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo != hi").select("class")
+        repeated = named.select("name", "class").join(shared, "class")
+        members = stored(pieces.select("id", "at", "to", "start", "end", "paragraph", "name").join(repeated, "name").drop("name"),
+                         "repeated-paragraphs")
     firsts = members.groupBy("class").agg(F.min(F.struct("id", "at", "to", "paragraph")).alias("first"))
     # a line and a sentence in it may be similar to each other; what overlaps the first of its class is no copy
     found = (members.join(firsts, "class")

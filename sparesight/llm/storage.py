@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,15 @@ from pyspark.sql import functions as F
 from sparesight.session import shared_dir
 
 
+def _new_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and continue from the written table.
 
@@ -17,10 +28,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     table several times, with column pruning, and a lost executor repeats
     nothing before this point.
     """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, _new_path(df.sparkSession, name))
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like :func:`stored` whose tables are deleted when the block ends.
+
+    What is used after the block must have been stored otherwise by then.
+    """
+    paths: list[str] = []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        paths.append(_new_path(spark, name))
+        return _written(df, paths[-1])
+    try:
+        yield keep
+    finally:
+        for path in paths:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
