@@ -12,16 +12,19 @@ number of differing bits. The vector is laid out as one 64-bit word, each
 count written as that many low ones (0, 1, 11), so that the Manhattan distance
 is the number of differing bits of two words.
 
-The 32 counts lie on a grid cut into ``max_bits + 3`` bands of dimensions.
+The 32 counts lie on a grid cut into ``max_bits + shared`` bands of dimensions.
 Points within Manhattan distance ``max_bits`` differ in at most ``max_bits``
-bands, so they share a cell over at least three bands. An equi-join on those
-cells finds every pair; the Manhattan bound and then the exact number of
-differing bits are checked inside the join.
+bands, so they share a cell over at least ``shared`` bands. An equi-join on
+those cells finds every pair; the Manhattan bound and then the exact number of
+differing bits are checked inside the join. That holds for any ``shared``: more
+bands give finer cells, of which each point is in more. Their number follows
+from the number of points, so that chance meetings do not outgrow the points.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -33,7 +36,8 @@ from sparesight.llm.storage import numbered, stored
 from sparesight.operators.graphs import connected_components
 
 SEED = 42
-SHARED_BANDS = 3
+SEGMENTS = 32
+LEAST_SHARED = 3
 EVEN_BITS = 0x5555555555555555
 
 
@@ -69,19 +73,30 @@ def segment_counts(bits: Column) -> Column:
     return low.bitwiseOR(F.shiftleft(high, 1))
 
 
-def grid_cells(counts: Column, max_bits: int) -> Column:
-    """All cells over ``SHARED_BANDS`` bands that the point lies in, as an array of structs."""
-    bands = np.array_split(np.arange(32), max_bits + SHARED_BANDS)
+def shared_bands(points: int, max_bits: int) -> int:
+    """The number of bands in a cell for which placing and comparing ``points`` takes the fewest rows.
+
+    Two random segments have equal counts with probability 3/8.
+    """
+    def rows(shared: int) -> float:
+        segments = SEGMENTS * shared / (max_bits + shared)
+        return comb(max_bits + shared, shared) * (points + points ** 2 / 2 * 0.375 ** segments)
+    return min(range(LEAST_SHARED, SEGMENTS - max_bits + 1), key=rows)
+
+
+def grid_cells(counts: Column, max_bits: int, shared: int) -> Column:
+    """All cells over ``shared`` bands that the point lies in, as an array of structs."""
+    bands = np.array_split(np.arange(SEGMENTS), max_bits + shared)
     masks = [sum(3 << (2 * int(d)) for band in chosen for d in band)
-             for chosen in combinations(bands, SHARED_BANDS)]
+             for chosen in combinations(bands, shared)]
     return F.array(*[F.struct(F.lit(k).alias("bands"), counts.bitwiseAND(F.lit(_signed(m))).alias("cell"))
                      for k, m in enumerate(masks)])
 
 
-def close_fingerprints(points: DataFrame, max_bits: int) -> DataFrame:
+def close_fingerprints(points: DataFrame, max_bits: int, shared: int = LEAST_SHARED) -> DataFrame:
     """Pairs ``a, b`` of ``id`` whose distinct fingerprints ``bits`` differ in at most ``max_bits`` bits."""
     placed = (points.withColumn("counts", segment_counts(F.col("bits")))
-              .select("id", "bits", "counts", F.explode(grid_cells(F.col("counts"), max_bits)).alias("at"))
+              .select("id", "bits", "counts", F.explode(grid_cells(F.col("counts"), max_bits, shared)).alias("at"))
               .select("id", "bits", "counts", "at.bands", "at.cell"))
     a, b = placed.alias("a"), placed.alias("b")
     near = (F.col("a.bits") < F.col("b.bits")) \
@@ -107,7 +122,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # fingerprints are ordered by their smallest id, those without any last, so the first of a component names it
     points = points.select("bits", F.struct(F.col("least").isNull().alias("unnamed"), F.coalesce("least", F.lit(0)).alias("least"),
                                             "bits").alias("id"))
-    named = connected_components(close_fingerprints(points, max_bits), "a", "b")
+    shared = shared_bands(prints.agg(F.approx_count_distinct("bits")).first()[0], max_bits)
+    named = connected_components(close_fingerprints(points, max_bits, shared), "a", "b")
     first = F.coalesce("component", "id")
     groups = (points.join(named, points.id == named.node, "left")
               .select("bits", F.when(~first["unnamed"], first["least"]).alias("group")))
