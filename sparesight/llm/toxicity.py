@@ -3,7 +3,9 @@
 A feature is the presence of an n-gram of three to five characters in the
 lower-cased text, blanks collapsed and one put at either end, so that n-grams
 also mark where words begin and end. Its value is the log ratio of how often
-the n-gram occurs in toxic and in other training texts. Logistic regression
+the n-gram occurs in toxic and in other training texts. Every n-gram whose
+counts in the two kinds of texts differ by more than chance explains is a
+feature, whether it speaks for toxicity or against it. Logistic regression
 weighs those values.
 """
 
@@ -51,11 +53,12 @@ def _present(finder: ahocorasick.Automaton | None, text: str | None) -> set[int]
     return {i for _, i in finder.iter(prepared(text))} if finder else set()
 
 
-def ngram_ratios(sample: DataFrame, least_toxic: int, most_ngrams: int) -> dict[str, float]:
-    """The n-grams that tell most about toxicity, with their log-count ratios.
+def ngram_ratios(sample: DataFrame, least_texts: int, least_evidence: float) -> dict[str, float]:
+    """The n-grams that tell toxic from other texts, with their log-count ratios.
 
-    Only n-grams in ``least_toxic`` or more toxic texts and with a positive
-    ratio are ranked, by their share of toxic texts times the ratio.
+    These are all that ``least_texts`` or more texts have and whose counts are
+    ``exp(least_evidence)`` times likelier at their own share of toxic texts
+    than at that of the sample. Their number is bounded by the sample.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -70,31 +73,40 @@ def ngram_ratios(sample: DataFrame, least_toxic: int, most_ngrams: int) -> dict[
 
     counts = (sample.select("text", "toxic").mapInPandas(count, "ngram string, toxic long, other long")
               .groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-              .where(F.col("toxic") >= least_toxic))
+              .where(F.col("toxic") + F.col("other") >= least_texts))
     texts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     ratio = F.log((F.col("toxic") + 1) / (texts.get(1, 0) + 1)) - F.log((F.col("other") + 1) / (texts.get(0, 0) + 1))
-    ranked = counts.withColumn("ratio", ratio).where("ratio > 0").orderBy(F.desc(F.col("toxic") * F.col("ratio")), "ngram")
-    return {r.ngram: r.ratio for r in ranked.limit(most_ngrams).collect()}
+    share = texts.get(1, 0) / max(sum(texts.values()), 1)
+    evidence = sum(F.when(F.col(kind) > 0, F.col(kind) * F.log(F.col(kind) / ((F.col("toxic") + F.col("other")) * expected)))
+                   .otherwise(0.0) for kind, expected in (("toxic", share), ("other", 1 - share)))
+    telling = counts.withColumn("ratio", ratio).where(evidence >= least_evidence).select("ngram", "ratio").toPandas()
+    return dict(sorted(zip(telling["ngram"], telling["ratio"])))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, decay: float, steps: int) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the mean logistic loss with L2 decay, by accelerated descent."""
-    y = y.astype(np.float32)
-    w, b = np.zeros(x.shape[1], np.float32), np.float32(np.log((y.mean() + 1e-6) / (1 - y.mean() + 1e-6)))
-    rate = np.float32(4 / (float((x ** 2).sum(axis=1).max(initial=0)) + 1 + 4 * decay))
+def _logistic(found: list[np.ndarray], values: np.ndarray, y: np.ndarray, decay: float, steps: int
+              ) -> tuple[np.ndarray, float]:
+    """Weights and bias that minimise the mean logistic loss with L2 decay, by accelerated descent.
+
+    ``found`` has the numbers of each text's features and ``values`` the value of every feature.
+    """
+    text, feature = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
+    x = values[feature]
+    w, b = np.zeros(len(values)), np.log((y.mean() + 1e-6) / (1 - y.mean() + 1e-6))
+    rate = 4 / (np.bincount(text, x ** 2, len(y)).max() + 1 + 4 * decay)
     last_w, last_b = w, b
     for step in range(steps):
-        pull = np.float32(step / (step + 3))
+        pull = step / (step + 3)
         at_w, at_b = w + pull * (w - last_w), b + pull * (b - last_b)
-        error = 1 / (1 + np.exp(-np.clip(x @ at_w + at_b, -40, 40))) - y
+        error = 1 / (1 + np.exp(-np.clip(np.bincount(text, x * at_w[feature], len(y)) + at_b, -40, 40))) - y
         last_w, last_b = w, b
-        w, b = at_w - rate * (error @ x / np.float32(len(y)) + np.float32(decay) * at_w), at_b - rate * error.mean()
+        w = at_w - rate * (np.bincount(feature, x * error[text], len(values)) / len(y) + decay * at_w)
+        b = at_b - rate * error.mean()
     return w, float(b)
 
 
 def learn_toxicity(texts: DataFrame, labels: DataFrame, key_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", texts_per_label: int = 5000, least_toxic: int = 4,
-                   most_ngrams: int = 1000) -> ToxicityModel:
+                   label_col: str = "toxic", texts_per_label: int = 5000, least_texts: int = 4,
+                   least_evidence: float = 6.0) -> ToxicityModel:
     """Fit the classifier on about ``texts_per_label`` texts of either label.
 
     A key labelled more than once counts as toxic if any label says so; keys
@@ -109,24 +121,21 @@ def learn_toxicity(texts: DataFrame, labels: DataFrame, key_col: str = "doc_id",
     # two labels: at most about 2 * texts_per_label small rows are sent to every executor
     sample = stored(texts.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"))
                     .join(F.broadcast(chosen), "key").select("text", "toxic"), "toxicity-sample")
-    ratios = ngram_ratios(sample, least_toxic, most_ngrams)
+    ratios = ngram_ratios(sample, least_texts, least_evidence)
     ngrams = [*ratios]
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def features(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = _finder(ngrams)
         for frame in frames:
-            yield pd.Series([sorted(_present(finder, t)) for t in frame])
+            yield pd.Series([np.array(sorted(_present(finder, t)), np.int32).tobytes() for t in frame])
 
     rows = sample.select("toxic", features("text").alias("found")).collect()
     y = np.array([r.toxic for r in rows], float)
     if not rows or not ngrams:
         return ToxicityModel({}, float(np.log((y.sum() + 1) / (len(y) - y.sum() + 9))))
-    x = np.zeros((len(rows), len(ngrams)), np.float32)
-    for i, r in enumerate(rows):
-        x[i, r.found] = 1
-    scale = np.array([ratios[g] for g in ngrams], np.float32)
-    w, b = _logistic(x * scale, y, decay=1e-4, steps=300)
+    scale = np.array([*ratios.values()])
+    w, b = _logistic([np.frombuffer(r.found, np.int32) for r in rows], scale, y, decay=1e-4, steps=300)
     return ToxicityModel(dict(zip(ngrams, (w * scale).tolist())), b)
 
 
