@@ -243,7 +243,9 @@ def _repeated_units(docs: DataFrame, id_col: str, text_col: str, least: float, l
         pieces = keep(docs.where(F.col(id_col).isNotNull())
                       .select(F.col(id_col).alias("id"), F.explode(cut(F.col(text_col))).alias("p"))
                       .select("id", "p.*"), "paragraphs")
-        classes = connected_components(similar_paragraphs(pieces.where("bands IS NOT NULL"), least, keep=keep), "a", "b")
+        with short_lived(docs.sparkSession) as keep_for_links:
+            links = similar_paragraphs(pieces.where("bands IS NOT NULL"), least, keep=keep_for_links)
+            classes = keep(connected_components(links, "a", "b"), "paragraph-classes")
         names = pieces.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
         named = (names.join(classes, names["name"] == classes["node"], "left")
                  .withColumn("class", F.coalesce("component", "name")).drop("node", "component"))

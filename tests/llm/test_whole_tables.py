@@ -110,3 +110,28 @@ def test_an_edited_sentence_does_not_save_a_passage(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], DOCS)
     left = {r.doc_id: r.text for r in paragraphs.without_repeated(docs).collect()}
     assert left == {0: texts[0], 1: texts[1].replace(f"{before} ", "").replace(f"{after} ", ""), 2: texts[2]}
+
+
+def test_finer_cells_find_the_same_fingerprints(spark):
+    choose = random.Random(8)
+    bits = [choose.getrandbits(64) for _ in range(300)]
+    for n in range(200):  # neighbours at one to five bits
+        bits.append(bits[n] ^ sum(1 << at for at in choose.sample(range(64), 1 + n % 5)))
+    signed = [b - (1 << 64) if b >> 63 else b for b in bits]
+    near = {(i, j) for j, b in enumerate(bits) for i, a in enumerate(bits[:j]) if (a ^ b).bit_count() <= 3}
+    points = spark.createDataFrame([*enumerate(signed)], "id long, bits long")
+    for shared in (3, 4, 7):
+        assert {tuple(sorted(r)) for r in simhash.close_fingerprints(points, 3, shared).collect()} == near
+    assert simhash.shared_bands(0, 3) == simhash.shared_bands(10 ** 5, 3) == 3
+    assert simhash.shared_bands(10 ** 8, 3) < simhash.shared_bands(10 ** 10, 3)
+
+
+def test_every_telling_ngram_is_a_feature(spark):
+    # made-up stems, each in twenty of the toxic or of the other texts
+    choose = random.Random(9)
+    stems = ["".join(choose.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(1200)]
+    texts = [(i, " ".join(stems[k] for k in range(i % 2, 1200, 2) if (k // 2 + i // 2) % 5 == 0), i % 2) for i in range(200)]
+    sample = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    found = toxicity.ngram_ratios(sample.select("text", "toxic"), least_texts=4, least_evidence=6.0)
+    assert all(stem in found for stem in stems)
+    assert all((found[stem] > 0) == (k % 2 == 1) for k, stem in enumerate(stems) if stems.count(stem) == 1)
