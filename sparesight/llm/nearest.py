@@ -11,10 +11,16 @@ lists hold enough vectors for an answer. That ratio is measured: the exact
 neighbours of some queries show how far the lists lie that hold them, so the
 share of neighbours found does not fall as tables grow. The nearest few lists are
 read first. All others return only what beats the last of the neighbours found there.
+
+Neighbouring lists form regions of a bounded number of entries. A query is sent once
+to each region that has any of its lists. A task holds the entries of one region and
+lets the queries pass by in small batches, so its memory depends on neither their
+number nor the table's size.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,16 +37,21 @@ def _gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a ** 2).sum(1)[:, None] + (b ** 2).sum(1) - 2 * a @ b.T, 0)
 
 
+def _nearest_rows(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point the place of its nearest centre, without holding all distances at once."""
+    return np.concatenate([_gaps(points[i:i + 1024], centres).argmin(axis=1) for i in range(0, len(points), 1024)])
+
+
 def _means(points: np.ndarray, k: int, rounds: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's k-means: centroids that have points, and each point's centroid."""
     centres = points[random.choice(len(points), k, replace=False)]
     for _ in range(rounds):
-        nearest = _gaps(points, centres).argmin(axis=1)
+        nearest = _nearest_rows(points, centres)
         used, nearest = np.unique(nearest, return_inverse=True)
         sums = np.zeros((len(used), points.shape[1]))
         np.add.at(sums, nearest, points)
         centres = sums / np.bincount(nearest)[:, None]
-    return centres, _gaps(points, centres).argmin(axis=1)
+    return centres, _nearest_rows(points, centres)
 
 
 def balanced_centroids(sample: np.ndarray, lists: int, seed: int = 7) -> np.ndarray:
@@ -61,6 +72,28 @@ def balanced_centroids(sample: np.ndarray, lists: int, seed: int = 7) -> np.ndar
     return np.array(done)
 
 
+def regions(centroids: np.ndarray, sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first region of each list, and over how many it is spread.
+
+    Neighbouring lists share a region while they have at most ``most`` entries
+    together. A list that is longer than that is spread over regions of its own.
+    """
+    found, spread, number = np.zeros(len(centroids), int), np.maximum(-(-sizes.astype(int) // most), 1), 0
+    open_parts = [np.arange(len(centroids))]
+    while open_parts:
+        part = open_parts.pop()
+        if len(part) > 1 and sizes[part].sum() > most:
+            widest = centroids[part].var(axis=0).argmax()
+            part = part[np.argsort(centroids[part, widest], kind="stable")]
+            half = np.searchsorted(np.cumsum(sizes[part]), sizes[part].sum() / 2)
+            half = min(max(int(half), 1), len(part) - 1)
+            open_parts += [part[:half], part[half:]]
+        else:
+            found[part] = number
+            number += spread[part[0]]
+    return found, spread
+
+
 @dataclass
 class CentroidGraph:
     """Centroids with links to their nearest neighbours, searched best first."""
@@ -104,7 +137,7 @@ class CentroidGraph:
         """
         found, todo, width = [None] * len(points), np.arange(len(points)), 16
         while len(todo):
-            if width * self.links.shape[1] >= len(self.centroids):  # the walk would look at all of them anyway
+            if 2 * width * self.links.shape[1] >= len(self.centroids):  # the walk would look at most of them anyway
                 gaps = np.sqrt(_gaps(points[todo], self.centroids))
                 near = np.argsort(gaps, axis=1, kind="stable")
                 gaps = np.take_along_axis(gaps, near, axis=1)
@@ -169,10 +202,51 @@ def _relative_gaps(points: np.ndarray, centroids: np.ndarray, sizes: np.ndarray,
     return gaps / np.maximum(reach, 1e-12)
 
 
+def _best_of_region(entries: list[tuple], queries: pd.DataFrame, most: int, rows: int = 512) -> Iterator[pd.DataFrame]:
+    """The best entries for each query in the lists that it asks for: ``query_id, ids, score``.
+
+    ``entries`` has a tuple ``list, ids, matrix`` for each part of a list that came in one batch.
+    """
+    for start in range(0, len(queries), rows):
+        asked = queries.iloc[start:start + rows]
+        points, least = np.stack(asked["vector"].to_list()).astype(float), asked["least"].to_numpy()
+        ids, wanted = np.array([i[0] for i in asked["ids"]]), asked["lists"].to_list()
+        asking = np.repeat(np.arange(len(asked)), [len(w) for w in wanted])
+        wanted, found = np.concatenate(wanted), []
+        for number, held, matrix in entries:
+            q = asking[wanted == number]
+            if len(q):
+                products = points[q] @ matrix.astype(float).T
+                useful = products >= least[q][:, None]
+                crowded = np.flatnonzero(np.count_nonzero(useful, axis=1) > most)
+                if len(crowded):
+                    bar = np.partition(products[crowded], -most, axis=1)[:, -most]
+                    useful[crowded] = products[crowded] >= bar[:, None]
+                a, b = np.nonzero(useful)
+                found.append((ids[q[a]], held[b], products[a, b]))
+        if found:
+            yield pd.DataFrame(dict(zip(("query_id", "ids", "score"), map(np.concatenate, zip(*found)))))
+
+
+def _compared(frames: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    """The best entries for the queries of each region; a region's entries come before its queries."""
+    place, entries = None, []
+    for frame in frames:
+        for (*at, asks), rows in frame.groupby(["region", "part", "asks"]):  # in the order of the rows
+            if at != place:
+                place, entries = at, []
+            if not asks:
+                entries += [(number, own["ids"].to_numpy(), np.stack(own["vector"].to_list()))
+                            for number, own in rows.groupby("list")]
+            elif entries:
+                yield from _best_of_region(entries, rows, most)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_col: str = "embedding",
                        neighbours: int = 20, sample_rows: int = 20_000, list_rows: int = 400, most_lists: int = 4096,
                        border_ratio: float = 1.05, copies: int = 3, recall: float = 0.95,
-                       measured_queries: int = 250, block_rows: int = 4096, first_lists: int = 4) -> DataFrame:
+                       measured_queries: int = 250, region_values: int = 8_000_000, region_queries: int = 100_000,
+                       first_lists: int = 4) -> DataFrame:
     """The ``neighbours`` rows with the largest inner product found for each row that ``queries`` selects.
 
     Output ``query_id, rank, id, score``; ties go to the smaller id. Rows
@@ -215,8 +289,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_i
     # one small row for each of at most most_lists centroids or so
     counts = postings.groupBy("list").agg(F.count(F.lit(1)).alias("n")).toPandas()
     sizes = np.bincount(counts["list"], counts["n"], len(graph.centroids))
-    blocks = rows.sparkSession.createDataFrame([(i, -(-int(n) // block_rows)) for i, n in enumerate(sizes) if n],
-                                               "list int, blocks long")
+    region, spread = regions(graph.centroids, sizes, max(region_values // len(sample[0]), 1))
+    places = rows.sparkSession.createDataFrame([*zip(range(len(region)), region.tolist(), spread.tolist())],
+                                               "list int, region int, spread int")
 
     def relative(vectors: pd.Series) -> np.ndarray:
         return _relative_gaps(_directions(vectors, longest), graph.centroids, sizes, copies * (neighbours + 1))
@@ -231,33 +306,38 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_i
         needed = [gaps[q, lists].min() for q, lists in zip(true["query"], true["lists"])]
         ratio = max(ratio, float(np.quantile(needed, recall, method="higher")))
 
-    @F.pandas_udf("array<int>")
-    def near(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for frame in frames:
-            yield pd.Series([found for start in range(0, len(frame), 128) for found in graph.within(
-                _directions(frame.iloc[start:start + 128], longest), sizes, copies * (neighbours + 1), ratio * (1 + 1e-9))])
+    def by_region(lists: np.ndarray) -> list[dict]:
+        found = defaultdict(list)
+        for number in lists.tolist():
+            for at in range(region[number], region[number] + spread[number]):
+                found[at].append(number)
+        return [{"region": at, "lists": own} for at, own in found.items()]
 
-    dealt = stored(postings.join(F.broadcast(blocks), "list")
-                   .withColumn("block", F.pmod(F.xxhash64("vector"), F.col("blocks"))).drop("blocks"), "dealt-postings")
-    asked = stored(asks.select("id", "vector", near("vector").alias("lists")), "asked-lists")
+    @F.pandas_udf("first array<struct<region:int,lists:array<int>>>, rest array<struct<region:int,lists:array<int>>>")
+    def near(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [lists for start in range(0, len(frame), 128) for lists in graph.within(
+                _directions(frame.iloc[start:start + 128], longest), sizes, copies * (neighbours + 1), ratio * (1 + 1e-9))]
+            yield pd.DataFrame({"first": [by_region(lists[:first_lists]) for lists in found],
+                                "rest": [by_region(lists[first_lists:]) for lists in found]})
+
+    entry = (postings.join(F.broadcast(places), "list")
+             .select((F.col("region") + F.pmod(F.xxhash64("vector"), F.col("spread"))).cast("int").alias("region"),
+                     F.lit(False).alias("asks"), "list", "ids", "vector"))
+    asked = stored(asks.select("id", "vector", near("vector").alias("near")).select("id", "vector", "near.*"), "asked-lists")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
 
-    def score(entry: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
-        if entry.empty or query.empty:
-            return pd.DataFrame({"query_id": np.zeros(0, np.int64), "ids": np.zeros(0, object), "score": np.zeros(0)})
-        products = np.stack(query["vector"].to_list()).astype(float) @ np.stack(entry["vector"].to_list()).astype(float).T
-        most = min(neighbours + 1, products.shape[1])
-        least = np.maximum(-np.partition(-products, most - 1, axis=1)[:, most - 1], query["least"])
-        q, e = np.nonzero(products >= least.to_numpy()[:, None])
-        return pd.DataFrame({"query_id": query["id"].to_numpy()[q], "ids": entry["ids"].to_numpy()[e],
-                             "score": products[q, e]})
-
     def best(questions: DataFrame) -> DataFrame:
-        """The best ids of the given lists for ``id, vector, list, least``; scores below ``least`` are of no use."""
-        spread = (questions.join(F.broadcast(blocks), "list")
-                  .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
-        found = (dealt.groupBy("list", "block").cogroup(spread.groupBy("list", "block"))
-                 .applyInPandas(score, "query_id long, ids array<long>, score double"))
+        """The best ids for ``id, vector, region, lists, least`` in those lists; scores below ``least`` are of no use."""
+        # where many queries meet, they are dealt to several tasks that hold the same entries
+        parts = F.broadcast(questions.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / region_queries).alias("parts")))
+        held = entry.join(parts, "region").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        asking = questions.join(parts, "region").select(
+            "region", F.lit(True).alias("asks"), F.array("id").alias("ids"), "vector", "lists", "least",
+            F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
+        found = (held.drop("parts").unionByName(asking, allowMissingColumns=True)
+                 .repartition("region", "part").sortWithinPartitions("region", "part", "asks", "list")
+                 .mapInPandas(lambda frames: _compared(frames, neighbours + 1), "query_id long, ids array<long>, score double"))
         return found.select("query_id", F.explode("ids").alias("id"), "score").where("id != query_id")
 
     def ranked(pairs: DataFrame) -> DataFrame:
@@ -265,12 +345,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_i
         return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
 
     # the nearest lists give a full answer, and the others only what is better than its last row
-    first = stored(ranked(best(asked.select("id", "vector", F.explode(F.slice("lists", 1, first_lists)).alias("list"),
-                                            F.lit(float("-inf")).alias("least")))), "first-neighbours")
+    first = stored(ranked(best(asked.select("id", "vector", F.inline("first"), F.lit(float("-inf")).alias("least")))),
+                   "first-neighbours")
     # the same product may differ in its last digits when it is computed among others
     last = first.where(F.col("rank") == neighbours).select(
         F.col("query_id").alias("id"), (F.col("score") - F.abs("score") * 1e-9).alias("least"))
-    rest = (asked.withColumn("lists", F.slice("lists", first_lists + 1, most_lists * 2)).where(F.size("lists") > 0)
-            .join(last, "id", "left").select("id", "vector", F.explode("lists").alias("list"),
-                                             F.coalesce("least", F.lit(float("-inf"))).alias("least")))
+    rest = (asked.where(F.size("rest") > 0).join(last, "id", "left")
+            .select("id", "vector", F.inline("rest"), F.coalesce("least", F.lit(float("-inf"))).alias("least")))
     return ranked(first.select("query_id", "id", "score").unionByName(best(rest))).select("query_id", "rank", "id", "score")

@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,31 @@ def test_neighbours_when_most_lists_get_no_query(spark):
     assert {r.id for r in found} == set(np.argsort(-products)[:20].tolist())
 
 
+def test_neighbours_do_not_depend_on_regions(spark):
+    points = np.random.default_rng(7).normal(size=(2000, 8))
+    points[300:340] = points[20]
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    whole, cut = ({(r.query_id, r.rank, r.id) for r in nearest.nearest_neighbours(df, F.col("vec_id") % 20 == 0, **limits).collect()}
+                  for limits in ({}, {"region_values": 8 * 30, "region_queries": 7}))
+    assert len(whole) == 2000 and whole == cut
+
+
+def test_memory_does_not_grow_with_the_queries_of_a_region():
+    random_points = np.random.default_rng(8)
+
+    def rows(asks, n):
+        vectors = [*random_points.normal(size=(n, 4)).astype("float32")]
+        return pd.DataFrame({"region": 1, "part": 0, "asks": asks, "list": 5, "ids": [np.array([i]) for i in range(n)],
+                             "vector": vectors, "lists": [np.array([5])] * n, "least": -np.inf})
+    frames = [rows(False, 5000), rows(True, 20_000)]
+    tracemalloc.start()
+    try:
+        found = sum(frame["query_id"].nunique() for frame in nearest._compared(iter(frames), 3))
+        assert found == 20_000 and tracemalloc.get_traced_memory()[1] < 100e6  # all products together take 800 MB
+    finally:
+        tracemalloc.stop()
+
+
 def test_centroid_walk_finds_what_comparing_all_finds():
     random_points = np.random.default_rng(6)
     centroids, points = random_points.normal(size=(900, 4)), random_points.normal(size=(50, 4))
