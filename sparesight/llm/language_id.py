@@ -23,8 +23,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparesight.llm.sampling import sample_per_label
-
 DIMENSIONS = 4096
 UNKNOWN = "und"
 LETTER_BITS = 21
@@ -66,12 +64,11 @@ def trigram_vectors(trigrams: np.ndarray) -> np.ndarray:
     return out
 
 
-def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id",
-                     texts_per_language: int = 2000) -> dict[str, np.ndarray]:
-    """A unit prototype vector per language, from about ``texts_per_language`` of its texts.
+def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
+    """A unit prototype vector per language, from all of its texts.
 
-    Rows with a null text or language teach nothing. The trigrams of the
-    sample are counted in Spark; what reaches the driver is one vector per language.
+    Rows with a null text or language teach nothing. Trigrams are counted and
+    their vectors added up in Spark; what reaches the driver is one vector per language.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -81,18 +78,25 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
                 sums = np.bincount(where, np.concatenate([n for _, n in found]), len(keys))
                 yield pd.DataFrame({"lang": lang, "trigram": keys.astype(np.int64), "n": sums.astype(np.int64)})
 
-    def bundle(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(DIMENSIONS)
-        for start in range(0, len(rows), 512):
-            part = rows.iloc[start:start + 512]
-            total += part["n"].to_numpy(np.float64) @ trigram_vectors(part["trigram"].to_numpy()).astype(np.float64)
-        return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "vector": [total]})
-
-    texts = labelled.select(F.col(key_col).alias("key"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = sample_per_label(texts.where("text IS NOT NULL"), "lang", "key", texts_per_language)
-    rows = (sample.select("lang", "text").mapInPandas(count, "lang string, trigram long, n long")
+    def bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[str, np.ndarray] = {}
+        for frame in frames:
+            for lang, rows in frame.groupby("lang"):
+                for start in range(0, len(rows), 512):
+                    part = rows.iloc[start:start + 512]
+                    vectors = trigram_vectors(part["trigram"].to_numpy()).astype(np.float64)
+                    totals[lang] = totals.get(lang, 0) + part["n"].to_numpy(np.float64) @ vectors
+        for lang, total in totals.items():
+            yield pd.DataFrame({"lang": [lang], "vector": [total]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "vector": [np.sum(rows["vector"].to_list(), axis=0)]})
+
+    texts = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = (texts.where("text IS NOT NULL AND lang IS NOT NULL").mapInPandas(count, "lang string, trigram long, n long")
             .groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
-            .groupBy("lang").applyInPandas(bundle, "lang string, vector array<double>").collect())
+            .mapInPandas(bundle, "lang string, vector array<double>")
+            .groupBy("lang").applyInPandas(add, "lang string, vector array<double>").collect())
     found = {r.lang: np.array(r.vector) for r in rows}
     return {lang: v / np.linalg.norm(v) for lang, v in sorted(found.items()) if v.any()}
 
@@ -152,16 +156,13 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     return predicted.asNondeterministic()(text)  # else a filter on the result makes the planner predict twice
 
 
-def least_score(docs: DataFrame, prototypes, text_col: str = "text", lang_col: str = "lang", least_chars: int = 200,
-                texts: int = 2000) -> float:
+def least_score(docs: DataFrame, prototypes, text_col: str = "text", lang_col: str = "lang", least_chars: int = 200) -> float:
     """The score that a text of at least ``least_chars`` characters should reach to be in a learned language.
 
-    It is three quarters of the score that all but one in a hundred labelled
-    texts reach, by about ``texts`` of them; 0 without such texts. Texts in other
+    It is three quarters of the score that all but one in a hundred of the
+    labelled texts of that length reach; 0 without such texts. Texts in other
     languages share some letter sequences with the learned ones and score far below.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) >= least_chars)).select(F.col(text_col).alias("text"))
-    total = known.count()
-    place = F.xxhash64("text").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    scores = known.where(place < texts / max(total, 1)).select(identify(F.col("text"), prototypes)["score"].alias("score"))
+    known = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) >= least_chars))
+    scores = known.select(identify(F.col(text_col), prototypes)["score"].alias("score"))
     return 0.75 * (scores.agg(F.percentile_approx("score", 0.01, 10000)).first()[0] or 0.0)

@@ -3,13 +3,14 @@
 import os
 import random
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparesight.llm import byte_pairs, nearest, packing, paragraphs, quality, simhash, toxicity, web_archive
+from sparesight.llm import byte_pairs, language_id, nearest, packing, paragraphs, quality, simhash, toxicity, web_archive
 
 DOCS = "doc_id long, text string"
 
@@ -112,6 +113,20 @@ def test_toxicity_ignores_labels_of_other_texts(spark):
     assert {r[0] for r in texts.select(toxicity.toxicity(F.col("text"), nothing) < 0.3).collect()} == {True}
 
 
+def test_languages_are_learned_and_judged_by_all_texts(spark):
+    choose = random.Random(12)
+    texts = [" ".join("".join(choose.choices("abcdefgh"[:3 + i % 6], k=4)) for _ in range(6)) for i in range(3000)]
+    docs = spark.createDataFrame([(i, t, "one") for i, t in enumerate(texts)], f"{DOCS}, lang string")
+    prototypes = language_id.learn_prototypes(docs)
+    counts = Counter()
+    for text in texts:
+        counts.update(dict(zip(*(x.tolist() for x in language_id.trigram_counts(text)))))
+    plain = np.array([*counts.values()]) @ language_id.trigram_vectors(np.array([*counts])).astype(float)
+    assert np.allclose(prototypes["one"], plain / np.linalg.norm(plain), rtol=0, atol=1e-12)
+    scores = sorted(score for _, score in language_id.Classifier(prototypes).predict(texts))
+    assert language_id.least_score(docs, prototypes, least_chars=20) == pytest.approx(0.75 * scores[29], abs=1e-6)
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     folder = os.environ["TOKENIZER_DIR"]
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
