@@ -1,11 +1,13 @@
-"""Passages that repeat across documents, found paragraph by paragraph.
+"""Passages that repeat across documents, wherever in a line they begin or end.
 
-A paragraph is a line of at least ``least_words`` words. Its sentences and
-table cells of that length are compared as well, so a passage is also found
-inside a longer line; they have to be equal. Shorter pieces of a line are joined, up to borders that
-their own words set; what is still shorter goes with the pieces around it. A
-shorter line is compared together with the words after it and with those before
-it, ``least_words`` in all.
+Texts are compared in two ways. Equal stretches are found by windows of
+``least_words`` words, whose borders do not depend on lines or sentences. Of every
+``NEIGHBOURS`` windows in a row the one with the least hash is looked up, so two
+texts that share ``least_words + NEIGHBOURS - 1`` words in a row always meet. From
+there the stretch is followed word by word in both directions, to its exact ends.
+
+Edited passages are found paragraph by paragraph. A paragraph is a line of at
+least ``least_words`` words.
 
 The signature of a paragraph is a MinHash over the set of its
 five-word shingles, cut into bands of two values. Six bands let a pair of
@@ -17,22 +19,25 @@ removed, provided that they lie in a run of repeated text of at least
 alone. Up to ``MOST_GAP_WORDS`` other words, such as one edited sentence, do not
 end a run, but do not count either.
 
-Paragraphs are named by a 64-bit hash of their lower-cased words and shingles
-by 32 bits; copies share a name and enter the pair search once.
+Paragraphs and windows are named by a 64-bit hash of their lower-cased words and
+shingles by 32 bits; copies share a name and enter the pair search once. Words
+around a window are compared by 16 bits each.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 from sparesight.llm.storage import numbered, short_lived, stored
 from sparesight.operators.graphs import connected_components
@@ -40,23 +45,29 @@ from sparesight.operators.graphs import connected_components
 SHINGLE_WORDS = 5
 BANDS = 6
 BAND_VALUES = 2
-MOST_JOINED_WORDS = 64
+NEIGHBOURS = 24
 MOST_GAP_WORDS = 20
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, (BANDS, BAND_VALUES), dtype=np.uint64) * 2 + 1
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-PIECE_ENDS = tuple(x.encode() for x in (".", "!", "?", "|", '."', '!"', '?"', ".)", "。", "！", "？", "।", "؟"))
-LAST_BYTES = frozenset(end[-1] for end in PIECE_ENDS)
 WORD = re.compile(rb"[^ \t-\r]+")
 
 
-def shingle_hashes(words: list[bytes]) -> np.ndarray:
-    """A 32-bit hash for each place where a shingle of the word list begins."""
-    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    count = len(words) - SHINGLE_WORDS + 1
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash for each place where ``size`` words in a row begin, from the words' own hashes."""
+    count = max(len(hashes) - size + 1, 0)
     total = hashes[:count].copy()
-    for i in range(1, SHINGLE_WORDS):
+    for i in range(1, size):
         total = total * MIXER + hashes[i:i + count]
-    return ((total ^ total >> np.uint64(29)) * MIXER >> np.uint64(32)).astype(np.uint32)
+    total = (total ^ total >> np.uint64(29)) * MIXER
+    return total ^ total >> np.uint64(32)
+
+
+def chosen_windows(names: np.ndarray) -> np.ndarray:
+    """The places of the least of every ``NEIGHBOURS`` windows in a row; of fewer windows, the least."""
+    if len(names) <= NEIGHBOURS:
+        return np.array([names.argmin()] if len(names) else [], np.int64)
+    least = np.lib.stride_tricks.sliding_window_view(names, NEIGHBOURS).argmin(axis=1) + np.arange(len(names) - NEIGHBOURS + 1)
+    return least[np.flatnonzero(np.diff(least, prepend=-1))]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -72,75 +83,74 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _joined(words: list[bytes], ends: list[int], least_words: int) -> Iterator[tuple[int, int]]:
-    """The pieces of a line that end at ``ends``, with neighbouring short ones joined.
+def _cut(docs: DataFrame, least_words: int) -> DataFrame:
+    """A row for each paragraph, with bands and shingles, and one for each text, with its chosen windows.
 
-    Whether two short pieces are parted depends on the words of the first alone,
-    so the same passage is parted in the same places wherever it stands.
+    ``at`` and ``to`` bound a paragraph as places among the words of the text;
+    ``places`` has where windows begin. ``words`` has 16 bits for each word and
+    ``lines`` the first word and the number of every line that is not blank.
     """
-    start = last = 0
-    for end in ends:
-        if end - last >= least_words:
-            if start < last:
-                yield start, last
-            yield last, end
-            start = end
-        elif crc32(b" ".join(words[last:end])) % 3 == 0 or end - start >= MOST_JOINED_WORDS:
-            yield start, end
-            start = end
-        last = end
-    if start < last:
-        yield start, last
-
-
-def _units(text: str | None, least_words: int) -> Iterator[tuple[dict, np.ndarray | None]]:
-    """The parts of a text that are compared, each with its shingles if similar ones count and not only equal ones.
-
-    ``at`` and ``to`` bound the words compared, ``start`` and ``end`` those that
-    are repeated when they match, as places among the words of the text.
-    """
-    lines = [line.split() for line in (text or "").encode("utf-8", "surrogatepass").lower().split(b"\n")]
-    everything = [word for line in lines for word in line]
-
-    def unit(at: int, to: int, start: int, end: int, line: int) -> dict:
-        name = xxh3_64_intdigest(b" ".join(everything[at:to]))
-        return {"at": at, "to": to, "start": start, "end": end, "paragraph": line, "name": name - (1 << 64) * (name >> 63)}
-
-    begin = 0
-    for number, words in enumerate(lines):
-        ends = [i for i, word in enumerate(words, 1) if word[-1] in LAST_BYTES and word.endswith(PIECE_ENDS)]
-        if words and ends[-1:] != [len(words)]:
-            ends.append(len(words))
-        hashes = shingle_hashes(words) if len(words) >= least_words else None
-        if hashes is not None and len(ends) > 1:
-            yield unit(begin, begin + len(words), begin, begin + len(words), number), np.unique(hashes)
-        for a, b in _joined(words, ends, least_words):
-            start, end = begin + a, begin + b
-            if b - a >= least_words:
-                yield unit(start, end, start, end, number), np.unique(hashes) if b - a == len(words) else None
-            elif hashes is None:
-                for at in {start, end - least_words}:
-                    if 0 <= at <= len(everything) - least_words:
-                        yield unit(at, at + least_words, start, end, number), None
-        begin += len(words)
-
-
-def _signed_units(texts: pd.Series, least_words: int) -> pd.Series:
-    """The units of each text, with bands and shingles where they have any."""
-    found, signed, sets = [], [], []
-    for text in texts:
-        own = []
-        for row, shingles in _units(text, least_words):
-            own.append(row)
-            if shingles is not None:
-                row["shingles"] = shingles.tobytes()
-                signed.append(row)
-                sets.append(shingles)
-        found.append(own)
-    if sets:
-        for row, bands in zip(signed, signatures(sets).tolist()):
-            row["bands"] = bands
-    return pd.Series(found)
+    fields = {"at": pa.int32(), "to": pa.int32(), "paragraph": pa.int32(), "name": pa.int64(), "bands": pa.list_(pa.int64()),
+              "shingles": pa.binary(), "row": pa.int64(), "places": pa.list_(pa.int32()), "names": pa.list_(pa.int64()),
+              "words": pa.binary(), "lines": pa.binary()}
+
+    def parts(text: str | None, row: int) -> Iterator[dict]:
+        lines = [line.split() for line in (text or "").encode("utf-8", "surrogatepass").lower().split(b"\n")]
+        words = [word for line in lines for word in line]
+        hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+        shingles = (window_hashes(hashes, SHINGLE_WORDS) >> np.uint64(32)).astype(np.uint32)
+        begins, begin = [], 0
+        for number, line in enumerate(lines):
+            end = begin + len(line)
+            if line:
+                begins.append((begin, number))
+            if len(line) >= least_words:
+                name = xxh64_intdigest(b" ".join(line))
+                yield {"at": begin, "to": end, "paragraph": number, "name": name - (1 << 64) * (name >> 63),
+                       "shingles": np.unique(shingles[begin:end - SHINGLE_WORDS + 1])}
+            begin = end
+        names = window_hashes(hashes, least_words)
+        places = chosen_windows(names)
+        if len(places):
+            yield {"row": row, "places": places, "names": names[places].view(np.int64),
+                   "words": (hashes >> np.uint64(48)).astype(np.uint16).tobytes(), "lines": np.array(begins, np.int32).tobytes()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, len(b), 200)):
+            owners, units = [], []
+            for owner, text in enumerate(batch.column("text").to_pylist()):
+                units += parts(text, row + owner)
+                owners += [owner] * (len(units) - len(owners))
+            row += len(batch)
+            signed = [unit for unit in units if "shingles" in unit]
+            if signed:
+                for unit, bands in zip(signed, signatures([unit["shingles"] for unit in signed])):
+                    unit["bands"], unit["shingles"] = bands, unit["shingles"].tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(owners, pa.int64())),
+                 *(pa.array([unit.get(name) for unit in units], kind) for name, kind in fields.items())], names=["id", *fields])
+
+    return docs.select("id", "text").mapInArrow(
+        cut, f"id {docs.schema['id'].dataType.simpleString()}, at int, to int, paragraph int, name long, bands array<long>, "
+             "shingles binary, row long, places array<int>, names array<long>, words binary, lines binary")
+
+
+def equal_words(a: bytes, b: bytes) -> int:
+    """How many words two rows of 16-bit word hashes have in common from their beginning on."""
+    if a.startswith(b) or b.startswith(a):
+        return min(len(a), len(b)) // 2
+    x, y = (np.frombuffer(side, np.uint16, min(len(a), len(b)) // 2) for side in (a, b))
+    return int((x != y).argmax())
+
+
+def equal_last_words(a: bytes, b: bytes) -> int:
+    """How many words two rows of 16-bit word hashes have in common up to their end."""
+    if a.endswith(b) or b.endswith(a):
+        return min(len(a), len(b)) // 2
+    size = min(len(a), len(b))
+    x, y = (np.frombuffer(side[len(side) - size:], np.uint16) for side in (a, b))
+    return int((x != y)[::-1].argmax())
 
 
 def alike(a: set | np.ndarray, b: set | np.ndarray, shared: int, least: float) -> bool:
@@ -230,34 +240,101 @@ def similar_paragraphs(pieces: DataFrame, least: float, block_rows: int = 1000,
     return links.unionByName(crowded.where("near AND name != pivot").select(F.col("name").alias("a"), F.col("pivot").alias("b")))
 
 
+def _surrounded(texts: DataFrame, least_words: int) -> DataFrame:
+    """The windows that several documents have, each with the words around it and the lines that these are in.
+
+    A window that two texts share and chose both is less than ``NEIGHBOURS`` words from either end of what they share there.
+    """
+    windows = texts.select("id", "row", F.explode(F.arrays_zip("places", "names")).alias("w")).select(
+        "id", "row", F.col("w.places").alias("at"), F.col("w.names").alias("name"))
+    shared = windows.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi").select("name")
+    held = (windows.select("row", "at", "name").join(shared, "name")
+            .groupBy("row").agg(F.collect_list("at").alias("places"), F.collect_list("name").alias("names")))
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, len(b), 200)):
+            owners, rows = [], []
+            for owner, (places, names, words, lines) in enumerate(zip(*(
+                    batch.column(c).to_pylist() for c in ("places", "names", "words", "lines")))):
+                begins = np.frombuffer(lines, np.int32)[::2]
+                lows = np.maximum(np.array(places) - NEIGHBOURS, 0)
+                highs = np.minimum(np.array(places) + least_words + NEIGHBOURS, len(words) // 2)
+                kept = zip(np.searchsorted(begins, lows, "right").tolist(), np.searchsorted(begins, highs, "left").tolist())
+                rows += [(at, name, words[2 * low:2 * at], words[2 * (at + least_words):2 * high], lines[8 * (a - 1):8 * b])
+                         for at, name, low, high, (a, b) in zip(places, names, lows.tolist(), highs.tolist(), kept)]
+                owners += [owner] * len(places)
+            kinds = {"at": pa.int32(), "name": pa.int64(), "before": pa.binary(), "after": pa.binary(), "lines": pa.binary()}
+            columns = zip(*rows) if rows else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owners, pa.int64())),
+                                              *(pa.array(c, k) for c, k in zip(columns, kinds.values()))], names=["id", *kinds])
+
+    return held.join(texts.select("row", "id", "words", "lines"), "row").select("id", "places", "names", "words", "lines").mapInArrow(
+        surround, f"id {texts.schema['id'].dataType.simpleString()}, at int, name long, before binary, after binary, lines binary")
+
+
+def _stretches(windows: DataFrame, least_words: int) -> DataFrame:
+    """What each window's text shares with the first that has the window, line by line: ``id, start, end, paragraph, first, copy``.
+
+    The first itself is compared with the last.
+    """
+    @F.pandas_udf("array<struct<start:int,end:int,paragraph:int,first_paragraph:int>>")
+    def shared(at: pd.Series, before: pd.Series, after: pd.Series, lines: pd.Series, other_at: pd.Series,
+               other_before: pd.Series, other_after: pd.Series, other_lines: pd.Series) -> pd.Series:
+        out = []
+        for a, left, right, own, there, other_left, other_right, others in zip(
+                at, before, after, lines, other_at, other_before, other_after, other_lines):
+            start, end = a - equal_last_words(left, other_left), a + least_words + equal_words(right, other_right)
+            own, others = (np.frombuffer(x, np.int32).tolist() for x in (own, others))
+            found = []
+            for begin, number, following in zip(own[::2], own[1::2], [*own[2::2], end]):
+                x, y = max(begin, start), min(following, end)
+                if x < y:
+                    line = bisect_right(others[::2], x - a + there) - 1
+                    found.append({"start": x, "end": y, "paragraph": number, "first_paragraph": others[2 * line + 1]})
+            out.append(found)
+        return pd.Series(out, dtype=object)
+
+    # places first, so that the words around are only carried along
+    ends = windows.groupBy("name").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
+    known = windows.join(ends, "name").withColumn("in_first", F.col("id") == F.col("first.id"))
+    here = F.struct("id", "at")
+    others = (known.where((here == F.col("first")) | (here == F.col("last")))
+              .select("name", (here == F.col("last")).alias("in_first"), F.struct("at", "before", "after", "lines").alias("other"))
+              .dropDuplicates(["name", "in_first"]))
+    places = shared("at", "before", "after", "lines", "other.at", "other.before", "other.after", "other.lines")
+    first_paragraph = F.when(F.col("in_first"), F.col("place.paragraph")).otherwise(F.col("place.first_paragraph"))
+    return (known.join(others, ["name", "in_first"])
+            .select("id", "at", "first", "in_first", F.explode(places).alias("place"))
+            .select("id", "place.start", "place.end", "place.paragraph",
+                    F.struct("first.id", first_paragraph.alias("paragraph")).alias("first"),
+                    (~F.col("in_first") | (F.col("at") >= F.col("first.at") + least_words)).alias("copy")))
+
+
 def _repeated_units(docs: DataFrame, id_col: str, text_col: str, least: float, least_words: int,
                     least_run_words: int) -> DataFrame:
     """The units in long enough runs: ``id, start, end, paragraph, first, copy`` and ``before``, where earlier ones end."""
-    @F.pandas_udf("array<struct<at:int,to:int,start:int,end:int,paragraph:int,name:long,bands:array<long>,shingles:binary>>")
-    def cut(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in frames:
-            for start in range(0, len(texts), 200):
-                yield _signed_units(texts.iloc[start:start + 200], least_words)
-
     with short_lived(docs.sparkSession) as keep:
-        pieces = keep(docs.where(F.col(id_col).isNotNull())
-                      .select(F.col(id_col).alias("id"), F.explode(cut(F.col(text_col))).alias("p"))
-                      .select("id", "p.*"), "paragraphs")
+        texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        parts = keep(_cut(texts, least_words), "paragraphs")
+        pieces = parts.where("name IS NOT NULL").select("id", "at", "to", "paragraph", "name", "bands", "shingles")
         with short_lived(docs.sparkSession) as keep_for_links:
-            links = similar_paragraphs(pieces.where("bands IS NOT NULL"), least, keep=keep_for_links)
+            links = similar_paragraphs(pieces, least, keep=keep_for_links)
             classes = keep(connected_components(links, "a", "b"), "paragraph-classes")
         names = pieces.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
         named = (names.join(classes, names["name"] == classes["node"], "left")
                  .withColumn("class", F.coalesce("component", "name")).drop("node", "component"))
         shared = named.groupBy("class").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo != hi").select("class")
         repeated = named.select("name", "class").join(shared, "class")
-        members = stored(pieces.select("id", "at", "to", "start", "end", "paragraph", "name").join(repeated, "name").drop("name"),
-                         "repeated-paragraphs")
-    firsts = members.groupBy("class").agg(F.min(F.struct("id", "at", "to", "paragraph")).alias("first"))
-    # a line and a sentence in it may be similar to each other; what overlaps the first of its class is no copy
-    found = (members.join(firsts, "class")
-             .withColumn("copy", (F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.to"))))
-    order = Window.partitionBy("id").orderBy("start", "end", "at")
+        members = keep(pieces.select("id", "at", "to", "paragraph", "name").join(repeated, "name").drop("name"),
+                       "repeated-paragraphs")
+        firsts = members.groupBy("class").agg(F.min(F.struct("id", "at", "to", "paragraph")).alias("first"))
+        lines = (members.join(firsts, "class")
+                 .select("id", F.col("at").alias("start"), F.col("to").alias("end"), "paragraph",
+                         F.struct("first.id", "first.paragraph").alias("first"),
+                         ((F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.to"))).alias("copy")))
+        windows = keep(_surrounded(parts.where("row IS NOT NULL"), least_words), "repeated-windows")
+        found = stored(lines.unionByName(_stretches(windows, least_words)), "repeated-places")
+    order = Window.partitionBy("id").orderBy("start", "end")
     runs = (found.withColumn("before", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
             .withColumn("run", F.count_if(F.col("start") - F.col("before") > MOST_GAP_WORDS)
                         .over(order.rowsBetween(Window.unboundedPreceding, 0))))

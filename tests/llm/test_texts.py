@@ -117,6 +117,20 @@ def test_passages_inside_longer_lines_are_cut(spark):
     assert left == {0: around[0], 1: around[1].replace(f"{passage} ", "")}
 
 
+def test_passages_are_cut_where_they_begin_and_end(spark):
+    # made-up passages of 52 to 90 words without full stops, in the middle of other sentences and across lines
+    passages = [sentence(52), sentence(90), f"{sentence(30)}\n\n{sentence(25)}"]
+    texts = [f"{sentence(9 + i)} {part} {sentence(31 - i)}" for part in passages for i in range(3)]
+    docs = table(spark, texts)
+    left = {r.doc_id: r.text for r in paragraphs.without_repeated(docs.coalesce(1)).collect()}
+    for i, text in enumerate(texts):
+        assert left[i].split() == (text if i % 3 == 0 else text.replace(passages[i // 3], "")).split()
+    found = {(r.id, r.paragraph): (r.n_words, r.first_id, r.first_paragraph, r.removed)
+             for r in paragraphs.repeated_paragraphs(docs).collect()}
+    whole = {(i, 0): (n, i // 3 * 3, 0, i % 3 > 0) for i, n in enumerate([52] * 3 + [90] * 3 + [30] * 3)}
+    assert found == whole | {(i, 2): (25, 6, 2, i > 6) for i in (6, 7, 8)}
+
+
 def test_short_lines_belong_to_passages(spark):
     verse, mixed = ("\n".join(sentence(n) for n in sizes) for sizes in ([5] * 12, [21, 26, 5]))
     texts = [f"{sentence(20)}\n{part}\n{sentence(20 + i)}" for part in (verse, mixed) for i in range(2)]

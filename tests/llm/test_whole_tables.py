@@ -151,7 +151,7 @@ def test_an_edited_sentence_does_not_save_a_passage(spark):
              f"{words(40)}. {before} {words(60)}."]  # thirty words alone are no passage
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], DOCS)
     left = {r.doc_id: r.text for r in paragraphs.without_repeated(docs).collect()}
-    assert left == {0: texts[0], 1: texts[1].replace(f"{before} ", "").replace(f"{after} ", ""), 2: texts[2]}
+    assert left == {0: texts[0], 1: texts[1].replace(f"{before} x{edited} {after} ", ""), 2: texts[2]}
 
 
 def test_finer_cells_find_the_same_fingerprints(spark):
