@@ -3,8 +3,9 @@
 Texts are compared in two ways. Equal stretches are found by windows of
 ``least_words`` words, whose borders do not depend on lines or sentences. Of every
 ``NEIGHBOURS`` windows in a row the one with the least hash is looked up, so two
-texts that share ``least_words + NEIGHBOURS - 1`` words in a row always meet. From
-there the stretch is followed word by word in both directions, to its exact ends.
+texts that share ``least_words + NEIGHBOURS - 1`` words in a row always meet. The
+windows that begin a line or a sentence are looked up too, so a shorter equal
+sentence between two edited ones is found as well. From there the stretch is followed word by word in both directions, to its exact ends.
 
 Edited passages are found paragraph by paragraph. A paragraph is a line of at
 least ``least_words`` words.
@@ -49,6 +50,8 @@ NEIGHBOURS = 24
 MOST_GAP_WORDS = 20
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, (BANDS, BAND_VALUES), dtype=np.uint64) * 2 + 1
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+SENTENCE_ENDS = tuple(x.encode() for x in (".", "!", "?", "|", '."', '!"', '?"', ".)", "。", "！", "？", "।", "؟"))
+LAST_BYTES = frozenset(end[-1] for end in SENTENCE_ENDS)
 WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -110,7 +113,9 @@ def _cut(docs: DataFrame, least_words: int) -> DataFrame:
                        "shingles": np.unique(shingles[begin:end - SHINGLE_WORDS + 1])}
             begin = end
         names = window_hashes(hashes, least_words)
-        places = chosen_windows(names)
+        starts = {begin for begin, _ in begins}
+        starts.update(i for i, word in enumerate(words, 1) if word[-1] in LAST_BYTES and word.endswith(SENTENCE_ENDS))
+        places = np.union1d(chosen_windows(names), [i for i in starts if i < len(names)]).astype(np.int64)
         if len(places):
             yield {"row": row, "places": places, "names": names[places].view(np.int64),
                    "words": (hashes >> np.uint64(48)).astype(np.uint16).tobytes(), "lines": np.array(begins, np.int32).tobytes()}
@@ -298,13 +303,14 @@ def _stretches(windows: DataFrame, least_words: int) -> DataFrame:
     ends = windows.groupBy("name").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last"))
     known = windows.join(ends, "name").withColumn("in_first", F.col("id") == F.col("first.id"))
     here = F.struct("id", "at")
-    others = (known.where((here == F.col("first")) | (here == F.col("last")))
-              .select("name", (here == F.col("last")).alias("in_first"), F.struct("at", "before", "after", "lines").alias("other"))
-              .dropDuplicates(["name", "in_first"]))
+    side = F.struct("at", "before", "after", "lines")
+    sides = (known.where((here == F.col("first")) | (here == F.col("last"))).groupBy("name")
+             .agg(F.max(F.when(here == F.col("first"), side)).alias("of_first"),
+                  F.max(F.when(here == F.col("last"), side)).alias("of_last")))
+    met = known.join(sides, "name").withColumn("other", F.when(F.col("in_first"), F.col("of_last")).otherwise(F.col("of_first")))
     places = shared("at", "before", "after", "lines", "other.at", "other.before", "other.after", "other.lines")
     first_paragraph = F.when(F.col("in_first"), F.col("place.paragraph")).otherwise(F.col("place.first_paragraph"))
-    return (known.join(others, ["name", "in_first"])
-            .select("id", "at", "first", "in_first", F.explode(places).alias("place"))
+    return (met.select("id", "at", "first", "in_first", F.explode(places).alias("place"))
             .select("id", "place.start", "place.end", "place.paragraph",
                     F.struct("first.id", first_paragraph.alias("paragraph")).alias("first"),
                     (~F.col("in_first") | (F.col("at") >= F.col("first.at") + least_words)).alias("copy")))

@@ -154,6 +154,19 @@ def test_an_edited_sentence_does_not_save_a_passage(spark):
     assert left == {0: texts[0], 1: texts[1].replace(f"{before} x{edited} {after} ", ""), 2: texts[2]}
 
 
+def test_short_equal_sentences_between_edited_ones_are_found(spark):
+    # made-up texts: after a long equal stretch, only every second sentence of nine words is the same
+    choose = random.Random(6)
+
+    def words(n):
+        return " ".join("".join(choose.choices("abcdefghij", k=5)) for _ in range(n)) + "."
+    same = [words(60), *(words(9) for _ in range(12))]
+    texts = [" ".join(f"{part} {words(10)}" for part in same) for _ in range(2)]
+    docs = spark.createDataFrame([*enumerate(texts)], DOCS)
+    left = {r.doc_id: r.text for r in paragraphs.without_repeated(docs).collect()}
+    assert left[0] == texts[0] and not any(part in left[1] for part in same)
+
+
 def test_finer_cells_find_the_same_fingerprints(spark):
     choose = random.Random(8)
     bits = [choose.getrandbits(64) for _ in range(300)]
