@@ -93,7 +93,7 @@ def _cut(docs: DataFrame, least_words: int) -> DataFrame:
     ``places`` has where windows begin. ``words`` has 16 bits for each word and
     ``lines`` the first word and the number of every line that is not blank.
     """
-    fields = {"at": pa.int32(), "to": pa.int32(), "paragraph": pa.int32(), "name": pa.int64(), "bands": pa.list_(pa.int64()),
+    fields = {"whole": pa.bool_(), "at": pa.int32(), "to": pa.int32(), "paragraph": pa.int32(), "name": pa.int64(), "bands": pa.list_(pa.int64()),
               "shingles": pa.binary(), "row": pa.int64(), "places": pa.list_(pa.int32()), "names": pa.list_(pa.int64()),
               "words": pa.binary(), "lines": pa.binary()}
 
@@ -109,7 +109,7 @@ def _cut(docs: DataFrame, least_words: int) -> DataFrame:
                 begins.append((begin, number))
             if len(line) >= least_words:
                 name = xxh64_intdigest(b" ".join(line))
-                yield {"at": begin, "to": end, "paragraph": number, "name": name - (1 << 64) * (name >> 63),
+                yield {"whole": False, "at": begin, "to": end, "paragraph": number, "name": name - (1 << 64) * (name >> 63),
                        "shingles": np.unique(shingles[begin:end - SHINGLE_WORDS + 1])}
             begin = end
         names = window_hashes(hashes, least_words)
@@ -117,7 +117,7 @@ def _cut(docs: DataFrame, least_words: int) -> DataFrame:
         starts.update(i for i, word in enumerate(words, 1) if word[-1] in LAST_BYTES and word.endswith(SENTENCE_ENDS))
         places = np.union1d(chosen_windows(names), [i for i in starts if i < len(names)]).astype(np.int64)
         if len(places):
-            yield {"row": row, "places": places, "names": names[places].view(np.int64),
+            yield {"whole": True, "row": row, "places": places, "names": names[places].view(np.int64),
                    "words": (hashes >> np.uint64(48)).astype(np.uint16).tobytes(), "lines": np.array(begins, np.int32).tobytes()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +137,7 @@ def _cut(docs: DataFrame, least_words: int) -> DataFrame:
                  *(pa.array([unit.get(name) for unit in units], kind) for name, kind in fields.items())], names=["id", *fields])
 
     return docs.select("id", "text").mapInArrow(
-        cut, f"id {docs.schema['id'].dataType.simpleString()}, at int, to int, paragraph int, name long, bands array<long>, "
+        cut, f"id {docs.schema['id'].dataType.simpleString()}, whole boolean, at int, to int, paragraph int, name long, bands array<long>, "
              "shingles binary, row long, places array<int>, names array<long>, words binary, lines binary")
 
 
@@ -181,6 +181,13 @@ def similar_within(rows: list[tuple[int, bytes]], least: float, joined: Iterable
                 yield name, sets[j][0]
 
 
+def _met(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows whose ``key`` occurs with differing values; each row moves once."""
+    same = Window.partitionBy(key)
+    return (rows.withColumn("lo", F.min(value).over(same)).withColumn("hi", F.max(value).over(same))
+            .where("lo != hi").drop("lo", "hi"))
+
+
 def _crowded(members: DataFrame, sizes: DataFrame, shingles: DataFrame, least: float, keep: Callable) -> DataFrame:
     """The members of crowded buckets, and whether each is similar to the bucket's ``pivot``."""
     @F.pandas_udf("boolean")
@@ -222,8 +229,7 @@ def similar_paragraphs(pieces: DataFrame, least: float, block_rows: int = 1000,
     stores the tables that the result is computed from.
     """
     banded = pieces.select("name", F.explode("bands").alias("bucket"))
-    mixed = banded.groupBy("bucket").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).where("lo != hi")
-    members = keep(banded.join(mixed.select("bucket"), "bucket").distinct(), "colliding-paragraphs")
+    members = keep(_met(banded, "bucket", "name").distinct(), "colliding-paragraphs")
     # copies are reduced to one row in every task before any row moves, and only then joined
     shingles = keep(pieces.groupBy("name").agg(F.first("shingles").alias("shingles"))
                     .join(members.select("name").distinct(), "name", "left_semi"), "colliding-shingles")
@@ -252,9 +258,7 @@ def _surrounded(texts: DataFrame, least_words: int) -> DataFrame:
     """
     windows = texts.select("id", "row", F.explode(F.arrays_zip("places", "names")).alias("w")).select(
         "id", "row", F.col("w.places").alias("at"), F.col("w.names").alias("name"))
-    shared = windows.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo != hi").select("name")
-    held = (windows.select("row", "at", "name").join(shared, "name")
-            .groupBy("row").agg(F.collect_list("at").alias("places"), F.collect_list("name").alias("names")))
+    held = (_met(windows, "name", "id").groupBy("row").agg(F.collect_list("at").alias("places"), F.collect_list("name").alias("names")))
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 200) for b in batches for i in range(0, len(b), 200)):
@@ -316,29 +320,35 @@ def _stretches(windows: DataFrame, least_words: int) -> DataFrame:
                     (~F.col("in_first") | (F.col("at") >= F.col("first.at") + least_words)).alias("copy")))
 
 
+def _repeated_lines(pieces: DataFrame, least: float, keep: Callable) -> DataFrame:
+    """The paragraphs that several documents have, alike or equal, with their ``class``."""
+    with short_lived(pieces.sparkSession) as (keep_for_links, _):
+        links = similar_paragraphs(pieces, least, keep=keep_for_links)
+        classes = keep(connected_components(links, "a", "b"), "paragraph-classes")
+    names = pieces.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    named = (names.join(classes, names["name"] == classes["node"], "left")
+             .withColumn("class", F.coalesce("component", "name")).drop("node", "component"))
+    shared = named.groupBy("class").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo != hi").select("class")
+    repeated = named.select("name", "class").join(shared, "class")
+    return pieces.select("id", "at", "to", "paragraph", "name").join(repeated, "name").drop("name")
+
+
 def _repeated_units(docs: DataFrame, id_col: str, text_col: str, least: float, least_words: int,
                     least_run_words: int) -> DataFrame:
     """The units in long enough runs: ``id, start, end, paragraph, first, copy`` and ``before``, where earlier ones end."""
-    with short_lived(docs.sparkSession) as keep:
-        texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        parts = keep(_cut(texts, least_words), "paragraphs")
-        pieces = parts.where("name IS NOT NULL").select("id", "at", "to", "paragraph", "name", "bands", "shingles")
-        with short_lived(docs.sparkSession) as keep_for_links:
-            links = similar_paragraphs(pieces, least, keep=keep_for_links)
-            classes = keep(connected_components(links, "a", "b"), "paragraph-classes")
-        names = pieces.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-        named = (names.join(classes, names["name"] == classes["node"], "left")
-                 .withColumn("class", F.coalesce("component", "name")).drop("node", "component"))
-        shared = named.groupBy("class").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo != hi").select("class")
-        repeated = named.select("name", "class").join(shared, "class")
-        members = keep(pieces.select("id", "at", "to", "paragraph", "name").join(repeated, "name").drop("name"),
-                       "repeated-paragraphs")
+    with short_lived(docs.sparkSession) as (keep, _):
+        with short_lived(docs.sparkSession) as (keep_for_windows, drop):
+            texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            parts = keep_for_windows(_cut(texts, least_words), "paragraphs", by="whole")
+            pieces = parts.where("NOT whole").select("id", "at", "to", "paragraph", "name", "bands", "shingles")
+            members = keep(_repeated_lines(pieces, least, keep_for_windows), "repeated-paragraphs")
+            drop("paragraphs", "whole=false")
+            windows = keep(_surrounded(parts.where("whole"), least_words), "repeated-windows")
         firsts = members.groupBy("class").agg(F.min(F.struct("id", "at", "to", "paragraph")).alias("first"))
         lines = (members.join(firsts, "class")
                  .select("id", F.col("at").alias("start"), F.col("to").alias("end"), "paragraph",
                          F.struct("first.id", "first.paragraph").alias("first"),
                          ((F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.to"))).alias("copy")))
-        windows = keep(_surrounded(parts.where("row IS NOT NULL"), least_words), "repeated-windows")
         found = stored(lines.unionByName(_stretches(windows, least_words)), "repeated-places")
     order = Window.partitionBy("id").orderBy("start", "end")
     runs = (found.withColumn("before", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))

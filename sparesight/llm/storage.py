@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 
 from sparesight.session import shared_dir
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("compression", "zstd").parquet(path)
+def _written(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` and read it back; the files of its shuffles go as soon as it is written."""
+    conf = df.sparkSession.conf
+    before = conf.get(RELEASE_SHUFFLES, "false")
+    conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").partitionBy(*[by] if by else []).parquet(path)
+    finally:
+        conf.set(RELEASE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -32,22 +41,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """A function like :func:`stored` whose tables are deleted when the block ends.
+def short_lived(spark: SparkSession) -> Iterator[tuple[Callable, Callable]]:
+    """Two functions: ``keep`` is like :func:`stored`, but its tables are deleted when the block ends.
 
-    What is used after the block must have been stored otherwise by then.
+    ``keep(df, name, by)`` also divides a table by a column, and ``drop(name, part)`` deletes
+    a part, such as ``"kind=1"``, before the block ends. What is used after the block must have been
+    stored otherwise by then.
     """
-    paths: list[str] = []
+    paths: dict[str, str] = {}
+
+    def keep(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        paths[name] = _new_path(spark, name)
+        return _written(df, paths[name], by)
 
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        paths.append(_new_path(spark, name))
-        return _written(df, paths[-1])
+    def drop(name: str, part: str = "") -> None:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{paths[name]}/{part}")
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
     try:
-        yield keep
+        yield keep, drop
     finally:
-        for path in paths:
-            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        for name in paths:
+            drop(name)
 
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:

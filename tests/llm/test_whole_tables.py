@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparesight.llm import byte_pairs, language_id, nearest, packing, paragraphs, quality, simhash, toxicity, web_archive
+from sparesight.llm import (byte_pairs, language_id, nearest, packing, paragraphs, quality, simhash, storage, toxicity,
+                            web_archive)
 
 DOCS = "doc_id long, text string"
 
@@ -190,3 +191,13 @@ def test_every_telling_ngram_is_a_feature(spark):
     found = toxicity.ngram_ratios(sample.select("text", "toxic"), least_texts=4, least_evidence=6.0)
     assert all(stem in found for stem in stems)
     assert all((found[stem] > 0) == (k % 2 == 1) for k, stem in enumerate(stems) if stems.count(stem) == 1)
+
+
+def test_shuffles_leave_the_disk_when_their_result_is_stored(spark):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in str(files.mkString(" ")).split() if "shuffle_" in name}
+
+    before = shuffles()
+    counts = storage.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), "counts")
+    assert not shuffles() - before and counts.count() == 7
