@@ -14,13 +14,15 @@ was never met; all such words count as one.
 
 Words are counted and looked up by joins: each block of documents asks once
 for each of its distinct words, so no task or machine needs the whole vocabulary.
+Contexts too are counted and looked up by joins. What makes a word or a context
+frequent is a fixed count, so the tree grows with the texts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,68 +31,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparesight.llm.storage import stored
+from sparesight.llm.storage import short_lived, stored
 
 DEPTH = 3
-SYMBOL = np.uint64(16)
-START, OTHER = 0, 1
-
-
-def in_context(symbols: np.ndarray) -> np.ndarray:
-    """Every symbol with the ``DEPTH`` before it, packed into one integer with the symbol lowest."""
-    padded = np.concatenate([np.full(DEPTH, START), symbols]).astype(np.uint64)
-    packed = np.zeros(len(symbols), np.uint64)
-    for first in range(DEPTH + 1):
-        packed = packed << SYMBOL | padded[first:first + len(symbols)]
-    return packed
-
-
-def _tail(packed: np.ndarray, size: int) -> np.ndarray:
-    """The lowest ``size`` symbols."""
-    return packed if size > DEPTH else packed & np.uint64((1 << 16 * size) - 1)
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the wanted values are in sorted ``keys``, and whether they are there."""
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-
-
-@dataclass
-class SuffixTree:
-    """Per context length: contexts with the log10 weight of their suffix, and symbols in context with log10 probability."""
-
-    contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    grams: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
-        """Log10 probability of each packed position's symbol, in its longest kept context."""
-        out, open_rows = np.zeros(len(packed)), np.arange(len(packed))
-        for size in range(len(self.grams) - 1, -1, -1):
-            here = _tail(packed[open_rows], size + 1)
-            at, seen = _find(self.grams[size][0], here)
-            out[open_rows[seen]] += self.grams[size][1][at[seen]]
-            open_rows, here = open_rows[~seen], here[~seen]
-            at, kept = _find(self.contexts[size][0], here >> SYMBOL)
-            out[open_rows[kept]] += self.contexts[size][1][at[kept]]
-        return out
-
-    def root(self, counts: np.ndarray) -> None:
-        """The distribution without context, from the count of every symbol."""
-        self.contexts.append((np.zeros(1, np.uint64), np.zeros(1)))
-        self.grams.append((np.arange(len(counts), dtype=np.uint64),
-                           np.log10((counts + 0.5) / (counts.sum() + 0.5 * len(counts)))))
-
-    def extend(self, grams: np.ndarray, n: np.ndarray, least_divergence: float, prior: float) -> None:
-        """Add the contexts that are one symbol longer, from the sorted ``grams`` counted in them."""
-        contexts, where = np.unique(grams >> SYMBOL, return_inverse=True)
-        totals = np.bincount(where, n, len(contexts))
-        shorter = 10 ** self.log_probabilities(_tail(grams, len(self.grams)))
-        share = n / totals[where]
-        kept = np.bincount(where, share * np.log2(share / shorter), len(contexts)) >= least_divergence
-        smooth = np.log10((n + prior * shorter) / (totals[where] + prior))
-        self.contexts.append((contexts[kept], np.log10(prior / (totals[kept] + prior))))
-        self.grams.append((grams[kept[where]], smooth[kept[where]]))
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+START, OTHER = 1, 0
 
 
 def _indexed(docs: DataFrame, most_words: int) -> DataFrame:
@@ -141,57 +86,82 @@ def _indexed(docs: DataFrame, most_words: int) -> DataFrame:
         index, "block long, id long, learns boolean, tokens binary, number int, word string, n long")
 
 
-def _with_symbols(words: DataFrame, least_share: float) -> tuple[DataFrame, np.ndarray]:
-    """Add ``symbol`` and ``within``, the log10 share of the word in its symbol; also the counts of all symbols.
+def _with_symbols(words: DataFrame, total: int, least_count: int) -> DataFrame:
+    """Add ``symbol``, its probability ``root`` without context, and ``within``, the log10 share of the word in its symbol.
 
-    At most ``1 / least_share`` words and as many beginnings are frequent
-    enough for a symbol, which bounds the table that is broadcast.
+    Only the words' first two bytes are broadcast, of which there are at most 65,792.
     """
-    total, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1),
-                                   F.count_if(F.col("n") == 2)).first()
+    once, twice, frequent = words.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2),
+                                      F.count_if(F.col("n") >= least_count)).first()
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    least = max(total * least_share, 1)
-    keyed = words.withColumn("key", F.when(F.col("n") >= least, F.concat(F.lit("word "), "word")).otherwise(
-        F.concat(F.lit("begins "), F.hex(F.substring(F.col("word").cast("binary"), 1, 2)))))
-    groups = keyed.where("n > 0").groupBy("key").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("words"))
-    found = groups.where(F.col("all") >= least).orderBy("key").collect()
-    rest = groups.where(F.col("all") < least).agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    table = [(r.key, i + OTHER + 1, r["all"], r.words) for i, r in enumerate(found)]
-    symbols = words.sparkSession.createDataFrame(table, "key string, symbol int, all long, words long")
-    size, members = F.coalesce("all", F.lit(rest[0])), F.coalesce("words", F.lit(rest[1]))
-    share = F.when(F.col("key").startswith("word "), F.lit(1.0)).when(
-        F.col("n") > 0, (F.col("n") - discount) / (size + 0.5)).otherwise((discount * members + 0.5) / (size + 0.5))
-    placed = (keyed.join(F.broadcast(symbols), "key", "left")
-              .select("word", "n", F.coalesce("symbol", F.lit(OTHER)).alias("symbol"), F.log10(share).alias("within")))
-    return placed, np.array([0, rest[0], *(r["all"] for r in found)], float)
-
-
-def _counted(texts: DataFrame, contexts: np.ndarray, size: int, total: float, least_share: float
-             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols counted after the given contexts of ``size`` symbols, and which of them make frequent longer contexts."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, sums = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for frame in frames:
-            for start in range(0, len(frame), 1000):
-                packed = [_tail(in_context(np.frombuffer(t, np.uint16)), size + 1)
-                          for t in frame["symbols"].iloc[start:start + 1000]]
-                here = np.concatenate(packed)
-                new, n = np.unique(here[_find(contexts, here >> SYMBOL)[1]], return_counts=True)
-                keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                sums = np.bincount(where, np.concatenate([sums, n]), len(keys)).astype(np.int64)
-        yield pd.DataFrame({"gram": keys.view(np.int64), "n": sums})
-
-    rows = (texts.where("learns").select("symbols").mapInPandas(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")).toPandas())
-    grams = rows["gram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    grams, n = grams[order], rows["n"].to_numpy(float)[order]
-    return grams, n, grams[n >= total * least_share]
+    own = F.col("n") >= least_count
+    keyed = words.withColumn("begins", F.when(~own, F.hex(F.substring(F.col("word").cast("binary"), 1, 2))))
+    classes = stored(keyed.where("n > 0 AND begins IS NOT NULL").groupBy("begins")
+                     .agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("words")), "word-beginnings")
+    symbols = frequent + classes.count() + 1
+    size, members = F.coalesce("all", F.lit(0)), F.coalesce("words", F.lit(0))
+    share = F.when(own, F.lit(1.0)).when(F.col("n") > 0, (F.col("n") - discount) / (size + 0.5)).otherwise(
+        (discount * members + 0.5) / (size + 0.5))
+    symbol = F.when(own, F.xxhash64(F.lit("word"), "word")).when(F.col("all").isNotNull(), F.xxhash64(F.lit("begins"), "begins"))
+    return (keyed.join(F.broadcast(classes), "begins", "left")
+            .select("word", "n", F.coalesce(symbol, F.lit(OTHER)).alias("symbol"), F.log10(share).alias("within"),
+                    ((F.when(own, F.col("n")).otherwise(size) + 0.5) / (total + 0.5 * symbols)).alias("root")))
+
+
+def _positions(texts: DataFrame) -> DataFrame:
+    """A row for every symbol of every text: ``row, learns, symbol, p`` and a hash of each of its contexts."""
+    contexts = [f"context{size}" for size in range(1, DEPTH + 1)]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, len(b), 200)):
+            texts = [np.frombuffer(t, np.int64) for t in batch.column("symbols").to_pylist()]
+            sizes = [len(t) for t in texts]
+            padded = [np.concatenate([np.full(DEPTH, START), t]).astype(np.uint64) for t in texts]
+            hashes, found = [np.zeros(len(t), np.uint64) for t in texts], []
+            for size in range(1, DEPTH + 1):
+                hashes = [(h ^ h >> np.uint64(31)) * MIXER + p[DEPTH - size:len(p) - size] for h, p in zip(hashes, padded)]
+                found.append(np.concatenate(hashes).view(np.int64))
+            owners = pa.array(np.repeat(np.arange(len(texts)), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(owners), batch.column("learns").take(owners), pa.array(np.concatenate(texts)),
+                 pa.array(np.concatenate([np.frombuffer(t) for t in batch.column("roots").to_pylist()])),
+                 *map(pa.array, found)], names=["row", "learns", "symbol", "p", *contexts])
+
+    return texts.select("row", "learns", "symbols", "roots").mapInArrow(
+        cut, "row long, learns boolean, symbol long, p double, " + ", ".join(f"{c} long" for c in contexts))
+
+
+def _gains(positions: DataFrame, least_count: int, least_divergence: float, prior: float, keep: Callable,
+           drop: Callable) -> DataFrame:
+    """What contexts add to the log10 probability of each text: ``row, gain``.
+
+    For each length, only symbols in frequent contexts go on to the next. ``p`` is the
+    probability in the longest kept context so far.
+    """
+    gains = []
+    for size in range(1, DEPTH + 1):
+        context = f"context{size}"
+        grams = keep(positions.groupBy(context, "symbol").agg(F.count_if("learns").alias("n"), F.first("p").alias("shorter")),
+                     f"{context}-counts")
+        surprise = F.sum(F.when(F.col("n") > 0, F.col("n") * F.log2(F.col("n") / F.col("shorter"))))
+        contexts = (grams.groupBy(context).agg(F.sum("n").alias("total"), surprise.alias("surprise"))
+                    .where(F.col("total") >= least_count)
+                    .select(context, "total", (F.col("surprise") / F.col("total") - F.log2("total") >= least_divergence).alias("kept")))
+        smooth = (F.col("n") + prior * F.col("shorter")) / (F.col("total") + prior)
+        model = keep(grams.join(contexts, context).select(
+            context, "symbol", F.when(F.col("kept"), smooth).otherwise(F.col("shorter")).alias("longer")), f"{context}-model")
+        drop(f"{context}-counts")
+        positions = keep(positions.join(model, [context, "symbol"]).drop(context)
+                         .withColumn("gain", F.log10(F.col("longer") / F.col("p")))
+                         .drop("p").withColumnRenamed("longer", "p"), f"{context}-symbols")
+        drop(f"{context}-model")
+        gains.append(positions.where("gain != 0").select("row", "gain"))
+        positions = positions.drop("gain")
+    return reduce(DataFrame.unionByName, gains).groupBy("row").agg(F.sum("gain").alias("gain"))
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", learns_col: str = "learns",
-                least_symbol_share: float = 5e-4, least_context_share: float = 2e-4, least_divergence: float = 0.02,
-                prior: float = 20.0, block_words: int = 500_000) -> DataFrame:
+                least_count: int = 100, least_divergence: float = 0.02, prior: float = 20.0, block_words: int = 500_000) -> DataFrame:
     """One row per document: ``id, learns, n_tokens, n_known, train_tokens, base_score, score``.
 
     The model learns from the rows where ``learns_col`` is true and scores all.
@@ -206,35 +176,28 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     asked = rows.where("word IS NOT NULL").select(F.col("block").alias("asking"), "number", "word", "n")
     words = stored(asked.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     tokens, known = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    placed, symbol_counts = _with_symbols(words, least_symbol_share)
+    placed = _with_symbols(words, tokens, least_count)
 
     def look_up(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("number")
-        n, within, symbol = answers["n"].to_numpy(), answers["within"].to_numpy(), answers["symbol"].to_numpy(np.uint16)
+        n, within, symbol, root = (answers[c].to_numpy() for c in ("n", "within", "symbol", "root"))
         base = np.log10((n + 0.5) / (tokens + 0.5 * (known + 1)))
         found = [np.frombuffer(t, np.int32) for t in texts["tokens"]]
         return pd.DataFrame({"id": texts["id"], "learns": texts["learns"], "n_tokens": [len(t) for t in found],
                              "n_known": [int((n[t] > 0).sum()) for t in found],
                              "base_score": [base[t].sum() for t in found],
-                             "within": [within[t].sum() for t in found],
-                             "symbols": [symbol[t].tobytes() for t in found]})
+                             "alone": [within[t].sum() + np.log10(root[t]).sum() for t in found],
+                             "symbols": [symbol[t].tobytes() for t in found], "roots": [root[t].tobytes() for t in found]})
 
-    answers = asked.drop("n").join(placed, "word").select("asking", "number", "n", "symbol", "within")
+    answers = asked.drop("n").join(placed, "word").select("asking", "number", "n", "symbol", "within", "root")
     texts = stored(rows.where("tokens IS NOT NULL").select("block", "id", "learns", "tokens").groupBy("block")
                    .cogroup(answers.groupBy("asking"))
                    .applyInPandas(look_up, "id long, learns boolean, n_tokens long, n_known long, base_score double, "
-                                           "within double, symbols binary"), "symbol-texts")
-    tree, contexts = SuffixTree(), np.arange(len(symbol_counts), dtype=np.uint64)
-    tree.root(symbol_counts)
-    for size in range(1, DEPTH + 1):
-        grams, n, contexts = _counted(texts, contexts, size, tokens, least_context_share)
-        tree.extend(grams, n, least_divergence, prior)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-    @F.pandas_udf("double")
-    def between(symbols: pd.Series) -> pd.Series:
-        return pd.Series([float(shared.value.log_probabilities(in_context(np.frombuffer(s, np.uint16))).sum())
-                          for s in symbols])
-
-    return texts.select("id", "learns", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-                        "base_score", (F.col("within") + between("symbols")).alias("score"))
+                                           "alone double, symbols binary, roots binary")
+                   .withColumn("row", F.monotonically_increasing_id()), "symbol-texts")
+    with short_lived(docs.sparkSession) as (keep, drop):
+        gains = stored(_gains(_positions(texts), least_count, least_divergence, prior, keep, drop),
+                       "context-gains")
+    return texts.join(gains, "row", "left").select(
+        "id", "learns", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
+        (F.col("alone") + F.coalesce("gain", F.lit(0.0))).alias("score"))

@@ -254,3 +254,11 @@ def test_neighbours_are_found_among_many_lists(spark):
     products[np.arange(200), np.arange(0, 8000, 40)] = -1
     true = {(40 * q, int(i)) for q, row in enumerate(products) for i in np.argsort(-row)[:20]}
     assert len(found) == 4000 and len(true & {(r.query_id, r.id) for r in found}) >= 0.9 * 4000
+
+
+def test_frequent_pairs_are_learned_however_long_the_other_texts_are(spark):
+    # made-up texts: 150 pairs among 400,000 other words
+    texts = [" ".join([sentence(4000), *["qalpha qbeta x"] * 2]) for _ in range(75)] + [sentence(20000) for _ in range(5)]
+    docs = table(spark, [*texts, "qalpha qbeta", "qbeta qalpha"]).withColumn("learns", F.col("doc_id") < len(texts))
+    score = {r.id: r.score for r in suffix_tree.score_texts(docs).collect()}
+    assert score[len(texts)] > score[len(texts) + 1] + 1
