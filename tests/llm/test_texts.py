@@ -11,8 +11,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from sparesight.llm import (byte_pairs, language_id, nearest, packing, paragraphs, quality, simhash, suffix_tree,
-                            toxicity, web_archive)
+from sparesight.llm import (byte_pairs, language_id, nearest, packing, paragraphs, quality, simhash, storage,
+                            suffix_tree, toxicity, web_archive)
 
 DOCS = "doc_id long, text string, lang string, id long, name string"
 RANDOM = random.Random(5)
@@ -262,3 +262,17 @@ def test_frequent_pairs_are_learned_however_long_the_other_texts_are(spark):
     docs = table(spark, [*texts, "qalpha qbeta", "qbeta qalpha"]).withColumn("learns", F.col("doc_id") < len(texts))
     score = {r.id: r.score for r in suffix_tree.score_texts(docs).collect()}
     assert score[len(texts)] > score[len(texts) + 1] + 1
+
+
+def test_the_text_model_stores_word_pairs_once_for_many_texts(spark, monkeypatch):
+    rows, write = [], storage._written
+
+    def counted(df, *args):
+        written = write(df, *args)
+        rows.append(written.count())
+        return written
+
+    monkeypatch.setattr(storage, "_written", counted)
+    docs = table(spark, [sentence(200)] * 300 + [sentence(50)]).withColumn("learns", F.col("doc_id") % 5 > 0)
+    one, many = ({r.id: r.score for r in suffix_tree.score_texts(d).collect()} for d in (docs.coalesce(1), docs.repartition(6)))
+    assert one == pytest.approx(many) and max(rows) < 10_000
